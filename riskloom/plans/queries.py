@@ -9,9 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import BENCHMARK
-from riskloom.operators import calendar, cleaning, portfolio, reports
+from riskloom.config import PORTFOLIO_TICKER
+from riskloom.operators import (
+    approx,
+    audits,
+    breakdowns,
+    calendar,
+    cleaning,
+    correlation,
+    drawdown,
+    portfolio,
+    reports,
+    rolling,
+    star,
+)
 from riskloom.plans.pipeline import Pipeline
+from riskloom.sources.tables import read_download_runs, read_raw_price_bars
 
 
 def _p(spark: SparkSession, base_dir: str) -> Pipeline:
@@ -94,7 +107,6 @@ def risk_metric_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def portfolio_metric_row(spark: SparkSession, base_dir: str) -> DataFrame:
-    from riskloom.config import PORTFOLIO_TICKER
     m = _p(spark, base_dir).metrics
     return m.filter(F.col("Ticker") == F.lit(PORTFOLIO_TICKER)).drop("Sector")
 
@@ -155,5 +167,118 @@ def deepest_drawdowns(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.drawdown_ranking(_p(spark, base_dir).metrics)
 
 
-def benchmark_ticker() -> str:
-    return BENCHMARK
+# Derived series, correlation and rolling statistics --------------------------
+
+def stock_fact_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _p(spark, base_dir)
+    return star.fact_prices(p.clean, p.returns)
+
+
+def growth_of_one(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drawdown.cumulative_growth(_p(spark, base_dir).stock_returns)
+
+
+def stock_drawdowns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drawdown.drawdown_series(_p(spark, base_dir).stock_returns)
+
+
+def underwater_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drawdown.drawdown_episodes(drawdown.drawdown_series(_p(spark, base_dir).stock_returns))
+
+
+def pair_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return correlation.fact_correlation(_p(spark, base_dir).stock_returns)
+
+
+def top_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return correlation.most_correlated_pairs(pair_correlations(spark, base_dir))
+
+
+def bottom_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return correlation.least_correlated_pairs(pair_correlations(spark, base_dir))
+
+
+def mean_pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return correlation.avg_pairwise_correlation(pair_correlations(spark, base_dir))
+
+
+def sector_pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _p(spark, base_dir)
+    return correlation.sector_correlation_summary(
+        correlation.fact_correlation(p.stock_returns), p.tables.universe)
+
+
+def closest_peers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return correlation.top_correlated_peers(pair_correlations(spark, base_dir))
+
+
+def correlation_with_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _p(spark, base_dir)
+    return correlation.benchmark_correlation(p.returns, p.metrics)
+
+
+def first_ticker_rolling_variance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rolling variance report for the stock whose ticker sorts first."""
+    p = _p(spark, base_dir)
+    facts = star.fact_prices(p.clean, p.returns)
+    first = facts.agg(F.min("Ticker").alias("t")).scalar()
+    return rolling.rolling_variance(facts.filter(F.col("Ticker") == first)).select(
+        "Date", "Ticker", "DailyReturn", "Rolling20DayVarianceApprox")
+
+
+def all_rolling_variance(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _p(spark, base_dir)
+    return rolling.rolling_variance(star.fact_prices(p.clean, p.returns))
+
+
+def twenty_day_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rolling.rolling_volatility(_p(spark, base_dir).stock_returns, 20)
+
+
+def one_year_beta(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _p(spark, base_dir)
+    return rolling.rolling_beta(p.stock_returns, p.benchmark, 252)
+
+
+def sector_portfolios(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _p(spark, base_dir)
+    return breakdowns.sector_portfolio_metrics(p.returns, p.tables.universe)
+
+
+def yearly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return breakdowns.calendar_year_metrics(_p(spark, base_dir).returns)
+
+
+# Approximate aggregates -------------------------------------------------------
+
+def approx_tail_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_var_quantiles(_p(spark, base_dir).stock_returns)
+
+
+def approx_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_series_per_date(_p(spark, base_dir).tables.price_bars)
+
+
+def approx_sector_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _p(spark, base_dir)
+    return approx.approx_sector_return_quantiles(p.stock_returns, p.tables.universe)
+
+
+# Landing audits -----------------------------------------------------------------
+
+def run_ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _p(spark, base_dir).tables
+    return audits.ingest_summary(t.price_bars, t.download_runs)
+
+
+def file_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.run_quality_report(read_raw_price_bars(spark, base_dir), read_download_runs(spark, base_dir))
+
+
+def restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.restated_bars_report(_p(spark, base_dir).lines)
+
+
+def quarantined_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _p(spark, base_dir).tables
+    return audits.validate_and_quarantine(read_raw_price_bars(spark, base_dir), t.download_runs, t.universe)

@@ -58,3 +58,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         return f"{base.rstrip('/')}/{name}-{os.urandom(6).hex()}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise a module's functions by value when Spark sends them to Python workers.
+
+    Pandas UDF bodies defined in this package then run on executors that do
+    not have the package installed (no --py-files needed).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
