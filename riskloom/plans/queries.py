@@ -282,3 +282,14 @@ def restatements(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantined_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _p(spark, base_dir).tables
     return audits.validate_and_quarantine(read_raw_price_bars(spark, base_dir), t.download_runs, t.universe)
+
+
+def approx_top_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return correlation.approx_most_correlated_pairs(_p(spark, base_dir).stock_returns)
+
+
+def metrics_as_of_load_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metrics as they stood halfway between the first and the last landing."""
+    from riskloom.plans.jobs import metrics_at_mid_history
+
+    return metrics_at_mid_history(spark, base_dir)
