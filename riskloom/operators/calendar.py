@@ -13,21 +13,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import BENCHMARK
+from riskloom.functions.frames import attach_one_row
 
 
-def constraining_count(clean: DataFrame) -> F.Column:
-    """Scalar subquery: stocks with a clean bar, plus the benchmark (always counted)."""
-    stocks = clean.filter(F.col("Ticker") != F.lit(BENCHMARK)).agg(
-        (F.countDistinct("Ticker") + F.lit(1)).cast("long").alias("n"))
-    return stocks.scalar()
+def constraining_count(clean: DataFrame) -> DataFrame:
+    """One row, column ``needed``: stocks with a clean bar, plus the benchmark."""
+    has_bench = F.max(F.when(F.col("Ticker") == F.lit(BENCHMARK), 1).otherwise(0))
+    return clean.agg((F.countDistinct("Ticker") + F.lit(1) - has_bench).cast("long").alias("needed"))
 
 
 def align_calendar(clean: DataFrame) -> DataFrame:
     """Dates on which every constraining series has a clean bar, with their count."""
     per_date = clean.groupBy("Date").agg(F.count(F.lit(1)).alias("present"))
-    needed = constraining_count(clean)
-    return per_date.filter(F.col("present") == needed).select(
-        "Date", needed.alias("NumSeries"))
+    counted = attach_one_row(per_date, constraining_count(clean))
+    return counted.filter(F.col("present") == F.col("needed")).select(
+        "Date", F.col("needed").alias("NumSeries"))
 
 
 def alignment_report(clean: DataFrame) -> DataFrame:
@@ -37,13 +37,14 @@ def alignment_report(clean: DataFrame) -> DataFrame:
     missing one, so a series' sole-missing count is the number of such dates
     minus those among them on which it has a clean bar.
     """
-    needed = constraining_count(clean)
-    per_date = clean.groupBy("Date").agg(F.count(F.lit(1)).alias("present"))
-    all_dates = per_date.agg(F.count(F.lit(1)).cast("long").alias("n")).scalar()
-    one_short = per_date.filter(F.col("present") == needed - 1).select("Date")
-    one_short_count = one_short.agg(F.count(F.lit(1)).cast("long").alias("n")).scalar()
+    per_date = attach_one_row(clean.groupBy("Date").agg(F.count(F.lit(1)).alias("present")),
+                              constraining_count(clean))
+    one_short = per_date.filter(F.col("present") == F.col("needed") - 1)
+    totals = per_date.agg(
+        F.count(F.lit(1)).cast("long").alias("all_dates"),
+        F.count_if(F.col("present") == F.col("needed") - 1).cast("long").alias("one_short_dates"))
     flagged = clean.select("Ticker", "Date").join(
-        one_short.withColumn("one_short", F.lit(1)), "Date", "left")
+        one_short.select("Date", F.lit(1).alias("one_short")), "Date", "left")
     per_series = flagged.groupBy("Ticker").agg(
         F.count(F.lit(1)).cast("long").alias("CleanDates"),
         F.count("one_short").cast("long").alias("present_one_short"),
@@ -53,10 +54,10 @@ def alignment_report(clean: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("present_one_short"))
     series = per_series.unionByName(
         if_bench_absent.join(per_series.select("Ticker"), "Ticker", "left_anti"))
-    return series.select(
+    return attach_one_row(series, totals).select(
         "Ticker", "CleanDates",
-        (all_dates - F.col("CleanDates")).alias("MissingDates"),
-        (one_short_count - F.col("present_one_short")).alias("SoleMissingDates"),
+        (F.col("all_dates") - F.col("CleanDates")).alias("MissingDates"),
+        (F.col("one_short_dates") - F.col("present_one_short")).alias("SoleMissingDates"),
     )
 
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskloom.config import BENCHMARK, BENCHMARK_SECTOR
+from riskloom.functions.frames import lookup_join
 
 LANDED_COLUMNS = ("RunId", "FileName", "LineNo", "Ticker", "Date", "Open", "High",
                   "Low", "Close", "AdjClose", "Volume", "LoadedAt")
@@ -26,36 +26,46 @@ def series_lookup(universe: DataFrame) -> DataFrame:
     The universe is a configuration table (one row per stock); the benchmark
     row is appended so a single lookup serves both.
     """
-    spark = universe.sparkSession
-    bench = spark.createDataFrame(
-        [(BENCHMARK, BENCHMARK_SECTOR)],
-        T.StructType([T.StructField("Ticker", T.StringType()),
-                      T.StructField("Sector", T.StringType())]))
+    bench = universe.sparkSession.range(1).select(
+        F.lit(BENCHMARK).alias("Ticker"), F.lit(BENCHMARK_SECTOR).alias("Sector"))
     stocks = universe.select(F.col("ticker").alias("Ticker"), F.col("sector").alias("Sector"))
     return stocks.unionByName(bench)
 
 
+LINE_COLUMNS = {
+    "RunId": "run_id", "FileName": "file_name", "LineNo": "line_no", "Ticker": "ticker",
+    "Date": "trade_date", "Open": "open", "High": "high", "Low": "low", "Close": "close",
+    "AdjClose": "adj_close", "Volume": "volume", "LoadedAt": "loaded_at",
+}
+
+
+def in_range_lines(price_bars: DataFrame, download_runs: DataFrame) -> DataFrame:
+    """Lines of any ticker dated inside their run's requested range.
+
+    Runs are a lookup (one row per run) joined through ``lookup_join``: a
+    backfill run can hold a large share of all lines, so it must never
+    become one shuffle partition.
+    """
+    runs = download_runs.select("run_id", "range_start", "range_end")
+    dated = price_bars.filter(F.col("trade_date").isNotNull())
+    lines = lookup_join(dated, runs, "run_id", salt_of=["file_name", "line_no"]).filter(
+        (F.col("trade_date") >= F.col("range_start")) & (F.col("trade_date") < F.col("range_end")))
+    return lines.select(*[F.col(src).alias(dst) for dst, src in LINE_COLUMNS.items()])
+
+
+def of_priced_series(df: DataFrame, universe: DataFrame) -> DataFrame:
+    """Rows whose Ticker is a universe stock or the benchmark (exact match)."""
+    tickers = series_lookup(universe).select("Ticker")
+    return lookup_join(df, tickers, "Ticker", "left_semi")
+
+
 def landed_lines(price_bars: DataFrame, download_runs: DataFrame, universe: DataFrame) -> DataFrame:
     """Lines of universe stocks and the benchmark dated inside their run's range.
 
     Repeats and replays stay; prices keep the NaN-to-null conversion of the
     reader. The universe match is exact and case-sensitive.
     """
-    runs = download_runs.select("run_id", "range_start", "range_end")
-    lines = (
-        price_bars.filter(F.col("trade_date").isNotNull())
-        .join(runs, "run_id")
-        .filter((F.col("trade_date") >= F.col("range_start")) & (F.col("trade_date") < F.col("range_end")))
-        .join(series_lookup(universe).select(F.col("Ticker").alias("ticker")), "ticker", "left_semi")
-    )
-    return lines.select(
-        F.col("run_id").alias("RunId"), F.col("file_name").alias("FileName"),
-        F.col("line_no").alias("LineNo"), F.col("ticker").alias("Ticker"),
-        F.col("trade_date").alias("Date"), F.col("open").alias("Open"),
-        F.col("high").alias("High"), F.col("low").alias("Low"),
-        F.col("close").alias("Close"), F.col("adj_close").alias("AdjClose"),
-        F.col("volume").alias("Volume"), F.col("loaded_at").alias("LoadedAt"),
-    )
+    return of_priced_series(in_range_lines(price_bars, download_runs), universe)
 
 
 def dedup_exact(lines: DataFrame) -> DataFrame:
@@ -99,7 +109,7 @@ def filter_bad_prices(chosen: DataFrame) -> DataFrame:
 def clean_bars(chosen: DataFrame, universe: DataFrame) -> DataFrame:
     """Clean bars tagged with their sector ('Benchmark' for the benchmark)."""
     good = chosen.filter(good_price(F.col("AdjClose")))
-    tagged = good.join(series_lookup(universe), "Ticker")
+    tagged = lookup_join(good, series_lookup(universe), "Ticker")
     return tagged.select("Date", "Ticker", "Sector", *BAR_COLUMNS)
 
 
@@ -123,7 +133,9 @@ def max_missing_gap(chosen: DataFrame) -> DataFrame:
 def cleaning_summary(lines: DataFrame, chosen: DataFrame) -> DataFrame:
     """Per-ticker audit: landed rows, clean rows, bad chosen rows and clean span.
 
-    The gap figure is measured after bad prices are gone, so it is always 0.
+    ``lines`` may hold every ticker's in-range lines: counting is partial
+    (map-side), and only tickers present in ``chosen`` are reported. The gap
+    figure is measured after bad prices are gone, so it is always 0.
     """
     before = lines.groupBy("Ticker").agg(F.count(F.lit(1)).alias("RowsBefore"))
     good = good_price(F.col("AdjClose"))
@@ -133,7 +145,7 @@ def cleaning_summary(lines: DataFrame, chosen: DataFrame) -> DataFrame:
         F.min(F.when(good, F.col("Date"))).alias("DateMin"),
         F.max(F.when(good, F.col("Date"))).alias("DateMax"),
     )
-    return before.join(after, "Ticker", "left").select(
+    return before.join(after, "Ticker").select(
         "Ticker",
         F.col("RowsBefore").cast("long").alias("RowsBefore"),
         F.coalesce(F.col("RowsAfter"), F.lit(0)).cast("long").alias("RowsAfter"),

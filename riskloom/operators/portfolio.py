@@ -50,13 +50,13 @@ def portfolio_daily_change(growth: DataFrame) -> DataFrame:
 def require_rows(df: DataFrame, witness: DataFrame, message: str) -> DataFrame:
     """``df`` that fails at execution time when ``witness`` has no rows.
 
-    The check rides along inside the plan (a scalar subquery feeding a
-    one-row guard), so it costs nothing when the witness is non-empty and it
-    fires even when ``df`` itself is empty.
+    The check is a one-row branch of the same plan (a global count of the
+    witness) that raises only when the count is zero, so it fires even when
+    ``df`` itself is empty and shares the witness' shuffles with ``df``.
     """
-    n = witness.agg(F.count(F.lit(1)).alias("n")).scalar()
+    count = witness.agg(F.count(F.lit(1)).alias("n"))
     first, *rest = df.schema.fields
-    guard = df.sparkSession.range(1).filter(n == 0).select(
+    guard = count.filter(F.col("n") == 0).select(
         F.raise_error(F.lit(message)).cast(first.dataType).alias(first.name),
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in rest])
     return df.unionByName(guard)

@@ -34,32 +34,39 @@ def sector_sharpe_rank(metrics: DataFrame) -> DataFrame:
     )
 
 
+def _everywhere(c: F.Column) -> F.Column:
+    """An aggregate over the whole (instrument-bounded) table, on every row."""
+    return c.over(Window.partitionBy())
+
+
 def sector_risk_budget(metrics: DataFrame) -> DataFrame:
     """Per sector: count, mean return/volatility/Sharpe and share of summed volatility."""
-    stocks = _stocks(metrics)
-    total = stocks.agg(F.sum("AnnualizedVolatility").alias("t")).scalar()
+    stocks = _stocks(metrics).withColumn("total_vol", _everywhere(F.sum("AnnualizedVolatility")))
     return stocks.groupBy("Sector").agg(
         F.count(F.lit(1)).cast("long").alias("NumStocks"),
         F.round(F.avg("AnnualizedReturn"), 4).alias("AvgAnnualizedReturn"),
         F.round(F.avg("AnnualizedVolatility"), 4).alias("AvgAnnualizedVolatility"),
         F.round(F.avg("SharpeRatio"), 4).alias("AvgSharpeRatio"),
-        F.round(F.try_divide(100 * F.sum("AnnualizedVolatility"), total), 2).alias("PctOfTotalVolatility"),
+        F.round(F.try_divide(100 * F.sum("AnnualizedVolatility"), F.first("total_vol")), 2)
+        .alias("PctOfTotalVolatility"),
     )
 
 
 def beats_portfolio(metrics: DataFrame) -> DataFrame:
     """Stocks with strictly higher Sharpe and shallower drawdown than the portfolio."""
-    port = metrics.filter(F.col("Ticker") == F.lit(PORTFOLIO_TICKER))
-    p_sharpe = port.agg(F.max("SharpeRatio")).scalar()
-    p_dd = port.agg(F.max("MaxDrawdown")).scalar()
-    winners = _stocks(metrics).filter(
-        (F.col("SharpeRatio") > p_sharpe) & (F.col("MaxDrawdown") > p_dd))
+    is_port = F.col("Ticker") == F.lit(PORTFOLIO_TICKER)
+    staged = metrics.withColumns({
+        "p_sharpe": _everywhere(F.max(F.when(is_port, F.col("SharpeRatio")))),
+        "p_dd": _everywhere(F.max(F.when(is_port, F.col("MaxDrawdown")))),
+    })
+    winners = staged.filter(~is_port & (F.col("SharpeRatio") > F.col("p_sharpe"))
+                            & (F.col("MaxDrawdown") > F.col("p_dd")))
     return winners.select(
         "Ticker", "Sector",
         F.round("SharpeRatio", 4).alias("StockSharpe"),
-        F.round(p_sharpe, 4).alias("PortfolioSharpe"),
+        F.round("p_sharpe", 4).alias("PortfolioSharpe"),
         F.round("MaxDrawdown", 4).alias("StockMaxDrawdown"),
-        F.round(p_dd, 4).alias("PortfolioMaxDrawdown"),
+        F.round("p_dd", 4).alias("PortfolioMaxDrawdown"),
     )
 
 
@@ -151,10 +158,10 @@ def avg_stock_sharpe(metrics: DataFrame, sectors: Iterable[str] | None = None) -
 
 def sector_allocation(universe: DataFrame) -> DataFrame:
     """Universe ticker count and share per sector."""
-    total = universe.agg(F.count(F.lit(1)).alias("n")).scalar()
-    return universe.groupBy(F.col("sector").alias("Sector")).agg(
-        F.count(F.lit(1)).cast("long").alias("NumTickers")).select(
-        "Sector", "NumTickers", (F.col("NumTickers") / total).alias("Share"))
+    per = universe.groupBy(F.col("sector").alias("Sector")).agg(
+        F.count(F.lit(1)).cast("long").alias("NumTickers"))
+    return per.select("Sector", "NumTickers",
+                      (F.col("NumTickers") / _everywhere(F.sum("NumTickers"))).alias("Share"))
 
 
 def risk_return_table(metrics: DataFrame, sectors: Iterable[str] | None = None) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators import calendar, cleaning, portfolio
+from riskloom.functions.frames import lookup_join
+from riskloom.operators.cleaning import in_range_lines
 from riskloom.session import ensure_checkpoint_dir
 from riskloom.sources.tables import Tables
 
@@ -29,21 +31,6 @@ LOG_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()),
                            T.StructField("batch", T.StringType())])
 
 
-def in_range_lines(price_bars: DataFrame, download_runs: DataFrame) -> DataFrame:
-    """Every line with a date inside its run's requested range, for all tickers."""
-    runs = download_runs.select("run_id", "range_start", "range_end")
-    lines = (price_bars.filter(F.col("trade_date").isNotNull()).join(runs, "run_id")
-             .filter((F.col("trade_date") >= F.col("range_start"))
-                     & (F.col("trade_date") < F.col("range_end"))))
-    return lines.select(
-        F.col("run_id").alias("RunId"), F.col("file_name").alias("FileName"),
-        F.col("line_no").alias("LineNo"), F.col("ticker").alias("Ticker"),
-        F.col("trade_date").alias("Date"), F.col("open").alias("Open"),
-        F.col("high").alias("High"), F.col("low").alias("Low"),
-        F.col("close").alias("Close"), F.col("adj_close").alias("AdjClose"),
-        F.col("volume").alias("Volume"), F.col("loaded_at").alias("LoadedAt"))
-
-
 class CuratedTable:
     """A persistent (Ticker, Date)-keyed bar table with a merged-runs log."""
 
@@ -136,14 +123,14 @@ def merge_runs(curated: CuratedTable, tables: Tables, max_batches: int | None =
     lines = in_range_lines(tables.price_bars, tables.download_runs)
     for label in labels:
         runs = pending.filter(F.col("batch") == label).select(F.col("run_id").alias("RunId"))
-        curated.merge(lines.join(F.broadcast(runs), "RunId", "left_semi"), runs, label)
+        curated.merge(lookup_join(lines, runs, "RunId", "left_semi", salt_of=["FileName", "LineNo"]),
+                      runs, label)
     return len(labels)
 
 
 def metrics_from_curated(curated_rows: DataFrame, universe: DataFrame) -> DataFrame:
     """The ten metrics from curated bars: universe and benchmark only, then clean."""
-    ours = curated_rows.join(
-        cleaning.series_lookup(universe).select("Ticker"), "Ticker", "left_semi")
+    ours = cleaning.of_priced_series(curated_rows, universe)
     clean = cleaning.clean_bars(ours, universe)
     returns = calendar.daily_returns(clean, calendar.align_calendar(clean))
     return portfolio.risk_metrics(returns, universe)

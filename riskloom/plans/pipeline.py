@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ class Pipeline:
 
     def __init__(self, tables: Tables):
         self.tables = tables
+        self._kept: list[DataFrame] = []
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str) -> Pipeline:
@@ -31,18 +33,38 @@ class Pipeline:
     def spark(self) -> SparkSession:
         return self.tables.price_bars.sparkSession
 
+    @cached_property
+    def universe_size(self) -> int:
+        """Stocks in the universe: a bound on the stocks with returns (small table)."""
+        return self.tables.universe.count()
+
+    @cached_property
+    def in_range(self) -> DataFrame:
+        """In-range lines of every ticker; universe filtering happens after keep-first."""
+        return cleaning.in_range_lines(self.tables.price_bars, self.tables.download_runs)
+
     @cached_property
     def lines(self) -> DataFrame:
-        t = self.tables
-        return cleaning.landed_lines(t.price_bars, t.download_runs, t.universe)
+        return cleaning.of_priced_series(self.in_range, self.tables.universe)
 
     @cached_property
     def chosen(self) -> DataFrame:
-        return cleaning.keep_first(self.lines)
+        """Keep-first per (Ticker, Date), then only universe stocks and the benchmark.
+
+        Choosing first keeps the shuffle keyed on (Ticker, Date), which spreads a
+        heavy ticker over its dates; the filter then meets one row per date.
+        """
+        return cleaning.of_priced_series(cleaning.keep_first(self.in_range), self.tables.universe)
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_bars(self.chosen, self.tables.universe)
+        """Clean bars, persisted: the calendar, returns and reports all branch from here.
+
+        Branches see different pushed-down filters, so Spark cannot reuse one
+        branch's shuffle for another; persisting makes the shared panel a
+        single computation (lost blocks are recomputed from lineage).
+        """
+        return self._keep(cleaning.clean_bars(self.chosen, self.tables.universe))
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -50,7 +72,19 @@ class Pipeline:
 
     @cached_property
     def returns(self) -> DataFrame:
-        return calendar.daily_returns(self.clean, self.calendar)
+        """Daily returns, persisted: stocks, benchmark and portfolio each read them."""
+        return self._keep(calendar.daily_returns(self.clean, self.calendar))
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop the persisted panels once the queries over them are done."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     @cached_property
     def stock_returns(self) -> DataFrame:

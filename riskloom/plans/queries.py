@@ -23,6 +23,7 @@ from riskloom.operators import (
     rolling,
     star,
 )
+from riskloom.functions.frames import attach_one_row
 from riskloom.plans.pipeline import Pipeline
 from riskloom.sources.tables import read_download_runs, read_raw_price_bars
 
@@ -187,7 +188,8 @@ def underwater_spells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pair_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return correlation.fact_correlation(_p(spark, base_dir).stock_returns)
+    p = _p(spark, base_dir)
+    return correlation.fact_correlation(p.stock_returns, n_series=p.universe_size)
 
 
 def top_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,7 +207,7 @@ def mean_pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 def sector_pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     p = _p(spark, base_dir)
     return correlation.sector_correlation_summary(
-        correlation.fact_correlation(p.stock_returns), p.tables.universe)
+        correlation.fact_correlation(p.stock_returns, n_series=p.universe_size), p.tables.universe)
 
 
 def closest_peers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,9 +223,8 @@ def first_ticker_rolling_variance(spark: SparkSession, base_dir: str) -> DataFra
     """Rolling variance report for the stock whose ticker sorts first."""
     p = _p(spark, base_dir)
     facts = star.fact_prices(p.clean, p.returns)
-    first = facts.agg(F.min("Ticker").alias("t")).scalar()
-    return rolling.rolling_variance(facts.filter(F.col("Ticker") == first)).select(
-        "Date", "Ticker", "DailyReturn", "Rolling20DayVarianceApprox")
+    first = attach_one_row(facts, facts.agg(F.min("Ticker").alias("first")))
+    return rolling.rolling_variance(first.filter(F.col("Ticker") == F.col("first")))
 
 
 def all_rolling_variance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -285,7 +286,8 @@ def quarantined_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_top_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return correlation.approx_most_correlated_pairs(_p(spark, base_dir).stock_returns)
+    p = _p(spark, base_dir)
+    return correlation.approx_most_correlated_pairs(p.stock_returns, n_series=p.universe_size)
 
 
 def metrics_as_of_load_time(spark: SparkSession, base_dir: str) -> DataFrame:

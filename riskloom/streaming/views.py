@@ -33,7 +33,7 @@ def curated_bars(spark: SparkSession, state: StreamState) -> DataFrame:
 
 def _universe_curated(spark: SparkSession, state: StreamState, universe: DataFrame) -> DataFrame:
     rows = CuratedTable(spark, state.path("curated")).read()
-    return rows.join(cleaning.series_lookup(universe).select("Ticker"), "Ticker", "left_semi")
+    return cleaning.of_priced_series(rows, universe)
 
 
 def ingest_summary(spark: SparkSession, state: StreamState, download_runs: DataFrame) -> DataFrame:
