@@ -72,10 +72,15 @@ def daily_returns(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     Dates removed by alignment are skipped, so a return may span several
     trading days. One window per series, ordered by date.
     """
+    return returns_of_aligned(aligned_bars(clean, calendar))
+
+
+def returns_of_aligned(aligned: DataFrame) -> DataFrame:
+    """Returns of bars already restricted to calendar dates (Ticker, Date, AdjClose)."""
     w = Window.partitionBy("Ticker").orderBy("Date")
     prev = F.lag("AdjClose").over(w)
-    aligned = aligned_bars(clean, calendar).select("Ticker", "Date", "AdjClose")
-    rets = aligned.withColumn("prev", prev).filter(F.col("prev").isNotNull())
+    rets = aligned.select("Ticker", "Date", "AdjClose").withColumn("prev", prev).filter(
+        F.col("prev").isNotNull())
     return rets.select("Ticker", "Date", (F.col("AdjClose") / F.col("prev") - 1).alias("DailyReturn"))
 
 

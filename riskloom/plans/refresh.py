@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,17 +45,23 @@ def ingest_stage(tables: Tables, layout: Layout) -> None:
 def clean_stage(spark: SparkSession, universe: DataFrame, layout: Layout) -> None:
     """Clean bars, their audit, missing tickers, and wide aligned prices and returns."""
     lines = files.read_landed(spark, layout.landing)
-    chosen = cleaning.keep_first(lines)
-    files.write_table(cleaning.clean_bars(chosen, universe), layout.path("clean_prices"))
-    files.write_table(cleaning.cleaning_summary(lines, chosen), layout.path("cleaning_summary"))
+    chosen = cleaning.keep_first(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        files.write_table(cleaning.clean_bars(chosen, universe), layout.path("clean_prices"))
+        files.write_table(cleaning.cleaning_summary(lines, chosen), layout.path("cleaning_summary"))
+    finally:
+        chosen.unpersist()
     files.write_table(cleaning.missing_universe_tickers(lines, universe),
                       layout.path("missing_universe_tickers"))
     clean = files.read_table(spark, layout.path("clean_prices"))
-    cal = calendar.align_calendar(clean)
-    files.write_table(calendar.pivot_by_ticker(calendar.aligned_bars(clean, cal), "AdjClose"),
-                      layout.path("prices_wide"))
-    files.write_table(calendar.pivot_by_ticker(calendar.daily_returns(clean, cal), "DailyReturn"),
-                      layout.path("returns_wide"))
+    aligned = calendar.aligned_bars(clean, calendar.align_calendar(clean)).select(
+        "Ticker", "Date", "AdjClose").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        files.write_table(calendar.pivot_by_ticker(aligned, "AdjClose"), layout.path("prices_wide"))
+        files.write_table(calendar.pivot_by_ticker(calendar.returns_of_aligned(aligned), "DailyReturn"),
+                          layout.path("returns_wide"))
+    finally:
+        aligned.unpersist()
 
 
 def metrics_stage(spark: SparkSession, universe: DataFrame, layout: Layout) -> None:

@@ -30,7 +30,9 @@ CSV_OPTIONS = {
 
 def write_by_ticker(lines: DataFrame, path: str) -> None:
     """One folder per ticker, named by the ticker with '^' removed."""
-    (lines.withColumn(FILE_TICKER, F.translate("Ticker", "^", ""))
+    # rebalance lets adaptive execution split a heavy ticker's folder over
+    # several writers and merge small ones, unlike repartition by ticker
+    (lines.withColumn(FILE_TICKER, F.translate("Ticker", "^", "")).hint("rebalance", FILE_TICKER)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(FILE_TICKER).parquet(path))
 
