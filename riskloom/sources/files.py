@@ -16,9 +16,11 @@ from riskloom.operators.cleaning import LANDED_COLUMNS
 FILE_TICKER = "file_ticker"
 
 # CSV options that keep text exactly as it is: no trimming of leading or
-# trailing spaces, empty strings distinct from nulls, UTF-8.
+# trailing spaces, UTF-8, and nulls written as \N; empty strings are written
+# quoted (Spark's default), so they read back as empty strings, not nulls.
 CSV_OPTIONS = {
     "header": "true",
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
