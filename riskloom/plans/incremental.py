@@ -2,10 +2,11 @@
 
 The curated table holds one row per (Ticker, Date): the newest delivery
 (latest load, then largest run, then earliest line), bad prices included.
-It is Parquet partitioned by a ticker hash bucket; a merge rewrites only
-the buckets its lines touch (dynamic partition overwrite), so a daily run
-touching a few tickers rewrites a few buckets, not the table. Merging is
-idempotent and order-independent because "newest wins" is a total order.
+It is Parquet partitioned by the bar's year and a ticker hash bucket; a
+merge rewrites only the (year, bucket) partitions its lines touch (dynamic
+partition overwrite), so a daily run rewrites part of the current year, not
+the history. Merging is idempotent and order-independent because "newest
+wins" is a total order.
 
 A merged-runs log records each merge after its write has committed. A job
 restarted after a stop re-merges at most the batch it was in, which changes
@@ -14,6 +15,7 @@ nothing, and skips every logged run.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +28,7 @@ from riskloom.sources.tables import Tables
 
 CURATED_COLUMNS = ("Ticker", "Date", "Open", "High", "Low", "Close", "AdjClose", "Volume",
                    "RunId", "LoadedAt")
-DEFAULT_BUCKETS = 32
+DEFAULT_BUCKETS = 16
 LOG_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()),
                            T.StructField("batch", T.StringType())])
 
@@ -76,32 +78,48 @@ class CuratedTable:
             return self.spark.createDataFrame([], schema)
         return self.read_internal().select(*CURATED_COLUMNS)
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("Ticker"), F.lit(self.buckets)).cast("int")
+    def _partitioned(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({
+            "year": F.year("Date"),
+            "bucket": F.pmod(F.xxhash64("Ticker"), F.lit(self.buckets)).cast("int"),
+        })
 
     def merge(self, lines: DataFrame, runs: DataFrame, batch: str) -> None:
         """Upsert in-range lines (columns of ``in_range_lines``) of ``runs`` and log the runs.
 
         ``runs`` has one column, RunId; runs without in-range lines are logged too.
         """
-        incoming = cleaning.keep_first(lines).select(
-            *CURATED_COLUMNS, "LineNo").withColumn("bucket", self._bucket())
+        incoming = self._partitioned(cleaning.keep_first(lines).select(*CURATED_COLUMNS, "LineNo"))
+        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._write_merged(incoming)
+        finally:
+            incoming.unpersist()
+        logged = runs.select(F.col("RunId").alias("run_id")).withColumn("batch", F.lit(batch))
+        logged.write.mode("append").parquet(self.log_path)
+
+    def _write_merged(self, incoming: DataFrame) -> None:
         if self._exists(self.data_path):
-            touched = incoming.select("bucket").distinct()
-            current = self.read_internal().join(F.broadcast(touched), "bucket", "left_semi")
+            # The touched (year, bucket) set has at most years x buckets rows:
+            # bring it to the driver to filter on partition columns, which
+            # Spark prunes at planning time, then keep exactly those pairs.
+            touched = incoming.select("year", "bucket").distinct()
+            keys = touched.collect()
+            years = sorted({r["year"] for r in keys})
+            buckets = sorted({r["bucket"] for r in keys})
+            current = (self.read_internal()
+                       .filter(F.col("year").isin(years) & F.col("bucket").isin(buckets))
+                       .join(F.broadcast(touched), ["year", "bucket"], "left_semi"))
             both = current.select(*CURATED_COLUMNS, "LineNo").unionByName(
                 incoming.select(*CURATED_COLUMNS, "LineNo"))
-            merged = cleaning.keep_first(both).select(*CURATED_COLUMNS, "LineNo").withColumn(
-                "bucket", self._bucket())
+            merged = self._partitioned(cleaning.keep_first(both).select(*CURATED_COLUMNS, "LineNo"))
         else:
             merged = incoming
         # The merge reads buckets it is about to replace: materialise it in the
         # checkpoint folder first so the overwrite never reads its own output.
         merged = merged.checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.data_path))
-        logged = runs.select(F.col("RunId").alias("run_id")).withColumn("batch", F.lit(batch))
-        logged.write.mode("append").parquet(self.log_path)
+         .partitionBy("year", "bucket").parquet(self.data_path))
 
 
 def run_batches(price_bars: DataFrame) -> DataFrame:
