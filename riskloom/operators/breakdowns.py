@@ -35,3 +35,15 @@ def calendar_year_metrics(returns: DataFrame) -> DataFrame:
     metrics = series_metrics(yearly, ["Ticker", "Year"], None)
     return metrics.select("Ticker", "Year", "NumReturns", "AnnualizedReturn", "AnnualizedVolatility",
                           "SharpeRatio", "MaxDrawdown")
+
+
+def monthly_returns(returns: DataFrame) -> DataFrame:
+    """Compounded return per stock and calendar month, with the number of returns.
+
+    Month is the first day of the month. The product is a partial aggregate,
+    so each (stock, month) group is combined map-side before the shuffle.
+    """
+    stocks = stock_returns(returns)
+    return stocks.groupBy("Ticker", F.trunc("Date", "month").alias("Month")).agg(
+        F.count("DailyReturn").cast("long").alias("NumReturns"),
+        (F.product(1 + F.col("DailyReturn")) - 1).alias("MonthlyReturn"))

@@ -295,3 +295,7 @@ def metrics_as_of_load_time(spark: SparkSession, base_dir: str) -> DataFrame:
     from riskloom.plans.jobs import metrics_at_mid_history
 
     return metrics_at_mid_history(spark, base_dir)
+
+
+def stock_monthly_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return breakdowns.monthly_returns(_p(spark, base_dir).returns)
