@@ -41,9 +41,13 @@ def lookup_join(big: DataFrame, lookup: DataFrame, on: str | list[str], how: str
     over many tasks instead of landing in one.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    extra = [] if how in ("left_semi", "left_anti") else [c for c in lookup.columns if c not in keys]
     if lookup.count() <= max_rows:
-        return big.join(F.broadcast(lookup), keys, how)
-    salt_cols = salt_of or big.columns
-    salted_big = big.withColumn(_SALT, F.pmod(F.xxhash64(*salt_cols), F.lit(SALT_BUCKETS)).cast("int"))
-    salted_lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-    return salted_big.join(salted_lookup, [*keys, _SALT], how).drop(_SALT)
+        joined = big.join(F.broadcast(lookup), keys, how)
+    else:
+        salt_cols = salt_of or big.columns
+        salted_big = big.withColumn(_SALT, F.pmod(F.xxhash64(*salt_cols), F.lit(SALT_BUCKETS)).cast("int"))
+        salted_lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+        joined = salted_big.join(salted_lookup, [*keys, _SALT], how).drop(_SALT)
+    # keep the large side's column order, lookup columns after it
+    return joined.select(*big.columns, *extra)

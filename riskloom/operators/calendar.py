@@ -120,3 +120,16 @@ returns AS (
         FROM clean WHERE Date IN (SELECT Date FROM calendar))
     WHERE prev IS NOT NULL
 )"""
+
+
+def unpivot_by_ticker(wide: DataFrame, value: str, tickers: list[str] | None = None) -> DataFrame:
+    """Wide (Date, one column per ticker) back to long (Date, Ticker, value).
+
+    ``tickers`` picks the columns to melt (default: every column but Date);
+    cells without a value are dropped, as the long tables never hold them.
+    """
+    cols = tickers if tickers is not None else [c for c in wide.columns if c != "Date"]
+    # tickers such as "BRK.B" must be quoted to be read as one column name
+    quoted = [F.col("`" + c.replace("`", "``") + "`") for c in cols]
+    long = wide.unpivot("Date", quoted, "Ticker", value)
+    return long.filter(F.col(value).isNotNull()).select("Date", "Ticker", value)

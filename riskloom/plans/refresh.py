@@ -87,6 +87,8 @@ def eda_stage(spark: SparkSession, layout: Layout) -> None:
     returns = files.read_table(spark, layout.path("daily_returns"))
     files.write_table(correlation.fact_correlation(calendar.stock_returns(returns)),
                       layout.path("correlation_matrix"))
+    pairs = files.read_table(spark, layout.path("correlation_matrix"))
+    files.write_table(correlation.correlation_matrix(pairs), layout.path("correlation_matrix_wide"))
     metrics = files.read_table(spark, layout.path("metrics"))
     files.write_table(reports.sector_summary(metrics), layout.path("sector_summary"))
 

@@ -30,13 +30,44 @@ CSV_OPTIONS = {
 }
 
 
-def write_by_ticker(lines: DataFrame, path: str) -> None:
-    """One folder per ticker, named by the ticker with '^' removed."""
+def write_by_ticker(lines: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """One folder per ticker, named by the ticker with '^' removed.
+
+    ``fmt`` is "parquet" (typed, the default) or "csv" (header row, text
+    kept exactly). Rerunning replaces only the tickers being written.
+    """
     # rebalance lets adaptive execution split a heavy ticker's folder over
     # several writers and merge small ones, unlike repartition by ticker
-    (lines.withColumn(FILE_TICKER, F.translate("Ticker", "^", "")).hint("rebalance", FILE_TICKER)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(FILE_TICKER).parquet(path))
+    if set(LANDED_COLUMNS) <= set(lines.columns):
+        lines = lines.select(*LANDED_COLUMNS)
+    writer = (lines.withColumn(FILE_TICKER, F.translate("Ticker", "^", "")).hint("rebalance", FILE_TICKER)
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy(FILE_TICKER))
+    if fmt == "csv":
+        writer.options(**CSV_OPTIONS).csv(path)
+    else:
+        writer.parquet(path)
+
+
+LANDED_SCHEMA = T.StructType([
+    T.StructField("RunId", T.LongType()), T.StructField("FileName", T.StringType()),
+    T.StructField("LineNo", T.LongType()), T.StructField("Ticker", T.StringType()),
+    T.StructField("Date", T.DateType()), T.StructField("Open", T.DoubleType()),
+    T.StructField("High", T.DoubleType()), T.StructField("Low", T.DoubleType()),
+    T.StructField("Close", T.DoubleType()), T.StructField("AdjClose", T.DoubleType()),
+    T.StructField("Volume", T.LongType()), T.StructField("LoadedAt", T.TimestampType()),
+])
+
+
+def scan_price_csv(spark: SparkSession, path: str, tickers: list[str]) -> DataFrame:
+    """Read the per-ticker CSV folders of ``tickers``; a missing folder is an error.
+
+    Paths are listed explicitly, so Spark fails on a ticker that never landed
+    instead of silently returning fewer series; the schema is fixed.
+    """
+    folders = [f"{path.rstrip('/')}/{FILE_TICKER}={t.replace('^', '')}" for t in tickers]
+    return (spark.read.schema(LANDED_SCHEMA).options(**CSV_OPTIONS)
+            .option("mode", "FAILFAST").csv(folders))
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:

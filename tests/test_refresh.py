@@ -63,3 +63,32 @@ def test_missing_benchmark_stops_the_metrics(spark):
                       tables.universe, tables.company_names)
     with pytest.raises(Exception, match="has no returns"):
         Pipeline(no_bench).metrics.collect()
+
+
+def test_csv_landing_round_trip_and_missing_ticker(spark):
+    p = Pipeline.from_dir(spark, data_dir("sf0.001"))
+    path = tempfile.mkdtemp(prefix="csv-landing-") + "/landing"
+    files.write_by_ticker(p.lines, path, fmt="csv")
+    tickers = [r.Ticker for r in p.lines.select("Ticker").distinct().collect()]
+    back = files.scan_price_csv(spark, path, tickers)
+    assert sorted(_rows(back)) == sorted(_rows(p.lines.select(*back.columns)))
+    with pytest.raises(Exception):
+        files.scan_price_csv(spark, path, ["NO_SUCH_TICKER"]).count()
+
+
+def test_unpivot_inverts_pivot(spark):
+    from riskloom.operators import calendar
+
+    p = Pipeline.from_dir(spark, data_dir("odd"))
+    wide = calendar.pivot_by_ticker(p.returns, "DailyReturn")
+    long = calendar.unpivot_by_ticker(wide, "DailyReturn")
+    assert sorted(_rows(long.select("Ticker", "Date", "DailyReturn"))) == sorted(_rows(p.returns))
+
+
+def test_wide_correlation_matrix_is_symmetric(spark):
+    from riskloom.operators.correlation import correlation_matrix, fact_correlation
+
+    p = Pipeline.from_dir(spark, data_dir("sf0.001"))
+    m = correlation_matrix(fact_correlation(p.stock_returns)).toPandas().set_index("TickerA")
+    assert list(m.index) == list(m.columns)
+    assert ((m - m.T).abs().max().max()) < 1e-12
