@@ -71,14 +71,25 @@ def late_bars(spark: SparkSession, state: StreamState, lag_days: int = 5) -> Dat
     """Per run: distinct lines, and those dated before the watermark of earlier landings.
 
     The watermark of a landing time is the greatest trade date landed strictly
-    before it, minus ``lag_days``. Only one row per landing time goes through
-    the ordered window; lines are counted by (file, date) groups.
+    before it, minus ``lag_days``. It is the larger of two running maxima: over
+    earlier landing days (one ordered window over days, bounded by the length
+    of the history) and over earlier landings of the same day (a window per
+    day). Lines are counted by (file, date) groups.
     """
     hist = read_batches(spark, state.path("date_lines"), DATE_LINES_SCHEMA).dropDuplicates(
         ["run_id", "file_name", "loaded_at", "trade_date"])
-    per_load = hist.groupBy("loaded_at").agg(F.max("trade_date").alias("max_date"))
-    earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_load.select("loaded_at", F.date_sub(F.max("max_date").over(earlier), lag_days).alias("w"))
+    per_load = hist.groupBy("loaded_at").agg(F.max("trade_date").alias("max_date")).withColumn(
+        "day", F.to_date("loaded_at"))
+    per_day = per_load.groupBy("day").agg(F.max("max_date").alias("day_max"))
+    before_day = per_day.select(
+        "day", F.max("day_max").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("before_day"))
+    same_day = per_load.select(
+        "loaded_at", "day",
+        F.max("max_date").over(Window.partitionBy("day").orderBy("loaded_at")
+                               .rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_today"))
+    marks = same_day.join(before_day, "day").select(
+        "loaded_at", F.date_sub(F.greatest("before_day", "earlier_today"), lag_days).alias("w"))
     flagged = hist.join(marks, "loaded_at").withColumn(
         "late", F.coalesce(F.col("trade_date") < F.col("w"), F.lit(False)))
     return flagged.groupBy(F.col("run_id").alias("RunId")).agg(
