@@ -98,12 +98,6 @@ def validate_and_quarantine_bars(spark: SparkSession, base_dir: str) -> DataFram
     return files.read_table(spark, layout.path("quarantine"))
 
 
-def portfolio_metrics_written(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, layout = _through_metrics(spark, base_dir, "portfolio")
-    return files.read_table(spark, layout.path("metrics")).filter(
-        F.col("Ticker") == F.lit(PORTFOLIO_TICKER)).drop("Sector")
-
-
 def upsert_curated_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge every run, month by month of landing, into a fresh curated table."""
     from riskloom.plans.incremental import CuratedTable, merge_runs
