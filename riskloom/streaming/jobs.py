@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.streaming import views
-from riskloom.streaming.landing import StreamState, run_landing_stream
+from riskloom.streaming.landing import StreamState, earliest_touched_date, run_landing_stream
 
 
 def stream_curated_bars(spark: SparkSession, landing_dir: str, state_dir: str,
@@ -43,17 +43,27 @@ def stream_latest_close(spark: SparkSession, landing_dir: str, state_dir: str,
     return views.latest_close(spark, state, universe)
 
 
+def returns_publisher(spark: SparkSession, state: StreamState, download_runs: DataFrame,
+                      universe: DataFrame):
+    """Micro-batch callback that brings returns and growth up to date from the touched date on."""
+    def publish(batch: DataFrame, _batch_id: int) -> None:
+        touched = earliest_touched_date(batch, download_runs, universe)
+        if touched is not None or not views.has_returns(spark, state):
+            views.publish_returns(spark, state, universe, touched)
+    return publish
+
+
 def stream_daily_returns(spark: SparkSession, landing_dir: str, state_dir: str,
                          download_runs: DataFrame, universe: DataFrame) -> DataFrame:
     state = StreamState(state_dir)
     run_landing_stream(spark, landing_dir, state, download_runs, universe, keep_stats=False,
-                       after_batch=lambda _bid: views.publish_returns(spark, state, universe))
-    return spark.read.parquet(state.path("returns"))
+                       after_batch=returns_publisher(spark, state, download_runs, universe))
+    return views.published_returns(spark, state)
 
 
 def stream_portfolio_growth(spark: SparkSession, landing_dir: str, state_dir: str,
                             download_runs: DataFrame, universe: DataFrame) -> DataFrame:
     state = StreamState(state_dir)
     run_landing_stream(spark, landing_dir, state, download_runs, universe, keep_stats=False,
-                       after_batch=lambda _bid: views.publish_returns(spark, state, universe))
+                       after_batch=returns_publisher(spark, state, download_runs, universe))
     return spark.read.parquet(state.path("growth"))

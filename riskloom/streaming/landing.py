@@ -92,7 +92,8 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, state: StreamState
     """Process every file currently in ``landing_dir`` and stop (available-now trigger).
 
     Run it again later, or with a continuous trigger, to pick up new files;
-    the checkpoint makes each file count exactly once.
+    the checkpoint makes each file count exactly once. ``after_batch`` is
+    called with each (persisted) micro-batch and its id after the merge.
     """
     curated = CuratedTable(spark, state.path("curated"))
 
@@ -105,7 +106,7 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, state: StreamState
             if keep_curated:
                 merge_into_curated(batch, download_runs, curated, batch_id)
             if after_batch is not None:
-                after_batch(batch_id)
+                after_batch(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -125,3 +126,9 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+
+
+def earliest_touched_date(batch: DataFrame, runs: DataFrame, universe: DataFrame):
+    """Earliest in-range bar date of universe stocks or the benchmark in a micro-batch."""
+    lines = cleaning.of_priced_series(in_range_lines(batch, runs), universe)
+    return lines.agg(F.min("Date")).first()[0]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.config import BENCHMARK
 from riskloom.operators import calendar, cleaning, portfolio
 from riskloom.plans.incremental import CuratedTable
 from riskloom.streaming.landing import StreamState, read_batches
@@ -107,8 +108,100 @@ def daily_returns(spark: SparkSession, state: StreamState, universe: DataFrame)
     return calendar.daily_returns(clean, calendar.align_calendar(clean))
 
 
-def publish_returns(spark: SparkSession, state: StreamState, universe: DataFrame) -> None:
-    """Rewrite the returns and growth tables from the current curated bars."""
-    daily_returns(spark, state, universe).write.mode("overwrite").parquet(state.path("returns"))
-    returns = spark.read.parquet(state.path("returns"))
+def _clean_since(spark: SparkSession, state: StreamState, universe: DataFrame, since) -> DataFrame:
+    """Clean bars dated on or after ``since``, reading only those years' partitions."""
+    rows = CuratedTable(spark, state.path("curated")).read_internal().filter(
+        (F.col("year") >= since.year) & (F.col("Date") >= F.lit(since)))
+    return cleaning.clean_bars(cleaning.of_priced_series(rows, universe), universe)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except Exception as exc:  # a folder not written yet
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
+
+
+def publish_returns(spark: SparkSession, state: StreamState, universe: DataFrame,
+                    touched_from=None) -> None:
+    """Bring the returns and growth tables up to date with the curated bars.
+
+    ``touched_from`` is the earliest bar date the last micro-batch changed.
+    A date's alignment depends only on that date's bars and on the set of
+    constraining series, so while that set is unchanged only dates from the
+    last aligned date before ``touched_from`` onward are recomputed and only
+    the affected years of the returns table are rewritten. When the set
+    changes (or there is no state yet), everything is recomputed.
+    """
+    series_now = cleaning.clean_bars(_universe_curated(spark, state, universe), universe).select(
+        "Ticker").distinct()
+    cal_path, series_path = state.path("calendar"), state.path("constraining")
+    returns_path = state.path("returns")
+    incremental = touched_from is not None and _exists(spark, series_path) and _exists(spark, returns_path)
+    if incremental:
+        stored = spark.read.parquet(series_path)
+        incremental = (series_now.exceptAll(stored).isEmpty() and stored.exceptAll(series_now).isEmpty())
+    if incremental:
+        incremental = _publish_incremental(spark, state, universe, series_now, touched_from)
+    if not incremental:
+        clean = cleaning.clean_bars(_universe_curated(spark, state, universe), universe)
+        cal = calendar.align_calendar(clean)
+        cal.write.mode("overwrite").parquet(cal_path)
+        returns = calendar.daily_returns(clean, spark.read.parquet(cal_path))
+        (returns.withColumn("year", F.year("Date")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("year").parquet(returns_path))
+    series_now.write.mode("overwrite").parquet(series_path)
+    returns = spark.read.parquet(returns_path).drop("year")
     portfolio.portfolio_vs_benchmark(returns).write.mode("overwrite").parquet(state.path("growth"))
+
+
+def _publish_incremental(spark: SparkSession, state: StreamState, universe: DataFrame,
+                         series_now: DataFrame, touched_from) -> bool:
+    """Recompute calendar and returns from the last aligned date before ``touched_from``.
+
+    Returns False, having written nothing, when a year partition would be
+    left stale (a later year losing all its returns); the caller then
+    recomputes everything.
+    """
+    cal_path, returns_path = state.path("calendar"), state.path("returns")
+    tickers = [r["Ticker"] for r in series_now.collect()]
+    needed = len(tickers) + (0 if BENCHMARK in tickers else 1)
+    old_cal = spark.read.parquet(cal_path).checkpoint(eager=True)
+    prev = old_cal.filter(F.col("Date") < F.lit(touched_from)).agg(F.max("Date")).first()[0]
+    start = prev or touched_from
+    recent = _clean_since(spark, state, universe, start).persist()
+    try:
+        per_date = recent.filter(F.col("Date") >= F.lit(touched_from)).groupBy("Date").agg(
+            F.count(F.lit(1)).alias("present"))
+        new_dates = per_date.filter(F.col("present") == F.lit(needed)).select(
+            "Date", F.lit(needed).cast("long").alias("NumSeries"))
+        cal = old_cal.filter(F.col("Date") < F.lit(touched_from)).unionByName(new_dates).checkpoint(eager=True)
+        window_dates = cal.filter(F.col("Date") >= F.lit(start)).select("Date")
+        fresh = calendar.returns_of_aligned(recent.join(F.broadcast(window_dates), "Date", "left_semi"))
+        fresh = fresh.filter(F.col("Date") >= F.lit(touched_from))
+        first_year = touched_from.year
+        existing = spark.read.parquet(returns_path).filter(F.col("year") >= first_year)
+        kept = existing.filter(F.col("Date") < F.lit(touched_from)).drop("year")
+        rewritten = kept.unionByName(fresh).withColumn("year", F.year("Date")).checkpoint(eager=True)
+        # years are few (one per calendar year): compare them on the driver
+        old_years = {r["year"] for r in existing.select("year").distinct().collect()}
+        new_years = {r["year"] for r in rewritten.select("year").distinct().collect()}
+        if not old_years <= new_years:
+            return False
+        cal.write.mode("overwrite").parquet(cal_path)
+        (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year").parquet(returns_path))
+        return True
+    finally:
+        recent.unpersist()
+
+
+def has_returns(spark: SparkSession, state: StreamState) -> bool:
+    return _exists(spark, state.path("returns"))
+
+
+def published_returns(spark: SparkSession, state: StreamState) -> DataFrame:
+    return spark.read.parquet(state.path("returns")).select("Ticker", "Date", "DailyReturn")

@@ -136,3 +136,25 @@ def test_stream_job_entry_points(spark):
                                        tables.universe)
     want = Pipeline(tables).growth
     assert_rows_match(_rows(got, want.columns), _rows(want, want.columns), rel=1e-9, sort_cols=[0])
+
+
+def test_incremental_returns_publishing_matches_batch(spark):
+    folder = data_dir("odd")
+    tables = read_tables(spark, folder)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    state = StreamState(tempfile.mkdtemp(prefix="stream-returns-"))
+    publish = jobs.returns_publisher(spark, state, tables.download_runs, tables.universe)
+    mid = tables.price_bars.agg(F.percentile_approx(F.unix_timestamp("loaded_at"), 0.3)).first()[0]
+    _land(spark, folder, landing, F.unix_timestamp("loaded_at") <= mid)
+    run_landing_stream(spark, landing, state, tables.download_runs, tables.universe, keep_stats=False,
+                       files_per_trigger=120, after_batch=publish)
+    # later loads arrive in a second delivery, processed after a restart
+    _land(spark, folder, landing, F.unix_timestamp("loaded_at") > mid)
+    run_landing_stream(spark, landing, state, tables.download_runs, tables.universe, keep_stats=False,
+                       files_per_trigger=120, after_batch=publish)
+    p = Pipeline(tables)
+    got = views.published_returns(spark, state)
+    assert_rows_match(_rows(got, p.returns.columns), _rows(p.returns, p.returns.columns), sort_cols=[0, 1])
+    growth = spark.read.parquet(state.path("growth"))
+    assert_rows_match(_rows(growth, p.growth.columns), _rows(p.growth, p.growth.columns), rel=1e-9,
+                      sort_cols=[0])
