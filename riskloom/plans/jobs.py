@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import PORTFOLIO_TICKER
 from riskloom.operators import audits
 from riskloom.plans import refresh as R
+from riskloom.plans.incremental import CuratedTable, merge_runs, read_published, resume_refresh
+from riskloom.plans.pipeline import Pipeline
 from riskloom.session import scratch_dir
 from riskloom.sources import files
-from riskloom.sources.tables import read_raw_price_bars, read_tables
+from riskloom.sources.tables import Tables, read_raw_price_bars, read_tables
 
 
 def _layout(spark: SparkSession, name: str) -> R.Layout:
@@ -100,8 +101,6 @@ def validate_and_quarantine_bars(spark: SparkSession, base_dir: str) -> DataFram
 
 def upsert_curated_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge every run, month by month of landing, into a fresh curated table."""
-    from riskloom.plans.incremental import CuratedTable, merge_runs
-
     curated = CuratedTable(spark, scratch_dir(spark, "curated"))
     merge_runs(curated, read_tables(spark, base_dir))
     return curated.read()
@@ -109,8 +108,6 @@ def upsert_curated_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resume_interrupted_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stop after two batches, restart to completion, and return the published metrics."""
-    from riskloom.plans.incremental import read_published, resume_refresh
-
     tables = read_tables(spark, base_dir)
     state = scratch_dir(spark, "resume")
     done = resume_refresh(spark, tables, state, max_batches=2)
@@ -121,9 +118,6 @@ def resume_interrupted_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metrics_as_of(spark: SparkSession, base_dir: str, cutoff) -> DataFrame:
     """Metrics from only the lines landed at or before ``cutoff`` (timestamp or Column)."""
-    from riskloom.plans.pipeline import Pipeline
-    from riskloom.sources.tables import Tables
-
     t = read_tables(spark, base_dir)
     k = cutoff if isinstance(cutoff, F.Column) else F.lit(cutoff).cast("timestamp")
     landed_by = Tables(t.price_bars.filter(F.col("loaded_at") <= k), t.download_runs, t.universe,
