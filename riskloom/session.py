@@ -9,14 +9,18 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "riskloom") -> SparkSession:
+                  app_name: str = "riskloom", driver_memory: str | None = None) -> SparkSession:
     """A session tuned for these jobs: AQE on, UI off, UTC clock.
 
     On a cluster, pass the cluster's master and leave shuffle partitions to
     AQE coalescing; the figure here is the upper bound AQE starts from.
+    ``driver_memory`` matters in local mode, where the driver runs the tasks.
     """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
