@@ -242,6 +242,21 @@ def one_year_beta(spark: SparkSession, base_dir: str) -> DataFrame:
     return rolling.rolling_beta(p.stock_returns, p.benchmark, 252)
 
 
+def quarterly_benchmark_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stock's correlation with the benchmark over its latest 63 returns, per date."""
+    p = _p(spark, base_dir)
+    return rolling.rolling_correlation(p.stock_returns, p.benchmark, 63)
+
+
+def recovered_drawdowns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drawdown.drawdown_recoveries(drawdown.drawdown_series(_p(spark, base_dir).stock_returns))
+
+
+def sector_rotation(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _p(spark, base_dir)
+    return breakdowns.sector_monthly_rotation(p.returns, p.tables.universe)
+
+
 def sector_portfolios(spark: SparkSession, base_dir: str) -> DataFrame:
     p = _p(spark, base_dir)
     return breakdowns.sector_portfolio_metrics(p.returns, p.tables.universe)

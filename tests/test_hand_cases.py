@@ -7,6 +7,9 @@ from datetime import date, timedelta
 
 import pytest
 
+from riskloom.config import BENCHMARK
+from riskloom.operators.breakdowns import sector_monthly_rotation
+from riskloom.operators.drawdown import drawdown_recoveries
 from riskloom.operators.metrics import series_metrics
 from riskloom.operators.calendar import align_calendar, daily_returns
 
@@ -88,3 +91,50 @@ def test_alignment_drops_dates_and_spans_gaps(spark):
     assert cal == [D0, D0 + timedelta(days=1), D0 + timedelta(days=3)]
     rets = daily_returns(clean, align_calendar(clean)).filter("Ticker = 'A'").orderBy("Date").collect()
     assert rets[-1].DailyReturn == pytest.approx(13.0 / 11.0 - 1)
+
+
+def test_drawdown_recoveries(spark):
+    # growth: 1.0 peak, dip twice (trough 0.8), back to 1.0, new high, open dip
+    growth = [1.0, 0.9, 0.8, 0.95, 1.0, 1.2, 1.2, 1.1, None, 1.15]
+    rows = []
+    peak = None
+    for i, g in enumerate(growth):
+        if g is not None:
+            peak = g if peak is None else max(peak, g)
+        dd = None if g is None else g / peak - 1
+        rows.append(("S", D0 + timedelta(days=i), dd))
+    # a second stock that never goes under water
+    rows += [("T", D0 + timedelta(days=i), 0.0) for i in range(3)]
+    series = spark.createDataFrame(rows, "Ticker string, Date date, Drawdown double")
+    out = drawdown_recoveries(series).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r.Ticker, r.PeakDate, r.TroughDate, r.RecoveryDate) == (
+        "S", D0, D0 + timedelta(days=2), D0 + timedelta(days=4))
+    assert r.Depth == pytest.approx(-0.2)
+    assert (r.TradingDaysToTrough, r.TradingDaysToRecover, r.CalendarDaysToRecover) == (2, 2, 2)
+
+
+def test_sector_monthly_rotation_ranks_and_ties(spark):
+    jan, feb = date(2024, 1, 30), date(2024, 2, 1)
+    returns = spark.createDataFrame([
+        ("A1", jan, 0.10), ("A1", jan + timedelta(days=1), 0.10), ("A2", jan, 0.30),
+        ("B1", jan, 0.05), ("B1", jan + timedelta(days=1), 0.0),
+        ("C1", jan, None), ("C1", feb, 0.02),
+        ("A1", feb, 0.01), ("B1", feb, 0.01),
+        (BENCHMARK, jan, 0.5),
+    ], "Ticker string, Date date, DailyReturn double")
+    universe = spark.createDataFrame(
+        [("A1", "Alpha"), ("A2", "Alpha"), ("B1", "Beta"), ("C1", "Gamma"), ("OTHER", "Delta")],
+        "ticker string, sector string")
+    out = {(r.Month, r.Sector): r for r in sector_monthly_rotation(returns, universe).collect()}
+    m1, m2 = date(2024, 1, 1), date(2024, 2, 1)
+    # Alpha: day one averages 0.10 and 0.30, day two 0.10 alone
+    assert out[(m1, "Alpha")].MonthlyReturn == pytest.approx(1.2 * 1.1 - 1)
+    assert (out[(m1, "Alpha")].NumDays, out[(m1, "Alpha")].AvgStocks) == (2, 1.5)
+    assert out[(m1, "Beta")].MonthlyReturn == pytest.approx(0.05)
+    assert (out[(m1, "Alpha")].SectorRank, out[(m1, "Beta")].SectorRank) == (1, 2)
+    # a null return is no day; the benchmark and stocks outside the universe have no sector
+    assert (m1, "Gamma") not in out and not any(k[1] == "Delta" for k in out)
+    assert out[(m2, "Gamma")].SectorRank == 1
+    assert out[(m2, "Alpha")].SectorRank == out[(m2, "Beta")].SectorRank == 2
