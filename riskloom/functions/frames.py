@@ -1,10 +1,12 @@
-"""Helpers for attaching one-row results to a DataFrame inside the same plan."""
+"""Helpers for one-row results, lookups and global orderings inside one plan."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import ensure_checkpoint_dir
+
 _KEY = "__one_row_key"
 
 
@@ -51,3 +53,43 @@ def lookup_join(big: DataFrame, lookup: DataFrame, on: str | list[str], how: str
         joined = salted_big.join(salted_lookup, [*keys, _SALT], how).drop(_SALT)
     # keep the large side's column order, lookup columns after it
     return joined.select(*big.columns, *extra)
+
+
+# Most rows a global ordering may number inside one task; beyond it the
+# numbering runs over range partitions.
+SINGLE_TASK_ROWS = 1_000_000
+_ROW_ID = "__row_id"
+_PART = "__part"
+_OFFSET = "__offset"
+# monotonically_increasing_id keeps the partition index above bit 33
+_PART_SHIFT = 33
+
+
+def ordered_row_number(df: DataFrame, order: list[Column], name: str,
+                       rows_bound: int | None = None,
+                       single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Append ``name``: the 1-based position of each row in the global ``order``.
+
+    ``order`` must identify rows uniquely (end it with a key column) so the
+    positions are deterministic. ``rows_bound`` is a proven upper bound on
+    the row count (counted when omitted). Within ``single_task_rows`` one
+    ordered window numbers the rows in a single task. Beyond it the rows are
+    range-partitioned and sorted by ``order``; each row's place inside its
+    range is fixed by a reliable checkpoint (so a lost executor cannot
+    reshuffle it), and a per-range offset table, one row per range and
+    broadcast, turns it into the global position.
+    """
+    bound = df.count() if rows_bound is None else rows_bound
+    if bound <= single_task_rows:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    ensure_checkpoint_dir(df.sparkSession)
+    marked = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn(_ROW_ID, F.monotonically_increasing_id())
+              .withColumn(_PART, F.shiftright(F.col(_ROW_ID), _PART_SHIFT))
+              .checkpoint(eager=True))
+    sizes = marked.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"))
+    # one row per range partition: the window is bounded by the partition count
+    offsets = sizes.select(_PART, (F.sum("n").over(Window.orderBy(_PART)) - F.col("n")).alias(_OFFSET))
+    local = F.col(_ROW_ID) - F.shiftleft(F.col(_PART), _PART_SHIFT)
+    return marked.join(F.broadcast(offsets), _PART).select(
+        *df.columns, (F.col(_OFFSET) + local + 1).cast("long").alias(name))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import PORTFOLIO_TICKER
+from riskloom.functions.frames import ordered_row_number
 
 
 def _stocks(metrics: DataFrame) -> DataFrame:
@@ -170,15 +171,19 @@ def risk_return_table(metrics: DataFrame, sectors: Iterable[str] | None = None)
         "Ticker", "Sector", "AnnualizedReturn", "AnnualizedVolatility", "SharpeRatio", "Beta", "Alpha")
 
 
-def var_ranking(metrics: DataFrame) -> DataFrame:
-    """VaR 95 and 99 for every row, ranked by VaR 99 descending (ties by ticker)."""
-    w = Window.orderBy(F.col("VaR_99_Daily").desc_nulls_last(), F.col("Ticker"))
-    return metrics.select("Ticker", "VaR_95_Daily", "VaR_99_Daily",
-                          F.row_number().over(w).cast("long").alias("VaRRank"))
+def var_ranking(metrics: DataFrame, rows_bound: int | None = None) -> DataFrame:
+    """VaR 95 and 99 for every row, ranked by VaR 99 descending (ties by ticker).
 
+    ``rows_bound`` bounds the row count (one row per series); see
+    ``ordered_row_number`` for how the ranking scales past one task.
+    """
+    return ordered_row_number(
+        metrics.select("Ticker", "VaR_95_Daily", "VaR_99_Daily"),
+        [F.col("VaR_99_Daily").desc_nulls_last(), F.col("Ticker")], "VaRRank", rows_bound)
 
-def drawdown_ranking(metrics: DataFrame) -> DataFrame:
+
+def drawdown_ranking(metrics: DataFrame, rows_bound: int | None = None) -> DataFrame:
     """Deepest drawdown first, with its longest spell and expected shortfall."""
-    w = Window.orderBy(F.col("MaxDrawdown").asc_nulls_last(), F.col("Ticker"))
-    return metrics.select("Ticker", "MaxDrawdown", "MaxDrawdownDurationDays", "CVaR_95_Daily",
-                          F.row_number().over(w).cast("long").alias("DrawdownRank"))
+    return ordered_row_number(
+        metrics.select("Ticker", "MaxDrawdown", "MaxDrawdownDurationDays", "CVaR_95_Daily"),
+        [F.col("MaxDrawdown").asc_nulls_last(), F.col("Ticker")], "DrawdownRank", rows_bound)

@@ -38,6 +38,11 @@ class Pipeline:
         """Stocks in the universe: a bound on the stocks with returns (small table)."""
         return self.tables.universe.count()
 
+    @property
+    def metric_rows_bound(self) -> int:
+        """At most one metrics row per universe stock, plus the benchmark and the portfolio."""
+        return self.universe_size + 2
+
     @cached_property
     def in_range(self) -> DataFrame:
         """In-range lines of every ticker; universe filtering happens after keep-first."""

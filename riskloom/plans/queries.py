@@ -162,11 +162,13 @@ def risk_vs_return(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def value_at_risk_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.var_ranking(_p(spark, base_dir).metrics)
+    p = _p(spark, base_dir)
+    return reports.var_ranking(p.metrics, p.metric_rows_bound)
 
 
 def deepest_drawdowns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.drawdown_ranking(_p(spark, base_dir).metrics)
+    p = _p(spark, base_dir)
+    return reports.drawdown_ranking(p.metrics, p.metric_rows_bound)
 
 
 # Derived series, correlation and rolling statistics --------------------------

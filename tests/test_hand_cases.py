@@ -138,3 +138,27 @@ def test_sector_monthly_rotation_ranks_and_ties(spark):
     assert (m1, "Gamma") not in out and not any(k[1] == "Delta" for k in out)
     assert out[(m2, "Gamma")].SectorRank == 1
     assert out[(m2, "Alpha")].SectorRank == out[(m2, "Beta")].SectorRank == 2
+
+
+def test_ordered_row_number_over_ranges_matches_one_window(spark):
+    from riskloom.functions.frames import ordered_row_number
+    from pyspark.sql import functions as F
+
+    rows = [(f"T{i:03d}", None if i % 7 == 0 else float((i * 37) % 11)) for i in range(300)]
+    df = spark.createDataFrame(rows, "Ticker string, v double").repartition(5)
+    order = [F.col("v").desc_nulls_last(), F.col("Ticker")]
+    one = {r.Ticker: r.Pos for r in ordered_row_number(df, order, "Pos").collect()}
+    # keep several ranges, so the per-range offsets are exercised
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        ranged = ordered_row_number(df, order, "Pos", rows_bound=300, single_task_rows=10)
+        many = {r.Ticker: r.Pos for r in ranged.collect()}
+    finally:
+        spark.conf.unset(key)
+    assert ranged.columns == ["Ticker", "v", "Pos"]
+    assert many == one
+    assert sorted(one.values()) == list(range(1, 301))
+    # brute force: sort on the driver
+    want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
+    assert [one[t] for t, _ in want] == list(range(1, 301))
