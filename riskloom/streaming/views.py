@@ -136,8 +136,17 @@ def publish_returns(spark: SparkSession, state: StreamState, universe: DataFrame
     the affected years of the returns table are rewritten. When the set
     changes (or there is no state yet), everything is recomputed.
     """
+    # one row per series, read by every check below: computed once
     series_now = cleaning.clean_bars(_universe_curated(spark, state, universe), universe).select(
-        "Ticker").distinct()
+        "Ticker").distinct().persist()
+    try:
+        _publish(spark, state, universe, series_now, touched_from)
+    finally:
+        series_now.unpersist()
+
+
+def _publish(spark: SparkSession, state: StreamState, universe: DataFrame, series_now: DataFrame,
+             touched_from) -> None:
     cal_path, series_path = state.path("calendar"), state.path("constraining")
     returns_path = state.path("returns")
     incremental = touched_from is not None and _exists(spark, series_path) and _exists(spark, returns_path)
@@ -167,8 +176,9 @@ def _publish_incremental(spark: SparkSession, state: StreamState, universe: Data
     recomputes everything.
     """
     cal_path, returns_path = state.path("calendar"), state.path("returns")
-    tickers = [r["Ticker"] for r in series_now.collect()]
-    needed = len(tickers) + (0 if BENCHMARK in tickers else 1)
+    sizes = series_now.agg(F.count(F.lit(1)).alias("n"),
+                           F.max(F.col("Ticker") == F.lit(BENCHMARK)).alias("has_benchmark")).first()
+    needed = sizes["n"] + (0 if sizes["has_benchmark"] else 1)
     old_cal = spark.read.parquet(cal_path).checkpoint(eager=True)
     prev = old_cal.filter(F.col("Date") < F.lit(touched_from)).agg(F.max("Date")).first()[0]
     start = prev or touched_from
