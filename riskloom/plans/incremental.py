@@ -78,11 +78,21 @@ class CuratedTable:
             return self.spark.createDataFrame([], schema)
         return self.read_internal().select(*CURATED_COLUMNS)
 
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("Ticker"), F.lit(self.buckets)).cast("int")
+
     def _partitioned(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({
-            "year": F.year("Date"),
-            "bucket": F.pmod(F.xxhash64("Ticker"), F.lit(self.buckets)).cast("int"),
-        })
+        return df.withColumns({"year": F.year("Date"), "bucket": self._bucket()})
+
+    def read_tickers(self, tickers: DataFrame) -> DataFrame:
+        """Stored rows of the given tickers, reading only their hash buckets."""
+        if not self._exists(self.data_path):
+            return self.read()
+        keys = tickers.select("Ticker").distinct()
+        # at most ``buckets`` values
+        buckets = sorted({r["bucket"] for r in keys.select(self._bucket().alias("bucket")).distinct().collect()})
+        rows = self.read_internal().filter(F.col("bucket").isin(buckets)).select(*CURATED_COLUMNS)
+        return lookup_join(rows, keys, "Ticker", "left_semi")
 
     def merge(self, lines: DataFrame, runs: DataFrame, batch: str) -> None:
         """Upsert in-range lines (columns of ``in_range_lines``) of ``runs`` and log the runs.

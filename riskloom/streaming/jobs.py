@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.streaming import views
-from riskloom.streaming.landing import StreamState, earliest_touched_date, run_landing_stream
+from riskloom.streaming.landing import StreamState, run_landing_stream, touched_series
 
 
 def stream_curated_bars(spark: SparkSession, landing_dir: str, state_dir: str,
@@ -47,9 +48,10 @@ def returns_publisher(spark: SparkSession, state: StreamState, download_runs: Da
                       universe: DataFrame):
     """Micro-batch callback that brings returns and growth up to date from the touched date on."""
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        touched = earliest_touched_date(batch, download_runs, universe)
+        lines = touched_series(batch, download_runs, universe)
+        touched = lines.agg(F.min("Date")).first()[0]
         if touched is not None or not views.has_returns(spark, state):
-            views.publish_returns(spark, state, universe, touched)
+            views.publish_returns(spark, state, universe, touched, lines.select("Ticker"))
     return publish
 
 

@@ -128,7 +128,6 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         raise
 
 
-def earliest_touched_date(batch: DataFrame, runs: DataFrame, universe: DataFrame):
-    """Earliest in-range bar date of universe stocks or the benchmark in a micro-batch."""
-    lines = cleaning.of_priced_series(in_range_lines(batch, runs), universe)
-    return lines.agg(F.min("Date")).first()[0]
+def touched_series(batch: DataFrame, runs: DataFrame, universe: DataFrame) -> DataFrame:
+    """In-range lines of universe stocks or the benchmark in a micro-batch (Ticker, Date)."""
+    return cleaning.of_priced_series(in_range_lines(batch, runs), universe).select("Ticker", "Date")

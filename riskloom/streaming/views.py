@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.config import BENCHMARK
+from riskloom.functions.frames import lookup_join
 from riskloom.operators import calendar, cleaning, portfolio
 from riskloom.plans.incremental import CuratedTable
 from riskloom.streaming.landing import StreamState, read_batches
@@ -125,8 +126,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def _series_from_touched(spark: SparkSession, state: StreamState, universe: DataFrame,
+                         touched_tickers: DataFrame) -> DataFrame:
+    """The series set after a micro-batch: the stored set, re-derived for touched tickers.
+
+    A ticker's membership (it has a clean bar) changes only when its bars
+    change, so only the touched tickers' curated rows (their hash buckets)
+    are read. Checkpointed: the result is written over the stored set.
+    """
+    stored = spark.read.parquet(state.path("constraining"))
+    touched = touched_tickers.select("Ticker").distinct()
+    rows = CuratedTable(spark, state.path("curated")).read_tickers(touched)
+    priced = cleaning.clean_bars(cleaning.of_priced_series(rows, universe), universe).select("Ticker").distinct()
+    untouched = lookup_join(stored, touched, "Ticker", "left_anti")
+    return untouched.unionByName(priced).checkpoint(eager=True)
+
+
 def publish_returns(spark: SparkSession, state: StreamState, universe: DataFrame,
-                    touched_from=None) -> None:
+                    touched_from=None, touched_tickers: DataFrame | None = None) -> None:
     """Bring the returns and growth tables up to date with the curated bars.
 
     ``touched_from`` is the earliest bar date the last micro-batch changed.
@@ -135,10 +152,15 @@ def publish_returns(spark: SparkSession, state: StreamState, universe: DataFrame
     last aligned date before ``touched_from`` onward are recomputed and only
     the affected years of the returns table are rewritten. When the set
     changes (or there is no state yet), everything is recomputed.
+    ``touched_tickers`` (the tickers the micro-batch landed) lets the set of
+    series be updated from those tickers' rows alone.
     """
     # one row per series, read by every check below: computed once
-    series_now = cleaning.clean_bars(_universe_curated(spark, state, universe), universe).select(
-        "Ticker").distinct().persist()
+    if touched_tickers is not None and _exists(spark, state.path("constraining")):
+        series_now = _series_from_touched(spark, state, universe, touched_tickers).persist()
+    else:
+        series_now = cleaning.clean_bars(_universe_curated(spark, state, universe), universe).select(
+            "Ticker").distinct().persist()
     try:
         _publish(spark, state, universe, series_now, touched_from)
     finally:
