@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import audits, cleaning
-from riskloom.plans.incremental import CuratedTable, in_range_lines, merge_runs, resume_refresh, read_published
+from riskloom.plans.incremental import CuratedTable, in_range_lines, resume_refresh, read_published
 from riskloom.plans.pipeline import Pipeline
 from riskloom.sources.tables import read_raw_price_bars, read_tables
 from riskloom.streaming import jobs, views
