@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import byte_pairs, licenses, quality, token_files
+from riskloom.llm import byte_pairs, hamming, licenses, main_text, mixing, quality, token_files
 from riskloom.session import scratch_dir
 
 END_OF_DOCUMENT = 2
@@ -49,3 +49,19 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.judge_documents(measured, quality.fertility_bands(measured)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         *(F.round(name, 4).alias(name) for name in quality.LEAST_RANGE))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often the training mix takes each document."""
+    return mixing.mix_sources(_table(spark, sf_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of all pages."""
+    return main_text.extract_main_text(_table(spark, sf_dir, "pages"))
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest codes of every fiftieth embedding, among all embeddings."""
+    return hamming.nearest_codes(_table(spark, sf_dir, "embeddings"), F.col("id") % 50 == 0)
