@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import byte_pairs, hamming, licenses, main_text, mixing, personal_data, quality, token_files
+from riskloom.llm import byte_pairs, hamming, jaccard, licenses, main_text, mixing, personal_data, quality, token_files
 from riskloom.session import scratch_dir
 
 END_OF_DOCUMENT = 2
@@ -71,3 +71,8 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in all documents, by strict patterns and by boosted trees."""
     found = personal_data.find_personal_data(_table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents grouped by links of similar word shingles."""
+    return jaccard.similar_documents(_table(spark, sf_dir, "documents"))
