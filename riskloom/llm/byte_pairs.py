@@ -208,13 +208,13 @@ def decode_documents(encoded: DataFrame, rank_file: bytes, id_column: str = "doc
 
 
 def round_trip_digests(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN,
-                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                       id_column: str = "doc_id", text_column: str = "text", with_ids: bool = False) -> DataFrame:
     """Encode every text, decode its ids again, and return the digests of both per document.
 
     Columns: the id, ``n_tokens``, ``ids_sha256`` (of the ids as little-endian
     unsigned 32-bit integers) and ``decoded_sha256``. The digest of the text
     itself equals the latter wherever the round trip is exact. Both directions
-    run in one pass, so ids never leave the worker.
+    run in one pass; ``with_ids`` returns the ids as well.
     """
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(rank_file, pattern)
@@ -224,9 +224,9 @@ def round_trip_digests(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_P
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()),
                  pa.array([hashlib.sha256(i).hexdigest() for i in ids]),
-                 pa.array([hashlib.sha256(d).hexdigest() for d in decoded])],
-                [id_column, "n_tokens", "ids_sha256", "decoded_sha256"])
+                 pa.array([hashlib.sha256(d).hexdigest() for d in decoded]), *([pa.array(ids, pa.binary())] if with_ids else [])],
+                [id_column, "n_tokens", "ids_sha256", "decoded_sha256", *(["ids"] if with_ids else [])])
 
     chosen = docs.select(id_column, text_column)
-    return chosen.mapInArrow(
-        both, f"`{id_column}` {chosen.dtypes[0][1]}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return chosen.mapInArrow(both, f"`{id_column}` {chosen.dtypes[0][1]}, n_tokens long, ids_sha256 string, "
+                                   "decoded_sha256 string" + ", ids binary" * with_ids)

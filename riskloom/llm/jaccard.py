@@ -266,3 +266,16 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     linked = lookup_join(placed, first, "component", salt_of=["doc_id"]).select("doc_id", "n_shingles", "component_id")
     alone = known.where("node IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return linked.unionByName(alone).withColumnRenamed("doc_id", id_column)
+
+
+def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents whose id is the smallest of their group; every other document of a group goes.
+
+    Repeated rows become one. Rows without an id stay as they are.
+    """
+    groups = similar_documents(docs, id_column, text_column)
+    kept = (groups.groupBy(id_column).agg(F.bool_or(F.col(id_column) == F.col("component_id")).alias("first"),
+                                          F.count(F.lit(1)).alias("times")).where("first").select(id_column, "times").checkpoint())
+    single = lookup_join(docs, kept.where("times = 1").select(id_column), id_column, "left_semi")
+    repeated = lookup_join(docs, kept.where("times > 1").select(id_column), id_column, "left_semi")
+    return single.unionByName(repeated.dropDuplicates([id_column, text_column])).unionByName(docs.where(F.col(id_column).isNull()))

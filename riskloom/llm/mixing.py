@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.frames import lookup_join
+
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
@@ -133,3 +135,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     copies = (F.col("certain") + F.col("extra")).cast("long")
     return mixed.select(F.col("doc_id").alias(id_column), F.col("source").alias(source_column), "size", "source_size",
                         "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+
+
+def repeat_documents(docs: DataFrame, id_column: str = "doc_id", **settings) -> DataFrame:
+    """The mix itself: every document as often as ``mix_sources`` takes it, with its own columns only.
+
+    Rows that share an id are taken equally often.
+    """
+    key = F.coalesce(F.col(id_column).cast("string"), F.lit(""))  # rows without an id count too
+    copies = mix_sources(docs, id_column=id_column, **settings).groupBy(key.alias("__mix_key")).agg(
+        F.max("copies").cast("int").alias("__mix_copies")).where("__mix_copies > 0").checkpoint()
+    taken = lookup_join(docs.withColumn("__mix_key", key), copies, "__mix_key", salt_of=[id_column])
+    return taken.withColumn("__mix_copy", F.explode(F.sequence(F.lit(1), "__mix_copies"))).select(*docs.columns)

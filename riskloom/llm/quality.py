@@ -161,3 +161,20 @@ def judge_documents(measured: DataFrame, bands: DataFrame) -> DataFrame:
     return (measured.join(F.broadcast(bands), "peers", "left")
             .select(*measured.columns, failed.alias("base_failed"),
                     (~failed & F.coalesce(inside, F.lit(True))).alias("kept")))
+
+
+def keep_good_documents(docs: DataFrame, model: bytes, text_column: str = "text", language_column: str = "lang") -> DataFrame:
+    """The documents that pass all rules, with their own columns only.
+
+    Texts are measured once for the bands and once more to be judged, so that
+    none has to be kept or shuffled in between.
+    """
+    def measured(*more: Column) -> DataFrame:
+        text = F.col(text_column)
+        rows = docs.select(*more, F.col(language_column).alias("language"), text.alias("body"),
+                           token_fertility(text, model).alias("fertility"))
+        return rows.select("*", "fertility.*", peer_group(F.col("language"), F.col("body"), F.col("fertility.n_tokens")).alias("peers"))
+
+    bands = fertility_bands(measured()).checkpoint()
+    counted = measured(F.struct(*docs.columns).alias("document"), word_counts(F.col(text_column)).alias("counts"))
+    return judge_documents(counted.select("document", "peers", "counts.*", *LEAST_RANGE), bands).where("kept").select("document.*")
