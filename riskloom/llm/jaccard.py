@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.frames import lookup_join
 from riskloom.llm.components import connected_components
-from riskloom.llm.words import encode_words, worker_memory
+from riskloom.llm.words import worker_memory
 
 WORDS = 5
 SIMILAR_PERCENT = 80
@@ -48,6 +48,8 @@ BUCKET_KEYS = 2_000_000  # index entries that one task sorts
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
+_BASE = 0xD6E8FEB86659FD93
+_IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -55,25 +57,45 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
-    """Each text's distinct shingles as sorted 64-bit hashes."""
-    import xxhash
+_BYTES = _mixed(np.arange(1, 257, dtype=np.uint64))
+
+
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2**64, kept by the worker."""
+    memory = worker_memory("powers")
+    if len(memory.get("up", ())) < length:
+        size = max(length, 1 << 16)
+        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
+            steps = np.full(size, base, np.uint64)
+            steps[0] = 1
+            memory[name] = np.cumprod(steps, dtype=np.uint64)
+    return memory["up"], memory["down"]
 
-    def encode(words: list[bytes]) -> Iterator[bytes]:
-        return map(xxhash.xxh3_64_digest, words)
 
-    words = [(text or "").encode().lower().split() for text in texts]  # bytes: A-Z and ASCII white space only
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word, with A-Z in lower case."""
+    raw = np.frombuffer(text.encode().lower(), np.uint8)  # bytes: A-Z only
+    edges = np.flatnonzero(np.diff(_IS_SPACE[raw], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    up, down = _powers(len(raw) + 1)
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_BYTES[raw] * up[:len(raw)], out=sums[1:])
+    # the same word has the same hash wherever it stands
+    return _mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
+    """Each text's distinct shingles as sorted 64-bit hashes."""
     sets = []
-    for joined in encode_words(words, worker_memory("shingles"), encode):
-        hashes = np.frombuffer(joined, np.uint64)
+    for text in texts:
+        hashes = word_hashes(text or "")
         width = min(WORDS, len(hashes))
-        if not width:
-            sets.append(hashes)
-            continue
-        shingles = np.full(len(hashes) - width + 1, width, np.uint64)
+        count = len(hashes) - width + 1 if width else 0
+        shingles = np.full(count, width, np.uint64)
         for i in range(width):
-            shingles = _mixed(shingles + hashes[i:len(hashes) - width + 1 + i])
-        sets.append(np.unique(shingles))
+            shingles = shingles * _MIX + hashes[i:i + count]
+        shingles = np.sort(_mixed(shingles))
+        sets.append(shingles[np.diff(shingles, prepend=~shingles[:1]) != 0])
     return sets
 
 
@@ -193,7 +215,7 @@ def meeting_groups(docs: DataFrame, buckets: int, text_column: str = "text") ->
         if not len(starts):
             return pa.table({name: pa.array([], pa.int64()) for name in ("meeting", "hub", "node")})
         # a group's name depends on its members alone
-        sums = np.concatenate([[0], np.cumsum(_mixed(nodes.astype(np.uint64)), dtype=np.uint64)])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(nodes.astype(np.uint64)), dtype=np.uint64)])
         names, first = np.unique(sums[starts + sizes] - sums[starts], return_index=True)
         starts, sizes = starts[first], sizes[first]
         members = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
