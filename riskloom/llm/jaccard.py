@@ -18,8 +18,8 @@ for its own band and for the next. Two allocations keep the index small and sele
   a segment with a single difference still meets.
 
 Equal sets form one node and are compared once, however many copies there are.
-Within a group of nodes that meet, all are first compared to one of them;
-pairs that are connected by then need no comparison, all others get one.
+Nodes that meet are first compared to one of them, the hub. Where that does not
+connect them all, every pair around the hub is compared, in blocks.
 
 A text with fewer than five words is one shingle. Null texts and texts without
 words have no shingles and link with nothing. Repeated rows are copies.
@@ -42,8 +42,10 @@ WORDS = 5
 SIMILAR_PERCENT = 80
 # Sets up to this size are indexed with one shingle left out.
 SMALL = 40
-SPARE = 0.30  # segments for each shingle of the largest set in a band
+SPARE = 0.45  # segments for each shingle of the largest set in a band
 FEWEST = 2  # shingles in a segment worth meeting under
+CROWD = 32  # sets that meet under one content before it counts as common
+BLOCK = 512  # sets that are compared with each other at once
 BUCKET_KEYS = 2_000_000  # index entries that one task sorts
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -60,6 +62,10 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 _BYTES = _mixed(np.arange(1, 257, dtype=np.uint64))
 
 
+# One set in one band, and how many of its contents a bucket holds.
+_UNIT = np.dtype([("node", "<i8"), ("band", "<i4"), ("slack", "<i4"), ("keys", "<i4")])
+
+
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2**64, kept by the worker."""
     memory = worker_memory("powers")
@@ -120,19 +126,22 @@ def _most_differences(a: int, b: int) -> int:
     return (a + b) * (100 - SIMILAR_PERCENT) // (100 + SIMILAR_PERCENT)
 
 
-def index_keys(shingles: np.ndarray) -> np.ndarray:
-    """The contents under which a set is indexed, for its own band and the next."""
+def index_keys(shingles: np.ndarray) -> list[tuple[np.ndarray, int, int]]:
+    """The contents under which a set is indexed: (contents, band, slack) for its own band and the next.
+
+    A similar set shares at least ``slack`` of these contents.
+    """
     size = len(shingles)
     largest_partner = size * 100 // SIMILAR_PERCENT
     low, high = band_limits(size)
-    keys = [_band_keys(shingles, high, _most_differences(size, min(high, largest_partner)))]
+    units = [_band_keys(shingles, high, _most_differences(size, min(high, largest_partner)))]
     while high < largest_partner:
         low, high = band_limits(high + 1)
-        keys.append(_band_keys(shingles, high, _most_differences(size, min(high, largest_partner))))
-    return np.unique(np.concatenate(keys))
+        units.append(_band_keys(shingles, high, _most_differences(size, min(high, largest_partner))))
+    return units
 
 
-def _band_keys(shingles: np.ndarray, high: int, differences: int) -> np.ndarray:
+def _band_keys(shingles: np.ndarray, high: int, differences: int) -> tuple[np.ndarray, int, int]:
     most = _most_differences(high, high)
     small = high <= SMALL
     segments = most // 2 + 1 + (most > 1) if small else max(most + 1, int(SPARE * high))
@@ -144,7 +153,8 @@ def _band_keys(shingles: np.ndarray, high: int, differences: int) -> np.ndarray:
     counts, contents = np.diff(ends), sums[ends[1:]] - sums[ends[:-1]]
     chosen = counts >= FEWEST + small
     # a whole segment that meets rules out one difference, one that meets with a shingle left out rules out two
-    if chosen.sum() * (1 + small) <= differences:
+    slack = int(chosen.sum()) * (1 + small) - differences
+    if slack <= 0:
         chosen[:] = True
     salt = np.arange(segments, dtype=np.uint64) * np.uint64(2) + np.uint64(high << 32)
     keys = [_mixed(_mixed(contents + salt) ^ salt)[chosen]]
@@ -152,7 +162,7 @@ def _band_keys(shingles: np.ndarray, high: int, differences: int) -> np.ndarray:
         own = place.astype(np.int64)
         without = contents[own] - mixed
         keys.append(_mixed(_mixed(without + salt[own]) ^ salt[own])[chosen[own]])
-    return np.concatenate(keys)
+    return np.unique(np.concatenate(keys)), high, 0 if small else max(0, slack)
 
 
 def document_sets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -167,24 +177,26 @@ def document_sets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(count, "doc_id long, n_shingles long, node long")
 
 
-def meeting_groups(docs: DataFrame, buckets: int, text_column: str = "text") -> DataFrame:
-    """Nodes that meet under some content: rows (meeting, hub, node), the hub being the smallest node.
+def meetings(docs: DataFrame, buckets: int, text_column: str = "text") -> DataFrame:
+    """Nodes that meet under some content: rows (meeting, members, node, band, slack, times).
 
-    The index travels as one array per bucket and batch of documents. Groups
-    with the same members are one.
+    The index travels as one array per bucket and batch of documents. Contents
+    under which the same nodes meet are one meeting, held ``times`` times.
     """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
-                keys, nodes = [], []
+                keys, units = [], []
                 for shingles in shingle_sets(batch.column(0).slice(start, 2000).to_pylist()):
                     if len(shingles):
-                        keys.append(index_keys(shingles))
-                        nodes.append(node_of(shingles))
+                        node = node_of(shingles)
+                        for contents, band, slack in index_keys(shingles):
+                            keys.append(contents)
+                            units.append((node, band, slack, 0))
                 if not keys:
                     continue
-                counts = [len(k) for k in keys]
-                all_keys, owners = np.concatenate(keys), np.repeat(np.arange(len(keys)), counts)
+                all_keys, owners = np.concatenate(keys), np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+                known = np.array(units, _UNIT)
                 bucket = (all_keys % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 ends = np.cumsum(np.bincount(bucket, minlength=buckets))
@@ -193,37 +205,57 @@ def meeting_groups(docs: DataFrame, buckets: int, text_column: str = "text") ->
                     if size:
                         part = order[end - size:end]
                         own, times = np.unique(owners[part], return_counts=True)  # in the order of the documents
-                        rows.append((number, all_keys[part].tobytes(), np.array(nodes, np.int64)[own].tobytes(),
-                                     times.astype(np.int32).tobytes()))
+                        sent = known[own]
+                        sent["keys"] = times
+                        rows.append((number, all_keys[part].tobytes(), sent.tobytes()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(
-                        zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)],
-                    ["bucket", "keys", "nodes", "times"])
+                        zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["bucket", "keys", "units"])
 
     def meet(rows: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64)
-        nodes = np.repeat(np.frombuffer(b"".join(rows["nodes"].to_pylist()), np.int64),
-                          np.frombuffer(b"".join(rows["times"].to_pylist()), np.int32))
+        units = np.frombuffer(b"".join(rows["units"].to_pylist()), _UNIT)
+        owners = np.repeat(np.arange(len(units)), units["keys"])
+        nodes = units["node"][owners]
         order = np.lexsort((nodes, keys))
-        keys, nodes = keys[order], nodes[order]
+        keys, nodes, owners = keys[order], nodes[order], owners[order]
         once = np.ones(len(keys), bool)
         once[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])  # copies index the same contents
-        keys, nodes = keys[once], nodes[once]
+        keys, nodes, owners = keys[once], nodes[once], owners[once]
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         sizes = np.diff(np.append(starts, len(keys)))
         starts, sizes = starts[sizes > 1], sizes[sizes > 1]
-        if not len(starts):
-            return pa.table({name: pa.array([], pa.int64()) for name in ("meeting", "hub", "node")})
-        # a group's name depends on its members alone
+        # a meeting's name depends on its members and their band
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(nodes.astype(np.uint64)), dtype=np.uint64)])
-        names, first = np.unique(sums[starts + sizes] - sums[starts], return_index=True)
+        names = _mixed(sums[starts + sizes] - sums[starts] + units["band"][owners[starts]].astype(np.uint64))
+        names, first, times = np.unique(names, return_index=True, return_counts=True)
         starts, sizes = starts[first], sizes[first]
-        members = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return pa.table({"meeting": np.repeat(names.astype(np.int64), sizes), "hub": np.repeat(nodes[starts], sizes),
-                         "node": nodes[members]})
+        rows_of = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        who = units[owners[rows_of]]
+        return pa.table({
+            "meeting": np.repeat(names.view(np.int64), sizes), "members": np.repeat(sizes, sizes).astype(np.int64),
+            "node": np.ascontiguousarray(who["node"]), "band": np.ascontiguousarray(who["band"]),
+            "slack": np.ascontiguousarray(who["slack"]), "times": np.repeat(times, sizes).astype(np.int64)})
+
+    indexed = docs.select(text_column).mapInArrow(index, "bucket int, keys binary, units binary")
+    met = indexed.groupBy("bucket").applyInArrow(
+        meet, "meeting long, members long, node long, band int, slack int, times long")
+    return met.groupBy("meeting", "members", "node", "band", "slack").agg(F.sum("times").alias("times"))
 
-    indexed = docs.select(text_column).mapInArrow(index, "bucket int, keys binary, nodes binary, times binary")
-    return indexed.groupBy("bucket").applyInArrow(meet, "meeting long, hub long, node long").distinct()
+
+def without_crowds(met: DataFrame) -> DataFrame:
+    """Rows (meeting, hub, node) of the meetings that may hold similar sets; the hub is the smallest node.
+
+    A passage that many documents quote brings all of them together. A set that
+    has fewer such common contents than its slack shares another content with every
+    similar set, so it need not come to the crowded meetings.
+    """
+    crowded = met.where(F.col("members") > CROWD)
+    elsewhere = crowded.groupBy("node", "band").agg(F.sum("times").alias("common"), F.max("slack").alias("slack")).where(
+        "common < slack").select("node", "band")
+    kept = met.where(F.col("members") <= CROWD).unionByName(crowded.join(elsewhere, ["node", "band"], "left_anti"))
+    hubs = kept.groupBy("meeting").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
+    return kept.join(hubs, "meeting").select("meeting", "hub", "node")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -245,6 +277,50 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         compare, "a long, b long")
 
 
+def linked_nodes(rows: pa.Table) -> pa.Table:
+    """Compare all sets of a block with each other; rows (a, b) join each node to the first one it is linked with."""
+    nodes = rows["node"].to_numpy()
+    sets = [np.frombuffer(shingles, np.uint64) for shingles in rows["shingles"].to_pylist()]
+    sizes = np.array([len(shingles) for shingles in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, common = np.repeat(np.arange(len(sets)), sizes), times[column] > 1  # a shingle of one set is in no intersection
+    number = np.cumsum(times > 1) - 1
+    owner, column = owner[common], number[column[common]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(number[-1]) + 1, 1024):
+        low, high = np.searchsorted(column, [start, start + 1024])
+        held = np.zeros((len(sets), 1024), np.float32)
+        held[owner[low:high], column[low:high] - start] = 1
+        shared += held @ held.T
+    similar = 100 * shared.astype(np.int64) >= SIMILAR_PERCENT * (sizes[:, None] + sizes - shared.astype(np.int64))
+    first = np.arange(len(sets))
+    while True:
+        lower = np.where(similar, first, len(sets)).min(axis=1)
+        if (lower == first).all():
+            break
+        first = lower
+    moved = first != np.arange(len(sets))
+    return pa.table({"a": nodes[moved], "b": nodes[first[moved]]})
+
+
+def links_apart(tried: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links among the nodes that met the same hub and are not all connected with each other yet.
+
+    Large groups are compared in pairs of blocks. What comes back is at most
+    one link for each node and pair of blocks, not one for each similar pair.
+    """
+    stars = tried.unionByName(tried.select("a", F.col("a").alias("b")).distinct()).withColumnRenamed("b", "node")
+    named = stars.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = named.groupBy("a").agg(F.count_distinct("component").alias("parts"), F.count(F.lit(1)).alias("members")).where(
+        "parts > 1 AND members > 2").select("a", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = named.join(apart, "a").select("a", "node", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return (dealt.select("a", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+            .join(sets, "node").groupBy("a", "low", "high").applyInArrow(linked_nodes, "a long, b long"))
+
+
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``.
 
@@ -253,7 +329,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     known = document_sets(docs, id_column, text_column).checkpoint()
     total = known.agg(F.sum("n_shingles")).first()[0] or 0
-    groups = meeting_groups(docs, max(1, total // BUCKET_KEYS), text_column).checkpoint()
+    groups = without_crowds(meetings(docs, max(1, total // BUCKET_KEYS), text_column).checkpoint()).checkpoint()
 
     # only texts that meet another are needed again, one for each node
     met = groups.select("node").distinct()
@@ -271,14 +347,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     tried = groups.where("hub != node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = similar_pairs(tried, sets).checkpoint()
     components = connected_components(links).checkpoint()
-    # groups that the comparisons with the hub did not connect: all pairs of nodes not yet connected
-    named = groups.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = named.groupBy("meeting").agg(F.count_distinct("component").alias("parts"), F.count(F.lit(1)).alias("members")).where(
-        "parts > 1 AND members > 2").select("meeting")
-    left = named.join(apart, "meeting", "left_semi").select("meeting", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    right = left.select("meeting", F.col("a").alias("b"), F.col("of_a").alias("of_b"))
-    others = left.join(right, "meeting").where("a < b AND of_a != of_b").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    more = similar_pairs(others, sets).checkpoint()
+    more = links_apart(tried, components, sets).checkpoint()
     if not more.isEmpty():
         components = connected_components(links.unionByName(more)).checkpoint()
 
