@@ -297,7 +297,7 @@ def linked_nodes(rows: pa.Table) -> pa.Table:
     similar = 100 * shared.astype(np.int64) >= SIMILAR_PERCENT * (sizes[:, None] + sizes - shared.astype(np.int64))
     first = np.arange(len(sets))
     while True:
-        lower = np.where(similar, first, len(sets)).min(axis=1)
+        lower = np.minimum(first, np.where(similar, first, len(sets)).min(axis=1))
         if (lower == first).all():
             break
         first = lower
