@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import byte_pairs, hamming, jaccard, licenses, main_text, mixing, personal_data, quality, token_files
+from riskloom.llm import byte_pairs, hamming, jaccard, licenses, main_text, mixing, personal_data, quality, repeats, token_files
 from riskloom.session import scratch_dir
 
 END_OF_DOCUMENT = 2
@@ -76,3 +76,8 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents grouped by links of similar word shingles."""
     return jaccard.similar_documents(_table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of all documents without the passages that earlier ones have."""
+    return repeats.remove_repeats(_table(spark, sf_dir, "documents")).drop("kept")
