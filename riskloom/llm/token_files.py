@@ -28,6 +28,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.byte_pairs import SPLIT_PATTERN
 from riskloom.llm.words import encode_words, worker_memory
 
 # Numbers of the public zstandard seekable format.
@@ -62,6 +63,7 @@ def _encoder(tokenizer_json: str):
     byte-level split always starts a new word too. A text with crowded white
     space is encoded as one word.
     """
+    import regex
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
@@ -70,8 +72,8 @@ def _encoder(tokenizer_json: str):
     if key not in memory:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True  # their strings are ordinary text here
-        memory[key] = tokenizer, {}
-    tokenizer, words = memory[key]
+        memory[key] = tokenizer, {}, {}, regex.compile(SPLIT_PATTERN)
+    tokenizer, words, parts, pattern = memory[key]
 
     def split(text: str) -> list[str]:
         if not text:
@@ -81,7 +83,11 @@ def _encoder(tokenizer_json: str):
         first, *rest = text.split(" ")
         return [first, *(" " + word for word in rest)] if first else [" " + word for word in rest]
 
-    def encode(new: list[str]) -> Iterator[bytes]:
+    def encode(new: list[str]) -> list[bytes]:
+        # the same letters stand between all kinds of punctuation, so they are looked up on their own
+        return encode_words([pattern.findall(word) for word in new], parts, encode_parts)
+
+    def encode_parts(new: list[str]) -> Iterator[bytes]:
         for start in range(0, len(new), 1000):
             for found in tokenizer.encode_batch_fast(new[start:start + 1000], add_special_tokens=False):
                 yield np.array(found.ids, "<u4").tobytes()
@@ -90,7 +96,7 @@ def _encoder(tokenizer_json: str):
         listed = [split(text) for text in texts]
         # whole texts are not worth remembering
         whole = [i for i, words_of in enumerate(listed) if len(words_of) == 1 and len(words_of[0]) > 100]
-        alone = dict(zip(whole, encode([listed[i][0] for i in whole]), strict=True))
+        alone = dict(zip(whole, encode_parts([listed[i][0] for i in whole]), strict=True))
         ids = encode_words([[] if i in alone else words_of for i, words_of in enumerate(listed)], words, encode)
         return [alone.get(i, found) for i, found in enumerate(ids)]
 
