@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable
 
 # Words that one worker process remembers, at about 200 bytes each. A full
 # memory is emptied and filled again, which changes the speed only.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def worker_memory(name: str) -> dict:
