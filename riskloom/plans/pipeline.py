@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,6 @@ class Pipeline:
 
     def __init__(self, tables: Tables):
         self.tables = tables
-        self._kept: list[DataFrame] = []
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str) -> Pipeline:
@@ -63,13 +61,12 @@ class Pipeline:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """Clean bars, persisted: the calendar, returns and reports all branch from here.
+        """Clean bars: the calendar, returns and reports all branch from here.
 
-        Branches see different pushed-down filters, so Spark cannot reuse one
-        branch's shuffle for another; persisting makes the shared panel a
-        single computation (lost blocks are recomputed from lineage).
+        Nothing is persisted: a lazy result outlives this object, and a cache
+        behind it would answer later queries from tables that have changed.
         """
-        return self._keep(cleaning.clean_bars(self.chosen, self.tables.universe))
+        return cleaning.clean_bars(self.chosen, self.tables.universe)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -77,19 +74,8 @@ class Pipeline:
 
     @cached_property
     def returns(self) -> DataFrame:
-        """Daily returns, persisted: stocks, benchmark and portfolio each read them."""
-        return self._keep(calendar.daily_returns(self.clean, self.calendar))
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(kept)
-        return kept
-
-    def release(self) -> None:
-        """Drop the persisted panels once the queries over them are done."""
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
+        """Daily returns of stocks and benchmark."""
+        return calendar.daily_returns(self.clean, self.calendar)
 
     @cached_property
     def stock_returns(self) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,31 +134,34 @@ def load_stage(spark: SparkSession, layout: Layout) -> DataFrame:
     return _counts(spark, out, "TableName string, Rows long")
 
 
-def analysis_queries(spark: SparkSession) -> dict[str, DataFrame]:
-    """The eight analysis queries over the registered star tables."""
-    metrics = spark.table("fact_metrics")
-    facts = spark.table("fact_prices")
-    corr = spark.table("fact_correlation")
-    first = facts.agg(F.min("Ticker").alias("t")).scalar()
+def analysis_queries(spark: SparkSession) -> dict[str, Callable[[], DataFrame]]:
+    """The eight analysis queries over the registered star tables, each built when it is called."""
+    def table(name: str) -> DataFrame:
+        return spark.table(f"fact_{name}")
+
+    def first_ticker_variance() -> DataFrame:
+        first = table("prices").agg(F.min("Ticker").alias("t")).scalar()
+        return rolling.rolling_variance(table("prices").filter(F.col("Ticker") == first))
+
     return {
-        "sector_sharpe_rank": reports.sector_sharpe_rank(metrics),
-        "sector_risk_budget": reports.sector_risk_budget(metrics),
-        "beats_portfolio": reports.beats_portfolio(metrics),
-        "rolling_variance": rolling.rolling_variance(facts.filter(F.col("Ticker") == first)),
-        "most_correlated_pairs": correlation.most_correlated_pairs(corr),
-        "least_correlated_pairs": correlation.least_correlated_pairs(corr),
-        "portfolio_daily_change": portfolio.portfolio_daily_change(spark.table("fact_portfolio")),
-        "stock_detail": reports.stock_detail(spark.table("dim_stock"), metrics),
+        "sector_sharpe_rank": lambda: reports.sector_sharpe_rank(table("metrics")),
+        "sector_risk_budget": lambda: reports.sector_risk_budget(table("metrics")),
+        "beats_portfolio": lambda: reports.beats_portfolio(table("metrics")),
+        "rolling_variance": first_ticker_variance,
+        "most_correlated_pairs": lambda: correlation.most_correlated_pairs(table("correlation")),
+        "least_correlated_pairs": lambda: correlation.least_correlated_pairs(table("correlation")),
+        "portfolio_daily_change": lambda: portfolio.portfolio_daily_change(table("portfolio")),
+        "stock_detail": lambda: reports.stock_detail(spark.table("dim_stock"), table("metrics")),
     }
 
 
 def analysis_stage(spark: SparkSession, layout: Layout) -> DataFrame:
     """Run and store all eight queries; a failing one is reported, not fatal."""
     out = []
-    for name, df in analysis_queries(spark).items():
+    for name, query in analysis_queries(spark).items():
         path = layout.path("results", name)
         try:
-            files.write_table(df, path)
+            files.write_table(query(), path)
             out.append((name, files.read_table(spark, path).count(), "OK"))
         except Exception as exc:  # each query's failure is reported in its row
             out.append((name, 0, str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__))

@@ -7,11 +7,14 @@ from datetime import date, timedelta
 
 import pytest
 
-from riskloom.config import BENCHMARK
+from riskloom.config import BENCHMARK, PORTFOLIO_TICKER
 from riskloom.operators.breakdowns import sector_monthly_rotation
 from riskloom.operators.drawdown import drawdown_recoveries
 from riskloom.operators.metrics import series_metrics
 from riskloom.operators.calendar import align_calendar, daily_returns
+from riskloom.operators.portfolio import portfolio_daily_change
+from riskloom.operators.reports import beats_portfolio, sector_risk_budget
+from riskloom.operators.rolling import rolling_beta, rolling_correlation
 
 D0 = date(2024, 1, 2)
 
@@ -162,3 +165,28 @@ def test_ordered_row_number_over_ranges_matches_one_window(spark):
     # brute force: sort on the driver
     want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
     assert [one[t] for t, _ in want] == list(range(1, 301))
+
+
+def test_portfolio_change_beats_and_risk_budget(spark):
+    growth = spark.createDataFrame([(D0, 1.0, 1.0), (D0 + timedelta(days=1), 1.1, 0.5), (D0 + timedelta(days=2), 0.99, 0.75)],
+                                   "Date date, PortfolioCumReturn double, BenchmarkCumReturn double")
+    assert [r.PortfolioDailyPctChange for r in portfolio_daily_change(growth).orderBy("Date").collect()] == [None, 10.0, -10.0]
+    rows = [("A", "Tech", 0.1, 0.2, 1.5, -0.1), ("B", "Tech", 0.3, 0.3, 0.5, -0.1), ("C", "Food", 0.1, 0.5, 1.0, -0.1),
+            ("D", "Food", None, None, None, -0.5), (PORTFOLIO_TICKER, None, 0.1, 0.1, 1.0, -0.2)]
+    metrics = spark.createDataFrame(rows, "Ticker string, Sector string, AnnualizedReturn double, AnnualizedVolatility double, "
+                                          "SharpeRatio double, MaxDrawdown double")
+    assert [r.Ticker for r in beats_portfolio(metrics).collect()] == ["A"]  # a tie does not beat it
+    budget = {r.Sector: (r.NumStocks, r.PctOfTotalVolatility) for r in sector_risk_budget(metrics).collect()}
+    assert budget == {"Tech": (2, 50.0), "Food": (2, 50.0)}
+
+
+def test_flat_windows_have_no_beta_or_correlation(spark):
+    days = 900
+    market = [0.01 * math.sin(i * 1.7) if not 300 <= i < 600 else 0.003 for i in range(days)]
+    stock = [0.02 * math.cos(i * 0.9) for i in range(days)]
+    own = spark.createDataFrame([("S", D0 + timedelta(days=i), v) for i, v in enumerate(stock)], "Ticker string, Date date, DailyReturn double")
+    bench = spark.createDataFrame([(D0 + timedelta(days=i), v) for i, v in enumerate(market)], "Date date, m double")
+    beta = [r[2] for r in rolling_beta(own, bench, 252).orderBy("Date").collect()]
+    assert [i for i, b in enumerate(beta) if b is None] == [*range(251), *range(551, 600)]
+    corr = [r[3] for r in rolling_correlation(own, bench, 63).orderBy("Date").collect()]
+    assert [i for i, c in enumerate(corr) if c is None] == [*range(62), *range(362, 600)]
