@@ -96,7 +96,7 @@ def word_counts(text: Column) -> Column:
     def counts(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([count_words(text or "") for text in texts],
                             columns=[part.split()[0] for part in COUNTS.split(", ")])
-    return counts(text)
+    return counts.asNondeterministic()(text)  # evaluated once, however many columns use it
 
 
 def token_fertility(text: Column, model: bytes) -> Column:
@@ -105,7 +105,7 @@ def token_fertility(text: Column, model: bytes) -> Column:
     def measures(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(_fertility([text or "" for text in texts], model),
                             columns=[part.split()[0] for part in FERTILITY.split(", ")])
-    return measures(text)
+    return measures.asNondeterministic()(text)  # as above
 
 
 def _script(text: Column) -> Column:

@@ -13,13 +13,18 @@ from collections.abc import Callable, Iterable
 
 # Words that one worker process remembers, at about 200 bytes each. A full
 # memory is emptied and filled again, which changes the speed only.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 
 def worker_memory(name: str) -> dict:
-    """A dictionary that lives as long as the Python worker, across its tasks."""
+    """A dictionary that lives as long as the Python worker, across its tasks.
+
+    A worker that turns to another operator forgets what the last one kept.
+    """
     store = sys.modules.setdefault("_riskloom_worker_memory", types.ModuleType("_riskloom_worker_memory"))
-    return store.__dict__.setdefault(name, {})
+    if getattr(store, "owner", None) != name:
+        store.owner, store.kept = name, {}
+    return store.kept
 
 
 def encode_words(texts: list[list[str]], memory: dict, encode: Callable[[list[str]], Iterable[bytes]]) -> list[bytes]:
