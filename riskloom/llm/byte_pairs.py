@@ -25,30 +25,34 @@ from pyspark.sql import DataFrame
 
 from riskloom.llm.words import encode_words, worker_memory
 
-# The public split pattern of the rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The public split pattern of the rank files: contractions, letters, numbers, other signs, white space.
+# Letters are tried first, which finds the same words in less time.
+SPLIT_PATTERN = r""" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 QUERY_WORD_BYTES = 64
 QUERY_WORDS = 20_000
 QUERY_TOKENS = 300_000
 
+# Every row knows where the next token of its word starts. ``best`` orders the
+# pairs of a word by rank, then position.
 ENCODE_SQL = """
 WITH RECURSIVE step AS (
-  SELECT word, pos, token, 0 AS round FROM start_tokens
+  SELECT word, pos, pos + 1 AS next_pos, token, 0 AS round FROM start_tokens
   UNION ALL
-  SELECT word, pos, coalesce(merged, token), round + 1
-  FROM (
-    SELECT *, lag(merged) OVER (PARTITION BY word ORDER BY pos) AS merged_before
-    FROM (
-      SELECT word, pos, token, round, min(pair) OVER (PARTITION BY word) AS best,
-             CASE WHEN pair = min(pair) OVER (PARTITION BY word) THEN rank END AS merged
-      FROM (
-        SELECT word, pos, token, round, rank, rank::BIGINT * 65536 + pos AS pair
-        FROM (SELECT *, lead(token) OVER (PARTITION BY word ORDER BY pos) AS following FROM step)
-        LEFT JOIN merges ON left_token = token AND right_token = following)))
-  WHERE best IS NOT NULL AND merged_before IS NULL)
+  (WITH pairs AS (
+     SELECT l.word, r.pos, r.next_pos, rank::BIGINT * 65536 + l.pos AS pair
+     FROM step l JOIN step r ON r.word = l.word AND r.pos = l.next_pos
+     JOIN merges ON left_token = l.token AND right_token = r.token),
+   chosen AS (
+     SELECT word, min(pair) AS best, arg_min(pos, pair) AS joined_pos, arg_min(next_pos, pair) AS joined_next
+     FROM pairs GROUP BY word)
+   SELECT word, pos,
+          CASE WHEN pos = best % 65536 THEN joined_next ELSE next_pos END,
+          CASE WHEN pos = best % 65536 THEN (best // 65536)::INTEGER ELSE token END,
+          round + 1
+   FROM step JOIN chosen USING (word)
+   WHERE pos <> joined_pos))
 SELECT word, token
-FROM (SELECT *, max(round) OVER (PARTITION BY word) AS last_round FROM step)
-WHERE round = last_round
+FROM step JOIN (SELECT word, max(round) AS round FROM step GROUP BY word) USING (word, round)
 ORDER BY word, pos
 """
 

@@ -14,6 +14,8 @@ from collections.abc import Callable, Iterable
 # Words that one worker process remembers, at about 200 bytes each. A full
 # memory is emptied and filled again, which changes the speed only.
 REMEMBERED_WORDS = 600_000
+# Longer words are rarely met again and would fill the memory.
+REMEMBERED_LENGTH = 200
 
 
 def worker_memory(name: str) -> dict:
@@ -33,11 +35,14 @@ def encode_words(texts: list[list[str]], memory: dict, encode: Callable[[list[st
     ``encode`` turns the distinct new words of all texts into their ids'
     bytes; ``memory`` keeps them for later texts.
     """
-    new = {word for words in texts for word in words if word not in memory}
-    if new:
-        if len(memory) + len(new) > REMEMBERED_WORDS:
-            memory.clear()
-            new = {word for words in texts for word in words}
-        fresh = list(new)
-        memory.update(zip(fresh, encode(fresh), strict=True))
-    return [b"".join(map(memory.__getitem__, words)) for words in texts]
+    words_met = set().union(*texts)
+    fresh = list(words_met.difference(memory))
+    if len(memory) + len(fresh) > REMEMBERED_WORDS:
+        memory.clear()
+        fresh = list(words_met)
+    memory.update(zip(fresh, encode(fresh), strict=True))
+    joined = [b"".join(map(memory.__getitem__, words)) for words in texts]
+    for word in fresh:
+        if len(word) > REMEMBERED_LENGTH:
+            del memory[word]
+    return joined
