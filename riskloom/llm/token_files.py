@@ -16,7 +16,6 @@ without rows makes a folder without files, which reads back as no rows.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import uuid
 import zlib
@@ -41,11 +40,10 @@ FOOTER_SIZE = struct.calcsize(FOOTER)
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 # Documents of a file's index; ``known`` is 0 for a null id.
 INDEX = np.dtype([("doc_id", "<i8"), ("known", "u1"), ("n_tokens", "<i8")])
+# New words that one call of the tokenizer encodes.
+LINES = 1000
 WRITE_COLUMNS = "path string, first_id long, n_docs long, n_tokens long"
 
-# White space next to white space: there a word's split depends on its neighbours.
-_CROWDED_SPACE = re.compile(r"[\s\x85\x1c-\x1f] (?:[\s\x85\x1c-\x1f]|\Z)")
-
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The store behind a path or URI, and the path in it."""
@@ -57,11 +55,12 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def _encoder(tokenizer_json: str):
-    """Texts to ids with the tokenizers library, each distinct word once.
+    """Texts to ids with a byte-level tokenizer of the tokenizers library, each distinct word once.
 
-    A word starts at a single space between two other characters; there the
-    byte-level split always starts a new word too. A text with crowded white
-    space is encoded as one word.
+    New words go to the library together, one on each line, because a call
+    for every word costs more than its encoding; the line ends' ids then
+    separate the words. Words with white space of their own at the end go one
+    by one, as their split depends on what follows.
     """
     import regex
     from tokenizers import Tokenizer
@@ -72,35 +71,28 @@ def _encoder(tokenizer_json: str):
     if key not in memory:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True  # their strings are ordinary text here
-        memory[key] = tokenizer, {}, {}, regex.compile(SPLIT_PATTERN)
-    tokenizer, words, parts, pattern = memory[key]
-
-    def split(text: str) -> list[str]:
-        if not text:
-            return []
-        if _CROWDED_SPACE.search(text):
-            return [text]
-        first, *rest = text.split(" ")
-        return [first, *(" " + word for word in rest)] if first else [" " + word for word in rest]
-
-    def encode(new: list[str]) -> list[bytes]:
-        # the same letters stand between all kinds of punctuation, so they are looked up on their own
-        return encode_words([pattern.findall(word) for word in new], parts, encode_parts)
-
-    def encode_parts(new: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(new), 1000):
-            for found in tokenizer.encode_batch_fast(new[start:start + 1000], add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
-
-    def texts_to_ids(texts: list[str]) -> list[bytes]:
-        listed = [split(text) for text in texts]
-        # whole texts are not worth remembering
-        whole = [i for i, words_of in enumerate(listed) if len(words_of) == 1 and len(words_of[0]) > 100]
-        alone = dict(zip(whole, encode_parts([listed[i][0] for i in whole]), strict=True))
-        ids = encode_words([[] if i in alone else words_of for i, words_of in enumerate(listed)], words, encode)
-        return [alone.get(i, found) for i, found in enumerate(ids)]
-
-    return texts_to_ids
+        memory[key] = tokenizer, {}
+    tokenizer, words = memory[key]
+    split = regex.compile(SPLIT_PATTERN).findall
+
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    line_end = ids_of(["\n"])[0][0]
+
+    def encode(new: list[str]) -> Iterator[bytes]:
+        alone = [word for word in new if word[-1].isspace()]
+        found = dict(zip(alone, (ids.tobytes() for ids in ids_of(alone)), strict=True))
+        others = [word for word in new if word not in found]
+        for start in range(0, len(others), LINES):
+            lines = others[start:start + LINES]
+            ids = ids_of(["\n".join(lines)])[0]
+            ends, content = 4 * np.flatnonzero(ids == line_end), ids.tobytes()
+            starts = [0, *(ends + 4).tolist()]
+            found.update(zip(lines, map(content.__getitem__, map(slice, starts, [*ends.tolist(), len(content)])), strict=True))
+        return map(found.__getitem__, new)
+
+    return lambda texts: encode_words([split(text) for text in texts], words, encode)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, files: int | None = None,
