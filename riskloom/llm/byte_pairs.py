@@ -57,7 +57,7 @@ ORDER BY word, pos
 """
 
 DECODE_SQL = """
-SELECT part, string_agg(piece, '' ORDER BY pos) AS piece_text
+SELECT part, array_to_string(list(piece ORDER BY pos), '') AS piece_text
 FROM id_rows JOIN vocabulary USING (token)
 GROUP BY part ORDER BY part
 """
