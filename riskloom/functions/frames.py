@@ -23,6 +23,11 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
             .drop(_KEY))
 
 
+def distinct_names(df: DataFrame, column: str) -> list[str]:
+    """The distinct values of ``column``, sorted, for use as column names of a wide table."""
+    return [row[0] for row in df.select(column).distinct().orderBy(column).collect()]
+
+
 # Largest lookup side, in rows, that joins are allowed to broadcast. The
 # lookups here (run ranges, the ticker universe) carry a few small columns,
 # so this stays well under executor memory.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import BENCHMARK
-from riskloom.functions.frames import attach_one_row
+from riskloom.functions.frames import attach_one_row, distinct_names
 
 
 def constraining_count(clean: DataFrame) -> DataFrame:
@@ -97,10 +97,10 @@ def benchmark_returns(returns: DataFrame) -> DataFrame:
 def pivot_by_ticker(long: DataFrame, value: str) -> DataFrame:
     """Long (Ticker, Date, value) to one row per Date and one column per ticker.
 
-    For export only: the column list is the set of tickers, which Spark
-    computes with one distinct pass before the pivot aggregation.
+    For export only. The columns are named by the tickers, sorted; naming
+    them outright lifts Spark's limit on the values it would look up itself.
     """
-    return long.groupBy("Date").pivot("Ticker").agg(F.first(value))
+    return long.groupBy("Date").pivot("Ticker", distinct_names(long, "Ticker")).agg(F.first(value))
 
 
 # Reference statement of calendar and returns in plain SQL; it extends the

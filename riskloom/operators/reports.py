@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import PORTFOLIO_TICKER
-from riskloom.functions.frames import ordered_row_number
+from riskloom.functions.frames import attach_one_row, ordered_row_number
 
 
 def _stocks(metrics: DataFrame) -> DataFrame:
@@ -35,33 +35,30 @@ def sector_sharpe_rank(metrics: DataFrame) -> DataFrame:
     )
 
 
-def _everywhere(c: F.Column) -> F.Column:
-    """An aggregate over the whole (instrument-bounded) table, on every row."""
+def _over_sectors(c: F.Column) -> F.Column:
+    """An aggregate over a table of one row per sector, on every row."""
     return c.over(Window.partitionBy())
 
 
 def sector_risk_budget(metrics: DataFrame) -> DataFrame:
     """Per sector: count, mean return/volatility/Sharpe and share of summed volatility."""
-    stocks = _stocks(metrics).withColumn("total_vol", _everywhere(F.sum("AnnualizedVolatility")))
-    return stocks.groupBy("Sector").agg(
+    per_sector = _stocks(metrics).groupBy("Sector").agg(
         F.count(F.lit(1)).cast("long").alias("NumStocks"),
         F.round(F.avg("AnnualizedReturn"), 4).alias("AvgAnnualizedReturn"),
         F.round(F.avg("AnnualizedVolatility"), 4).alias("AvgAnnualizedVolatility"),
         F.round(F.avg("SharpeRatio"), 4).alias("AvgSharpeRatio"),
-        F.round(F.try_divide(100 * F.sum("AnnualizedVolatility"), F.first("total_vol")), 2)
-        .alias("PctOfTotalVolatility"),
+        F.sum("AnnualizedVolatility").alias("vol"),
     )
+    share = F.try_divide(100 * F.col("vol"), _over_sectors(F.sum("vol")))
+    return per_sector.withColumn("PctOfTotalVolatility", F.round(share, 2)).drop("vol")
 
 
 def beats_portfolio(metrics: DataFrame) -> DataFrame:
     """Stocks with strictly higher Sharpe and shallower drawdown than the portfolio."""
-    is_port = F.col("Ticker") == F.lit(PORTFOLIO_TICKER)
-    staged = metrics.withColumns({
-        "p_sharpe": _everywhere(F.max(F.when(is_port, F.col("SharpeRatio")))),
-        "p_dd": _everywhere(F.max(F.when(is_port, F.col("MaxDrawdown")))),
-    })
-    winners = staged.filter(~is_port & (F.col("SharpeRatio") > F.col("p_sharpe"))
-                            & (F.col("MaxDrawdown") > F.col("p_dd")))
+    portfolio = metrics.filter(F.col("Ticker") == F.lit(PORTFOLIO_TICKER)).agg(
+        F.max("SharpeRatio").alias("p_sharpe"), F.max("MaxDrawdown").alias("p_dd"))
+    winners = attach_one_row(_stocks(metrics), portfolio).filter(
+        (F.col("SharpeRatio") > F.col("p_sharpe")) & (F.col("MaxDrawdown") > F.col("p_dd")))
     return winners.select(
         "Ticker", "Sector",
         F.round("SharpeRatio", 4).alias("StockSharpe"),
@@ -162,7 +159,7 @@ def sector_allocation(universe: DataFrame) -> DataFrame:
     per = universe.groupBy(F.col("sector").alias("Sector")).agg(
         F.count(F.lit(1)).cast("long").alias("NumTickers"))
     return per.select("Sector", "NumTickers",
-                      (F.col("NumTickers") / _everywhere(F.sum("NumTickers"))).alias("Share"))
+                      (F.col("NumTickers") / _over_sectors(F.sum("NumTickers"))).alias("Share"))
 
 
 def risk_return_table(metrics: DataFrame, sectors: Iterable[str] | None = None) -> DataFrame:

@@ -204,13 +204,12 @@ def bottom_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mean_pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return correlation.avg_pairwise_correlation(pair_correlations(spark, base_dir))
+    return correlation.avg_pairwise_correlation(_p(spark, base_dir).stock_returns)
 
 
 def sector_pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     p = _p(spark, base_dir)
-    return correlation.sector_correlation_summary(
-        correlation.fact_correlation(p.stock_returns, n_series=p.universe_size), p.tables.universe)
+    return correlation.sector_correlation_summary(p.stock_returns, p.tables.universe)
 
 
 def closest_peers(spark: SparkSession, base_dir: str) -> DataFrame:

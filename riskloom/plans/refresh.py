@@ -39,7 +39,7 @@ class Layout:
 def ingest_stage(tables: Tables, layout: Layout) -> None:
     """Land universe and benchmark lines per ticker; write the per-run summary."""
     lines = cleaning.landed_lines(tables.price_bars, tables.download_runs, tables.universe)
-    files.write_by_ticker(lines, layout.landing)
+    files.write_by_ticker(lines, layout.landing, replace_all=True)
     files.write_table(audits.ingest_summary(tables.price_bars, tables.download_runs),
                       layout.path("ingest_summary"))
 

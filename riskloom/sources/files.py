@@ -30,18 +30,19 @@ CSV_OPTIONS = {
 }
 
 
-def write_by_ticker(lines: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_by_ticker(lines: DataFrame, path: str, fmt: str = "parquet", replace_all: bool = False) -> None:
     """One folder per ticker, named by the ticker with '^' removed.
 
     ``fmt`` is "parquet" (typed, the default) or "csv" (header row, text
-    kept exactly). Rerunning replaces only the tickers being written.
+    kept exactly). Rerunning replaces only the tickers being written, or with
+    ``replace_all`` every ticker, so that those no longer delivered go.
     """
     # rebalance lets adaptive execution split a heavy ticker's folder over
     # several writers and merge small ones, unlike repartition by ticker
     if set(LANDED_COLUMNS) <= set(lines.columns):
         lines = lines.select(*LANDED_COLUMNS)
     writer = (lines.withColumn(FILE_TICKER, F.translate("Ticker", "^", "")).hint("rebalance", FILE_TICKER)
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .write.mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic")
               .partitionBy(FILE_TICKER))
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)

@@ -34,6 +34,33 @@ def test_refresh_twice_gives_identical_outputs(spark):
     assert len(status) == 8 and set(status.values()) == {"OK"}
 
 
+def test_rerun_drops_tickers_that_are_no_longer_delivered(spark):
+    tables = read_tables(spark, data_dir("sf0.001"))
+    layout = R.Layout(tempfile.mkdtemp(prefix="rerun-"))
+    R.ingest_stage(tables, layout)
+    gone = files.read_landed(spark, layout.landing).agg(F.min("Ticker")).first()[0]
+    fewer = Tables(tables.price_bars.filter(F.col("ticker") != gone), tables.download_runs, tables.universe,
+                   tables.company_names)
+    R.ingest_stage(fewer, layout)
+    left = files.read_landed(spark, layout.landing)
+    assert left.count() > 0 and left.filter(F.col("Ticker") == gone).count() == 0
+
+
+def test_wide_tables_hold_more_tickers_than_the_pivot_limit(spark):
+    tables = read_tables(spark, data_dir("sf0.001"))
+    layout = R.Layout(tempfile.mkdtemp(prefix="wide-"))
+    limit = spark.conf.get("spark.sql.pivotMaxValues")
+    spark.conf.set("spark.sql.pivotMaxValues", "2")
+    try:
+        R.ingest_stage(tables, layout)
+        R.clean_stage(spark, tables.universe, layout)
+    finally:
+        spark.conf.set("spark.sql.pivotMaxValues", limit)
+    tickers = {r.Ticker for r in files.read_table(spark, layout.path("clean_prices")).select("Ticker").distinct().collect()}
+    assert len(tickers) > 2
+    assert set(files.read_table(spark, layout.path("prices_wide")).columns) == {"Date"} | tickers
+
+
 def test_star_export_keeps_names_exactly(spark):
     tables = read_tables(spark, data_dir("sf0.001"))
     # made-up display names with padding, an empty string, quotes and non-Latin script
