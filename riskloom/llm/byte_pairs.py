@@ -31,6 +31,8 @@ SPLIT_PATTERN = r""" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N}]++
 QUERY_WORD_BYTES = 64
 QUERY_WORDS = 20_000
 QUERY_TOKENS = 300_000
+# Documents whose words are held at a time.
+ROWS = 1000
 
 # Every row knows where the next token of its word starts. ``best`` orders the
 # pairs of a word by rank, then position.
@@ -180,6 +182,12 @@ def _codec(rank_file: bytes, pattern: str) -> BytePairCodec:
     return memory[key]
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def encode_documents(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``ids`` (little-endian unsigned 32-bit integers) and ``n_tokens``.
@@ -189,7 +197,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PAT
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(rank_file, pattern)
-        for batch in batches:
+        for batch in _few_rows(batches):
             ids = codec.encode([text or "" for text in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())],
@@ -222,7 +230,7 @@ def round_trip_digests(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_P
     """
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(rank_file, pattern)
-        for batch in batches:
+        for batch in _few_rows(batches):
             ids = codec.encode([text or "" for text in batch.column(1).to_pylist()])
             decoded = codec.decode(ids)
             yield pa.RecordBatch.from_arrays(
