@@ -54,7 +54,7 @@ WITH RECURSIVE step AS (
    FROM step JOIN chosen USING (word)
    WHERE pos <> joined_pos))
 SELECT word, token
-FROM step JOIN (SELECT word, max(round) AS round FROM step GROUP BY word) USING (word, round)
+FROM step JOIN (SELECT word, max(round) AS round FROM step WHERE pos = 0 GROUP BY word) USING (word, round)
 ORDER BY word, pos
 """
 

@@ -12,8 +12,8 @@ import types
 from collections.abc import Callable, Iterable
 
 # Words that one worker process remembers, at about 200 bytes each. A full
-# memory is emptied and filled again, which changes the speed only.
-REMEMBERED_WORDS = 600_000
+# memory keeps the words of the texts at hand, which changes the speed only.
+REMEMBERED_WORDS = 1_000_000
 # Longer words are rarely met again and would fill the memory.
 REMEMBERED_LENGTH = 200
 
@@ -38,8 +38,9 @@ def encode_words(texts: list[list[str]], memory: dict, encode: Callable[[list[st
     words_met = set().union(*texts)
     fresh = list(words_met.difference(memory))
     if len(memory) + len(fresh) > REMEMBERED_WORDS:
+        in_use = {word: memory[word] for word in words_met if word in memory}
         memory.clear()
-        fresh = list(words_met)
+        memory.update(in_use)
     memory.update(zip(fresh, encode(fresh), strict=True))
     joined = [b"".join(map(memory.__getitem__, words)) for words in texts]
     for word in fresh:
