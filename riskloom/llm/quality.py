@@ -112,10 +112,15 @@ def _script(text: Column) -> Column:
     """The script of the first letter that has one in ``SCRIPTS``."""
     letter = F.regexp_extract(text, r"[A-Za-zÀ-ԯ֐-ۿऀ-ॿ぀-ヿ一-힯]", 0)
     point = F.conv(F.hex(F.encode(letter, "UTF-16BE")), 16, 10).cast("int")
-    named = F.lit("other")
-    for name, (low, high) in SCRIPTS.items():
-        named = F.when(point.between(low, high), name).otherwise(named)
-    return named
+
+    def named(point: Column) -> Column:
+        choice = F
+        for name, (low, high) in SCRIPTS.items():
+            choice = choice.when((point >= low) & (point <= high), name)
+        return choice.otherwise("other")
+
+    # bound once: a plan with a copy of the pattern for every range takes Spark a minute to compile
+    return F.transform(F.array(point), named)[0]
 
 
 def peer_group(language: Column, text: Column, n_tokens: Column) -> Column:

@@ -135,3 +135,10 @@ def test_nearest_codes_equal_brute_force(spark, monkeypatch):
         far = (bits != bits[query]).sum(axis=1)
         assert found.pop(query) == [(i, far[i]) for i in np.lexsort((np.arange(700), far)) if i != query][:7]
     assert not found
+
+
+def test_quality_groups_texts_without_a_language_by_script(spark):
+    rows = [("en", "Привет"), (None, "12 Привет"), ("", "hello"), (None, "שלום"), (None, "漢字"), (None, "한글"), (None, "123"), (None, None)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    groups = [row[0] for row in docs.select(quality.peer_group(F.col("lang"), F.col("text"), F.lit(8))).collect()]
+    assert groups == ["en/3", "Cyrillic/3", "Latin/3", "Hebrew/3", "Han/3", "Hangul/3", "other/3", "other/3"]
