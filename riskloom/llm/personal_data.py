@@ -3,15 +3,17 @@
 Four strict patterns find e-mail addresses, IP addresses, payment cards and
 international phone numbers. Data written in other ways (a phone number without
 its country, an address with "(at)") is proposed by loose patterns. Boosted
-trees judge each proposal by its format and its surroundings. They learn from the
-corpus itself: proposals that a strict pattern confirms are the examples, with
-whatever gives that pattern away left out of the features. The threshold is the
-lowest one whose precision on held-out documents reaches ``PRECISION``.
+trees judge each proposal by its format and its surroundings. They learn from examples
+whose labels are known: the strict matches of the corpus rewritten in loose ways
+with their surroundings kept, harmless numbers (dates, amounts, serial numbers)
+in the same places, and filled-in forms of both behind common words. The
+threshold is the lowest one whose precision on held-out examples reaches
+``PRECISION``.
 
 The trees are turned into one SQL expression, so that finding, scoring and
 redacting are column expressions on the documents as they are read: no text is
 shuffled. Offsets count code points; ends are exclusive. Null and empty texts
-have no spans. A corpus with too few examples gets the strict patterns alone.
+have no spans. The forms make examples enough for a corpus of any size.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from functools import reduce
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
@@ -38,13 +40,37 @@ LOOSE = {
     "email": rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++\x20?(?:@|[(\[]at[)\]])\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]++)++",
     "phone": r"(?<![\w.+-])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){7,18}+(?!\w)",
 }
-CUES = r"(?i)(?:tel|phone|call|fax|mobil|cell|card|visa|account|konto|contact|mail|write|numéro|número)\W*$"
+# Words before a number or an address that speak for personal data, and words that speak against it.
+CUES = (r"(?i)(?:tel|phone|telefon|teléfono|téléphone|call|fax|mobile?|cell|text me at|my number is|contact|reach me at|mail|write to|"
+        r"appelez le|llama al|numéro|número|rufnummer|whatsapp)\W*$")
+OTHER_CUES = (r"(?i)(?:order|invoice|item|isbn|serial|version|ticket|id|ref|sku|part|total|since|dated?|page|tracking|account|"
+              r"commande|facture|pedido|factura|bestellung|rechnung|no|nr)\W*$")
 MARK, STAND_IN = "\u0001", "\u0002"
 CONTEXT = 24
 
-# Documents that the trees may learn from, on average; a fixed share of all ids, chosen by hash.
+# Forms of examples; every # becomes a digit.
+PHONE_FORMS = (
+    "(###) ###-####", "(###)###-####", "(###) ### ####", "###-###-####", "###.###.####", "### ### ####", "###/###-####", "1-###-###-####",
+    "1 (###) ###-####", "0## #### ####", "0### ######", "0###/#######", "0##-#######", "0# ## ## ## ##", "0#.##.##.##.##", "(0##) #######",
+    "(0###) ######", "0#### ######", "0## ### ## ##", "0049 ## #######", "0044 #### ######", "001 ### ### ####", "6## ### ###", "9## ## ## ##")
+PLAIN_PHONE_FORMS = ("##########", "0##########", "0#########")  # phone numbers behind a cue, serial numbers elsewhere
+EMAIL_FORMS = (
+    "ann#.lee (at) mail# (dot) example (dot) com", "jo_# [at] example [dot] org", "k.m## (at) host#.example.net", "info# @ example.com",
+    "s.ruiz#(at)correo.example.es", "max# [at] post.example.de", "lea## @ mail . example . fr", "bob#(at)example(dot)com")
+HARMLESS_FORMS = (
+    "20##-0#-1#", "19##-1#-2#", "1#.0#.20##", "2#.1#.19##", "0#/1#/20##", "1#/2#/19##", "20##/0#/2#", "20##-0#-1# 1#", "20##-20##", "19##-20##", "19## 20## 20##",
+    "20##0#1#", "########", "#########", "############", "##############", "#################", "978-#-##-######-#", "978-#-####-####-#", "#-###-#####-#",
+    "#.########", "0.##########", "######.##", "#######.##", "## ### ###", "# ### ### ###", "#.###.###.###", "###-#######-#######", "##-#####-##", "#.##.###.####",
+    "## ## ## ##", "#00 #00 #00", "# # # # # # # # #", "#### #### ####", "####/########", "########-###", "####-####", "#### ####",
+    "# @ #.##", "## @ ##.##", "doors (at) 1#.##", "thanks @ann.lee#", "see @news.today", "x @module.name")
+CARD_FORMS = ("####.####.####.####", "####/####/####/####", "####  ####  ####  ####")  # the checksum tells cards from other numbers
+CUE_WORDS = ("call ", "please phone ", "Tel.: ", "Telefon: ", "fax ", "my number is ", "mobile: ", "contact: ", "reach me at ", "appelez le ", "llama al ")
+OTHER_WORDS = ("order ", "invoice no. ", "item ", "ISBN ", "ticket #", "id: ", "serial ", "total ", "dated ", "Rechnung Nr. ", "pedido ")
+PLAIN_WORDS = ("", "it was ", "and then, ", "the town ", "(", "nous avons ", "wir haben ", "de la casa ")
+FILLED = 40  # examples of each form and group of words
+
+# Documents whose strict matches the trees may learn from, on average; a fixed share of all ids, chosen by hash.
 TRAINING_DOCS = 40_000
-LEAST_EXAMPLES = 40
 PRECISION = 0.98
 
 
@@ -124,6 +150,7 @@ def features(candidate: Column) -> dict[str, Column]:
     """Format and surroundings of a candidate, as numbers."""
     found = candidate["found"]
     value, before = found["value"], found["before"]
+    runs = F.transform(F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0)), F.length)
 
     def count(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)).cast("double")
@@ -133,8 +160,13 @@ def features(candidate: Column) -> dict[str, Column]:
         "digits": count("[0-9]"), "letters": count("[A-Za-z]"), "groups": count("[0-9]+"),
         "spaces": count(r"\x20"), "dots": count(r"\."), "dashes": count("-"), "brackets": count(r"[()]"),
         "three_first": value.rlike(r"^\(?[0-9]{3}\b").cast("double"), "four_last": value.rlike(r"\b[0-9]{4}$").cast("double"),
+        "slashes": count("/"), "year": value.rlike(r"(?:^|[^0-9])(?:19|20)[0-9]{2}(?:[^0-9]|$)").cast("double"),
+        "zero_first": value.rlike(r"^\(?0[0-9]").cast("double"),
+        "longest": F.coalesce(F.array_max(runs), F.lit(0)).cast("double"), "shortest": F.coalesce(F.array_min(runs), F.lit(0)).cast("double"),
+        "spelled": value.rlike(r"[(\[]at[)\]]").cast("double"), "mention": value.rlike(r"\x20@[^\x20]").cast("double"),
+        "named_host": value.rlike(r"[A-Za-z]{2,}$").cast("double"),
         "checksum": F.when(count("[0-9]").between(12, 19), _luhn(value)).otherwise(False).cast("double"),
-        "cue": before.rlike(CUES).cast("double"), "after_word": before.rlike(r"\p{L}[.,:;]?\s$").cast("double"),
+        "cue": before.rlike(CUES).cast("double"), "other_cue": before.rlike(OTHER_CUES).cast("double"),
     }
 
 
@@ -156,27 +188,65 @@ def trees_as_column(model: GBTClassificationModel, values: list[Column]) -> Colu
     return 1 / (1 + F.exp(-2 * margin))
 
 
+def _fill(form: Column, *seed: Column) -> Column:
+    """The form with a digit, drawn by hash, for every #."""
+    return F.array_join(F.transform(F.split(form, ""), lambda c, i: F.when(
+        c == "#", F.pmod(F.xxhash64(i, *seed), F.lit(10)).cast("string")).otherwise(c)), "")
+
+
+def _one_of(choices: tuple[str, ...], *seed: Column) -> Column:
+    return F.array(*map(F.lit, choices))[F.pmod(F.xxhash64(*seed), F.lit(len(choices))).cast("int")]
+
+
+def filled_examples(spark: SparkSession) -> DataFrame:
+    """Examples (before, value, label) from the forms."""
+    groups = [(PHONE_FORMS, CUE_WORDS, 1), (PHONE_FORMS, PLAIN_WORDS, 1), (PLAIN_PHONE_FORMS, CUE_WORDS, 1),
+              (PLAIN_PHONE_FORMS, PLAIN_WORDS, 0), (PLAIN_PHONE_FORMS, OTHER_WORDS, 0), (EMAIL_FORMS, CUE_WORDS + PLAIN_WORDS, 1),
+              (HARMLESS_FORMS, OTHER_WORDS, 0), (HARMLESS_FORMS, PLAIN_WORDS, 0), (CARD_FORMS, CUE_WORDS + PLAIN_WORDS, None)]
+    def of_group(number: int, forms: tuple[str, ...], words: tuple[str, ...], label: int | None) -> DataFrame:
+        # one number in ten passes the checksum by chance
+        rows = spark.range(0, FILLED * (10 if label is None else 1), 1, 1).select("id", F.explode(F.array(*map(F.lit, forms))).alias("form"))
+        seed = (F.lit(number), F.col("id"), F.col("form"))
+        rows = rows.select(_one_of(words, *seed).alias("before"), _fill(F.col("form"), *seed).alias("value"))
+        return rows.withColumn("label", (_luhn(F.col("value")) if label is None else F.lit(label)).cast("double"))
+
+    return reduce(DataFrame.union, (of_group(i, *group) for i, group in enumerate(groups)))
+
+
+def rewritten_examples(texts: DataFrame) -> DataFrame:
+    """Examples (before, value, label) from the strict matches in ``body``, each also with a harmless number in its place."""
+    body = F.col("body")
+    phones = F.when(body.contains("+"), F.filter(_found(body, STRICT["phone"]), lambda m: _valid("phone", m["value"])))
+    emails = F.when(body.contains("@"), _found(body, STRICT["email"]))
+    found = texts.select(F.explode(F.flatten(F.array_compact(F.array(phones, emails)))).alias("m")).select("m.before", "m.value")
+    value = F.col("value")
+    spelled = F.regexp_replace(F.regexp_replace(value, "@", " (at) "), r"\.(?=[A-Za-z0-9-]+$)", " (dot) ")
+    domestic = F.regexp_replace(value, r"^\+[0-9]{1,3}(?![0-9])[\x20.-]?", "")  # without sign and country
+    loose = F.when(value.contains("@"), spelled).when(domestic.rlike("^[(0-9].*[^0-9]"), domestic)
+    return found.select("before", F.explode(F.array(
+        F.struct(loose.alias("value"), F.lit(1.0).alias("label")),
+        F.struct(_fill(_one_of(HARMLESS_FORMS, "before", "value"), F.col("before"), value).alias("value"), F.lit(0.0).alias("label"))
+    )).alias("e")).select("before", "e.*").where("value IS NOT NULL")
+
+
 def train_judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 training_docs: int = TRAINING_DOCS) -> tuple[GBTClassificationModel, float] | None:
-    """Boosted trees that judge candidates, and their threshold; None without enough examples.
+    """Boosted trees that judge candidates, and their threshold; None if no threshold is precise enough.
 
-    They learn from about ``training_docs`` documents, picked by a hash of
-    the id, and are calibrated on a fifth of these that they have not seen.
+    They learn from the forms and from about ``training_docs`` documents, picked
+    by a hash of the id, and are calibrated on a fifth of the examples that they have not seen.
     """
     share = max(1, docs.count() // training_docs)
-    place = F.xxhash64(id_column)
-    picked = docs.where(F.pmod(place, F.lit(share)) == 0).select(
-        (F.pmod(F.xxhash64(F.lit(1), id_column), F.lit(5)) == 0).alias("held_out"), F.col(text_column).alias("body"))
-    spans = picked.select("held_out", strict_spans(F.col("body")).alias("strict"), F.explode(loose_candidates(F.col("body"))).alias("c"))
-    # the country's sign is what strict phone numbers have and loose ones lack
-    label = _overlaps(F.col("strict"), F.col("c.found.start"), F.col("c.found.end"))
+    picked = docs.where(F.pmod(F.xxhash64(id_column), F.lit(share)) == 0).select(F.col(text_column).alias("body"))
+    labelled = filled_examples(docs.sparkSession).union(rewritten_examples(picked))
+    # proposed as in any text; what the words before the value hold has no label
+    proposed = labelled.select("label", F.length("before").alias("begin"), (F.pmod(F.xxhash64("before", "value"), F.lit(5)) == 0).alias("held_out"),
+                               F.explode(loose_candidates(F.concat("before", "value", F.lit(" ")))).alias("c"))
     named = features(F.col("c"))
-    examples = spans.select("held_out", label.cast("double").alias("label"), *(v.alias(k) for k, v in named.items())).checkpoint()
-    counts = {row["label"]: row["count"] for row in examples.where("NOT held_out").groupBy("label").count().collect()}
-    if min(counts.get(0.0, 0), counts.get(1.0, 0)) < LEAST_EXAMPLES:
-        return None
+    examples = proposed.where("c.found.end > begin").select("held_out", "label", *(v.alias(k) for k, v in named.items())).coalesce(
+        docs.sparkSession.sparkContext.defaultParallelism).checkpoint()
     ready = VectorAssembler(inputCols=list(named), outputCol="features").transform(examples)
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7, stepSize=0.3).fit(ready.where("NOT held_out"))
+    model = GBTClassifier(maxIter=12, maxDepth=5, seed=7, stepSize=0.3).fit(ready.where("NOT held_out"))
     scored = model.transform(ready.where("held_out")).select(
         "label", F.floor(vector_to_array("probability")[1] * 20).alias("bin"))
     true = examined = 0
@@ -193,13 +263,16 @@ def personal_spans(text: Column, strict: Column, judge: tuple[GBTClassificationM
     if judge is None:
         return strict
     model, threshold = judge
-    accepted = F.filter(loose_candidates(text), lambda c: ~_overlaps(strict, c["found"]["start"], c["found"]["end"])
-                        & (trees_as_column(model, list(features(c).values())) >= threshold))
-    card = KINDS.index("card")
-    added = F.transform(accepted, lambda c: F.struct(
-        c["found"]["start"].alias("start"),
-        F.when((c["kind"] != 0) & (F.length(_digits(c["found"]["value"])) >= 13), card).otherwise(c["kind"]).alias("kind"),
-        c["found"]["end"].alias("end")))
+    names = list(features(F.col("c")))
+    beside = F.filter(loose_candidates(text), lambda c: ~_overlaps(strict, c["found"]["start"], c["found"]["end"]))
+    measured = F.transform(beside, lambda c: F.struct(
+        c.alias("c"), F.struct(*(v.alias(k) for k, v in features(c).items())).alias("f")))
+    accepted = F.filter(measured, lambda m: trees_as_column(model, [m["f"][name] for name in names]) >= threshold)
+    added = F.transform(accepted, lambda m: F.struct(
+        m["c"]["found"]["start"].alias("start"),
+        F.when((m["f"]["checksum"] == 1) & (m["f"]["digits"] >= 13) & (m["f"]["zero_first"] == 0), KINDS.index("card"))
+        .otherwise(m["c"]["kind"]).alias("kind"),
+        m["c"]["found"]["end"].alias("end")))
     return F.array_sort(F.concat(strict, added))
 
 

@@ -65,6 +65,20 @@ def test_boosted_trees_find_what_strict_patterns_miss(spark):
     assert personal_data.train_judge(docs) is not None
     found = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
     assert not any(found[i] for i in found if i >= 100_000), "plain numbers are left alone"
+    loose = [i for i in range(2901, 3000) if i % 10 == 1]
+    assert all(found[i] == "phone:12:26" for i in loose), "numbers without the country's sign are found"
+
+
+def test_loosely_written_data_is_found_in_a_small_corpus(spark):
+    """The numbers and addresses are made up for this test."""
+    personal = {"reach us on (555) 123-4567 today": "phone:12:26", "name (at) host (dot) com": "email:0:24",
+                "you can write to jane.roe [at] mail.example [dot] org": "email:17:53", "ring 030 1234 5678 after six": "phone:5:18",
+                "her phone: 5551234567": "phone:11:21", "paid with 4111.1111.1111.1111 again": "card:10:29"}
+    harmless = ["born 1987-03-12 in town", "order 5551234567 was sent", "from 1990-1995 on", "ISBN 978-3-16-148410-0", "pi is 3.14159265",
+                "12 345 678 people", "3 @ 4.50 each", "card 4111.1111.1111.1112"]
+    docs = spark.createDataFrame(list(enumerate([*personal, *harmless])), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    assert [found[i] for i in sorted(found)] == [*personal.values(), *[""] * len(harmless)]
 
 
 def test_quality_counts_and_verdicts(spark):
