@@ -4,13 +4,12 @@ A text in the language it claims splits into few, varied pieces. Boiler-plate,
 mixed-up encodings and random strings split into many short pieces, fall back
 to bytes or repeat a few. Three measures of a public SentencePiece vocabulary
 show that: characters per token, the share of byte-fallback tokens and the
-entropy of the tokens. The corpus sets its own bands for each language
-(or, where none is given, script) and text length: a document is rejected far
-outside the middle half of its peers.
+entropy of the tokens. Each language with a band of its own, or else the text's
+script, has fixed bounds for them, so that a document's verdict depends on
+nothing but the document.
 
 Null and empty texts have no words and fail the base rules. Repeated rows are
-judged alike. A group of fewer than ``MIN_PEERS`` documents has no band of its
-own and rejects nothing.
+judged alike.
 """
 
 from __future__ import annotations
@@ -32,12 +31,21 @@ WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
 
-# Widths of a band, in interquartile ranges beyond the quartiles, and the
-# least interquartile range it assumes.
-BAND_WIDTH = 4.0
-LEAST_RANGE = {"chars_per_token": 0.1, "byte_share": 0.02, "entropy": 0.1}
-MIN_PEERS = 50
-MIN_TOKENS = 32
+# Least characters per token in texts of under and from LONG_TEXT tokens, and the largest share of byte-fallback tokens.
+# Set below what a 32,000-piece vocabulary gave on clean text: the first article of the Universal Declaration of Human Rights
+# in 16 languages (English 4.2 characters per token, other Latin 1.9 to 2.8, Vietnamese 1.2, Cyrillic 2.2, other scripts
+# 0.8 to 1.0), license texts (median 3.9) and invented prose (from 1.3 in short texts and 1.65 in long ones). Random
+# letters gave 1.55, random letters with digits 1.2, hexadecimal 1.1 and text decoded in the wrong encoding 0.9 to 1.2.
+LONG_TEXT = 128
+BANDS = {"Latin": (1.25, 1.6, 0.2), "vi": (0.95, 1.0, 0.3), "Cyrillic": (1.25, 1.4, 0.2), "Greek": (0.6, 0.65, 0.3),
+         "Hebrew": (0.6, 0.65, 0.3), "Arabic": (0.6, 0.65, 0.3), "Devanagari": (0.5, 0.55, 0.4), "Kana": (0.5, 0.5, 0.7),
+         "Han": (0.45, 0.45, 0.8), "Hangul": (0.4, 0.4, 0.7), "other": (0.3, 0.3, 1.0)}
+BANDS |= dict.fromkeys(("en", "de", "fr", "es"), BANDS["Latin"])
+MOST_CHARS_PER_TOKEN = 12.0
+# Clean text had at least half the entropy that its number of tokens allows, up to LONG_TEXT tokens, and about 8 bits at most.
+LEAST_ENTROPY_SHARE = 0.45
+MOST_ENTROPY = 11.0
+MEASURES = ("chars_per_token", "byte_share", "entropy")
 LONGEST_CLASS = 12
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -109,7 +117,7 @@ def token_fertility(text: Column, model: bytes) -> Column:
 
 
 def _script(text: Column) -> Column:
-    """The script of the first letter that has one in ``SCRIPTS``."""
+    """The script of the first letter that has one in ``SCRIPTS``; ``vi`` for Latin with Vietnamese letters."""
     letter = F.regexp_extract(text, r"[A-Za-zÀ-ԯ֐-ۿऀ-ॿ぀-ヿ一-힯]", 0)
     point = F.conv(F.hex(F.encode(letter, "UTF-16BE")), 16, 10).cast("int")
 
@@ -120,13 +128,14 @@ def _script(text: Column) -> Column:
         return choice.otherwise("other")
 
     # bound once: a plan with a copy of the pattern for every range takes Spark a minute to compile
-    return F.transform(F.array(point), named)[0]
+    script = F.transform(F.array(point), named)[0]
+    return F.when((script == "Latin") & text.rlike("[Ạ-ỹ]"), "vi").otherwise(script)
 
 
 def peer_group(language: Column, text: Column, n_tokens: Column) -> Column:
-    """Language code (or script) and length class; both have a bounded number of values."""
+    """Language code (or script, if the language has no band) and length class; both have a bounded number of values."""
     code = F.lower(F.trim(language))
-    spoken = F.when(code.rlike("^[a-z]{2,3}$"), code).otherwise(_script(text))
+    spoken = F.when(code.isin([name for name in BANDS if len(name) == 2]), code).otherwise(_script(text))
     size = F.least(F.lit(LONGEST_CLASS), F.floor(F.log2(F.greatest(n_tokens, F.lit(1)))))
     return F.concat_ws("/", spoken, size.cast("string"))
 
@@ -141,15 +150,14 @@ def measure_documents(docs: DataFrame, model: bytes, id_column: str = "doc_id",
                            peer_group(F.col("language"), F.col("body"), F.col("fertility.n_tokens")).alias("peers"))
 
 
-def fertility_bands(measured: DataFrame) -> DataFrame:
-    """The accepted range of each measure in each group of peers (a few hundred rows at most)."""
-    columns = []
-    for name, least in LEAST_RANGE.items():
-        quartiles = F.percentile_approx(name, [0.25, 0.75], 1000)
-        width = F.greatest(quartiles[1] - quartiles[0], F.lit(least)) * BAND_WIDTH
-        columns += [(quartiles[0] - width).alias(f"{name}_low"), (quartiles[1] + width).alias(f"{name}_high")]
-    return (measured.where(F.col("n_tokens") >= MIN_TOKENS).groupBy("peers")
-            .agg(F.count(F.lit(1)).alias("n_peers"), *columns).where(F.col("n_peers") >= MIN_PEERS))
+def reads_like_its_language(peers: Column, n_tokens: Column, chars_per_token: Column, byte_share: Column, entropy: Column) -> Column:
+    """Whether the vocabulary's measures lie within the fixed bounds of the text's language or script."""
+    bounds = F.create_map(*(part for name, band in BANDS.items() for part in (F.lit(name), F.array(*map(F.lit, band)))))
+    band = bounds[F.substring_index(peers, "/", 1)]
+    least = F.when(n_tokens < LONG_TEXT, band[0]).otherwise(band[1])
+    possible = F.log2(F.least(n_tokens, F.lit(LONG_TEXT)))
+    return F.coalesce(chars_per_token.between(least, MOST_CHARS_PER_TOKEN) & (byte_share <= band[2])
+                      & entropy.between(LEAST_ENTROPY_SHARE * possible, MOST_ENTROPY), F.lit(False))
 
 
 def base_failed(n_words: Column, n_repeat_words: Column) -> Column:
@@ -157,29 +165,18 @@ def base_failed(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
 
 
-def judge_documents(measured: DataFrame, bands: DataFrame) -> DataFrame:
+def judge_documents(measured: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to measured documents."""
-    inside = F.lit(True)
-    for name in LEAST_RANGE:
-        inside = inside & F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
     failed = base_failed(F.col("n_words"), F.col("n_repeat_words"))
-    return (measured.join(F.broadcast(bands), "peers", "left")
-            .select(*measured.columns, failed.alias("base_failed"),
-                    (~failed & F.coalesce(inside, F.lit(True))).alias("kept")))
+    fits = reads_like_its_language(*map(F.col, ("peers", "n_tokens", *MEASURES)))
+    return measured.select("*", failed.alias("base_failed"), (~failed & fits).alias("kept"))
 
 
 def keep_good_documents(docs: DataFrame, model: bytes, text_column: str = "text", language_column: str = "lang") -> DataFrame:
-    """The documents that pass all rules, with their own columns only.
-
-    Texts are measured once for the bands and once more to be judged, so that
-    none has to be kept or shuffled in between.
-    """
-    def measured(*more: Column) -> DataFrame:
-        text = F.col(text_column)
-        rows = docs.select(*more, F.col(language_column).alias("language"), text.alias("body"),
-                           token_fertility(text, model).alias("fertility"))
-        return rows.select("*", "fertility.*", peer_group(F.col("language"), F.col("body"), F.col("fertility.n_tokens")).alias("peers"))
-
-    bands = fertility_bands(measured()).checkpoint()
-    counted = measured(F.struct(*docs.columns).alias("document"), word_counts(F.col(text_column)).alias("counts"))
-    return judge_documents(counted.select("document", "peers", "counts.*", *LEAST_RANGE), bands).where("kept").select("document.*")
+    """The documents that pass all rules, with their own columns only."""
+    text = F.col(text_column)
+    measured = docs.select(F.struct(*docs.columns).alias("document"), F.col(language_column).alias("language"), text.alias("body"),
+                           word_counts(text).alias("counts"), token_fertility(text, model).alias("fertility"))
+    grouped = measured.select("document", "counts.*", "fertility.*", peer_group(
+        F.col("language"), F.col("body"), F.col("fertility.n_tokens")).alias("peers"))
+    return judge_documents(grouped).where("kept").select("document.*")

@@ -44,11 +44,9 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality measures of all documents and whether each is kept."""
     measured = quality.measure_documents(_table(spark, sf_dir, "documents"), vocabulary("piece_bpe_32k.model"))
-    # the bands need every document's measures first; without this the texts would be measured twice
-    measured = measured.checkpoint()
-    return quality.judge_documents(measured, quality.fertility_bands(measured)).select(
+    return quality.judge_documents(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        *(F.round(name, 4).alias(name) for name in quality.LEAST_RANGE))
+        *(F.round(name, 4).alias(name) for name in quality.MEASURES))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

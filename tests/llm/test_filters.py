@@ -156,3 +156,17 @@ def test_quality_groups_texts_without_a_language_by_script(spark):
     docs = spark.createDataFrame(rows, "lang string, text string")
     groups = [row[0] for row in docs.select(quality.peer_group(F.col("lang"), F.col("text"), F.lit(8))).collect()]
     assert groups == ["en/3", "Cyrillic/3", "Latin/3", "Hebrew/3", "Han/3", "Hangul/3", "other/3", "other/3"]
+
+
+def test_quality_verdicts_do_not_depend_on_the_other_documents(spark):
+    """The junk is made up for this test: random letters, and Russian text decoded in the wrong encoding."""
+    random = np.random.default_rng(5)
+    noise = [" ".join("".join(random.choice(list("abcdefghijklmnopqrstuvwxyz0123456789"), 12)) for _ in range(40)) for _ in range(60)]
+    russian = "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью"
+    clean = ("All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience "
+             "and should act towards one another in a spirit of brotherhood.")
+    rows = [(i, text, "en") for i, text in enumerate(noise)] + [
+        (100, clean, "en"), (101, russian, "ru"), (102, russian.encode("cp1251").decode("latin-1"), "ru"), (103, clean, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = vocabulary("piece_bpe_32k.model")
+    assert sorted(r.doc_id for r in quality.keep_good_documents(docs, model).collect()) == [100, 101, 103]
