@@ -170,3 +170,13 @@ def test_quality_verdicts_do_not_depend_on_the_other_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = vocabulary("piece_bpe_32k.model")
     assert sorted(r.doc_id for r in quality.keep_good_documents(docs, model).collect()) == [100, 101, 103]
+
+
+def test_quality_rules_judge_single_documents_of_rare_languages(spark):
+    """The hexadecimal text is made up for this test."""
+    greek = "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα"
+    junk = " ".join(f"{7 ** (40 + i):032x}" for i in range(12))
+    docs = spark.createDataFrame([(1, greek, "el"), (2, junk, "el"), (3, junk, "is")], "doc_id long, text string, lang string")
+    model = vocabulary("piece_bpe_32k.model")
+    assert [r.doc_id for r in quality.keep_good_documents(docs, model).collect()] == [1]
+    assert not quality.keep_good_documents(docs.where("doc_id = 2"), model).collect()
