@@ -6,8 +6,10 @@ classes, without numbers. Spark adds the votes up per host. Every page is then
 extracted again from the container on its host's winning path; a page without
 that path uses its own best container.
 
-Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-and comments are left out wherever they stand. Null and empty pages give an
+Menus, headers, footers, asides, scripts and styles are left out wherever they
+stand. Containers that are only named like boiler-plate (sidebars, notices,
+adverts, comments), and forms, are left out unless they hold the page's main
+text, as wrappers with such a name do. Null and empty pages give an
 empty text. Unclosed and crossed tags are closed by what encloses them.
 """
 
@@ -33,27 +35,46 @@ CONTAINERS = frozenset("html body div main article section table tbody td th ul
                        "dialog menu center figure details fieldset".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr blockquote pre address hr figcaption summary "
                                 "caption thead tfoot".split())
-LEFT_OUT_TAGS = frozenset("nav header footer aside form dialog menu".split())
+LEFT_OUT_TAGS = frozenset("nav header footer aside dialog menu".split())
 # Parts of class names, ids and roles that mark boiler-plate.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice notices gdpr alert "
     "popup modal nav navigation navbar menu breadcrumb breadcrumbs sidebar side header masthead footer comment comments "
     "disqus reply replies respond share sharing social related newsletter subscribe search login signup "
     "complementary contentinfo pagination widget".split())
+# Names that start or end so tell what a container goes with, such as has-sidebar and comments-open, not what it is.
+GOES_WITH = frozenset("has with no without show hide".split())
+STATES = frozenset("open opened closed enabled disabled allowed on off".split())
 TOP = frozenset({"html", "body"})
+# A container named like boiler-plate holds the main text if this share of its text is more than all text outside such
+# containers, and than LEAST_SHARE characters. If only it has a title or an article, all its text counts.
+SHARE_OF_NAMED = 0.05
+LEAST_SHARE = 10
 # A container's text counts this much for the one around it.
 FROM_INSIDE = 0.9
 # The container around the best one is taken if it adds no more than this share, such as a title.
 ADDED = 0.25
 
 
+def named_boiler_plate(names: str) -> bool:
+    """Whether one of the lower-case class names, ids and roles marks boiler-plate."""
+    for name in names.split():
+        parts = [part for part in re.split(r"[^a-z]+", name) if part]
+        if not LEFT_OUT_NAMES.isdisjoint(parts) and parts[0] not in GOES_WITH and parts[-1] not in STATES:
+            return True
+    return False
+
+
 class Page:
     """The containers of a page, and the blocks of text in them, in page order."""
 
     def __init__(self, html: str):
         self.parents, self.paths, self.tags = [-1], [""], [""]
         self.blocks: list[tuple[int, str]] = []
+        self.named = [0]  # the innermost container around each that is named like boiler-plate; 0 is none
+        self.titled: set[int] = set()  # those of ``named`` with a title or an article
         self._read(html)
+        self._leave_out()
 
     def _read(self, html: str) -> None:
         stack, left_out, parts, at = [0], 0, [], 0
@@ -78,6 +99,8 @@ class Page:
             if not left_out:
                 end_block()
             if tag not in CONTAINERS:
+                if tag == "h1" and not left_out:
+                    self.titled.add(self.named[stack[-1]])
                 continue
             if closing:
                 depth = next((d for d in range(len(stack) - 1, 0, -1) if self.tags[stack[d]] == tag), 0)
@@ -93,13 +116,32 @@ class Page:
                 self.paths.append(f"{self.paths[stack[-1]]}/{step}")
                 self.tags.append(tag)
                 stack.append(len(self.parents) - 1)
-                if not left_out and (tag in LEFT_OUT_TAGS or tag not in TOP and not LEFT_OUT_NAMES.isdisjoint(
-                        re.split(r"[^a-z]+", names))):
+                is_named = tag == "form" or tag not in TOP and named_boiler_plate(names)
+                self.named.append(stack[-1] if is_named else self.named[self.parents[-1]])
+                if left_out:
+                    continue
+                if tag in LEFT_OUT_TAGS:
                     left_out = len(stack) - 1
+                elif tag == "main" or tag == "article" and not is_named:
+                    self.titled.add(self.named[-1])
         if not left_out:
             parts.append(html[at:])
             end_block()
 
+    def _leave_out(self) -> None:
+        """Drop the blocks of containers named like boiler-plate that do not hold the main text."""
+        held: dict[int, float] = defaultdict(float)
+        for container, text in self.blocks:
+            held[self.named[container]] += len(text)
+        outside, kept = held.pop(0, 0.0), {0}
+        shares = {c: size * (1 if c in self.titled and 0 not in self.titled else SHARE_OF_NAMED) for c, size in held.items()}
+        for container in sorted(shares, key=lambda c: (-shares[c], c)):
+            if shares[container] <= max(outside, LEAST_SHARE):
+                break
+            kept.add(container)
+            outside += held[container]
+        self.blocks = [block for block in self.blocks if self.named[block[0]] in kept]
+
     def best(self) -> tuple[int, float]:
         """The container with the main text, and its score."""
         held = [0.0] * len(self.parents)

@@ -180,3 +180,14 @@ def test_quality_rules_judge_single_documents_of_rare_languages(spark):
     model = vocabulary("piece_bpe_32k.model")
     assert [r.doc_id for r in quality.keep_good_documents(docs, model).collect()] == [1]
     assert not quality.keep_good_documents(docs.where("doc_id = 2"), model).collect()
+
+
+@pytest.mark.parametrize("opening, closing", [
+    ("<div id='content' class='has-sidebar'>", "</div>"), ("<article class='post comments-open'>", "</article>"),
+    ("<main class='with-header'>", "</main>"), ("<div class='widget'><div>", "</div></div>"), ("<form id='page'>", "</form>"),
+    ("<div class='content-sidebar-wrap'><article>", "</article></div>")])
+def test_page_text_in_containers_named_like_boiler_plate(opening, closing):
+    story = "The river rose in the night and by the morning the lower town stood under water. " * 8
+    page = main_text.Page(f"""<body><div class="menu">Home News Sport</div>{opening}<h1>Flood</h1><p>{story}</p>
+        <div class="share">Share this</div>{closing}<div class="sidebar"><p>Other stories of the day</p></div><p>(c) 2020</p>""")
+    assert page.main_text(None) == f"Flood\n\n{story.strip()}"
