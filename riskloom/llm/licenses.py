@@ -1,8 +1,9 @@
 """License scans: known phrases, and license notices matched against marked-up templates.
 
-A template is a notice's wording with two kinds of markup, as license lists
-publish them: ``<<optional>> ... <</optional>>`` may be missing, and
-``<<any N>>`` stands for up to N words of the licensor's own (names, years).
+A template is the whole wording of a license or notice with markup, as license
+lists publish them: ``<<optional>> ... <</optional>>`` may be missing, one side
+of ``<<either>> ... <<or>> ... <</either>>`` stands there, and ``<<any N>>`` stands
+for up to N words of the licensor's own (names, years).
 Each template compiles into an automaton over words. A text matches where every
 mandatory word stands in order, with nothing in between that the markup does not allow.
 Case and punctuation are ignored, as matching guidelines for licenses ask.
@@ -24,25 +25,61 @@ LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-# Wording of public license notices.
+# Parts that several licenses share.
+MIT_GRANT = """<<optional>>Copyright (c) <<any 12>><</optional>> Permission is hereby granted, free of charge, to any person
+    obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without
+    restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or
+    sell copies of the Software, and to permit persons to whom the Software is furnished to do so"""
+MIT_NOTICE_KEPT = """, subject to the following conditions: The above copyright notice and this permission notice
+    <<optional>>(including the next paragraph)<</optional>> shall be included in all copies or substantial portions of the Software."""
+MIT_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+    THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND <<either>>NONINFRINGEMENT<<or>>NON-INFRINGEMENT<</either>>.
+    IN NO EVENT SHALL <<any 12>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+    OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE"""
+ISC_GRANT = """Permission to use, copy, modify, and<<optional>>/or<</optional>> distribute this software for any purpose with or
+    without fee is hereby granted"""
+ISC_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND <<any 12>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+    IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<any 12>> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+    CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+    NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE"""
+
+# Wording of public licenses and license notices.
 TEMPLATES = {
-    "mit": """<<optional>>Copyright (c) <<any 12>><</optional>> Permission is hereby granted, free of charge, to any
-        person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the
-        Software without restriction""",
+    "mit": MIT_GRANT + MIT_NOTICE_KEPT + MIT_WARRANTY,
+    "mit-0": MIT_GRANT + ". " + MIT_WARRANTY,
+    "json": MIT_GRANT + MIT_NOTICE_KEPT + " The Software shall be used for Good, not Evil. " + MIT_WARRANTY,
     "mit-notice": """<<optional>>This <<any 3>> is<</optional>> <<optional>>released<</optional>>
         <<optional>>licensed<</optional>> <<optional>>distributed<</optional>> under the <<optional>>terms of
         the<</optional>> MIT <<optional>>open source<</optional>> License""",
     "apache-2": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use <<any 4>> except in
-        compliance with the License""",
-    "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-        that the following conditions are met""",
+        compliance with the License. You may obtain a copy of the License at <<any 12>> Unless required by applicable law or agreed
+        to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS
+        OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations
+        under the License""",
+    "bsd": """Redistribution and use <<optional>>of this software<</optional>> in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met: <<optional>>1.<</optional>>
+        <<optional>>a.<</optional>> Redistributions of source code must retain the above copyright notice, this list of conditions and
+        the following disclaimer. <<optional>>2.<</optional>> <<optional>>b.<</optional>> Redistributions in binary form must
+        reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution. <<optional>><<optional>>3.<</optional>> All advertising materials mentioning
+        features or use of this software must display the following acknowledgement: This product includes software developed by
+        <<any 20>><</optional>> <<optional>><<optional>>3.<</optional>> <<optional>>4.<</optional>> <<optional>>c.<</optional>>
+        <<either>>Neither the <<any 20>> nor the names of <<any 12>><<or>>The <<any 12>> may not<<or>>The names of <<any 12>> may
+        not<</either>> <<optional>>may<</optional>> be used to endorse or promote products derived from this software without
+        specific prior written permission.<</optional>> THIS SOFTWARE IS PROVIDED BY <<any 20>> "AS IS" AND ANY EXPRESS OR IMPLIED
+        WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+        ARE DISCLAIMED. IN NO EVENT SHALL <<any 20>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+        CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR
+        PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR
+        TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+        POSSIBILITY OF SUCH DAMAGE""",
     "gpl": """under the terms of the GNU <<optional>>Lesser<</optional>> <<optional>>Affero<</optional>> General Public
         License as published by the Free Software Foundation""",
     "cc-by": """licensed under a Creative Commons Attribution <<optional>>Share Alike<</optional>>
         <<optional>>ShareAlike<</optional>> <<any 2>> <<optional>>International<</optional>> License""",
     "cc-by-nc": """licensed under a Creative Commons Attribution NonCommercial <<any 4>> License""",
-    "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted""",
+    "isc": ISC_GRANT + """, provided that the above copyright notice and this permission notice appear in all copies. """ + ISC_WARRANTY,
+    "0bsd": ISC_GRANT + ". " + ISC_WARRANTY,
 }
 # A notice that names a license stands for it.
 LABEL_OF = {"mit-notice": "mit"}
@@ -57,15 +94,27 @@ class TokenAutomaton:
     """An automaton over words; state k waits for ``words[k]`` or follows a free move."""
 
     def __init__(self, template: str):
-        self.moves: list[tuple[str, int]] = []  # (word, next state); "" is any word
+        self.moves: list[tuple[str | None, int]] = []  # (word, next state); "" is any word, None is no word
         self.free: dict[int, list[int]] = {}
         opened: list[int] = []
+        sides: list[list[int]] = []  # where the sides of each open choice end
         self.needed: set[str] = set()
-        for markup, count, word in re.findall(r"<<(/?optional|any (\d+))>>|([^\s<]+)", template):
+        for markup, count, word in re.findall(r"<<(/?optional|/?either|or|any (\d+))>>|([^\s<]+)", template):
             if markup == "optional":
                 opened.append(len(self.moves))
             elif markup == "/optional":
                 self.free.setdefault(opened.pop(), []).append(len(self.moves))
+            elif markup == "either":
+                opened.append(len(self.moves))
+                sides.append([])
+            elif markup == "or":
+                sides[-1].append(len(self.moves))
+                self.moves.append((None, 0))  # no word leads from one side into the next
+                self.free.setdefault(opened[-1], []).append(len(self.moves))
+            elif markup == "/either":
+                opened.pop()
+                for end in sides.pop():
+                    self.free.setdefault(end, []).append(len(self.moves))
             elif markup:
                 after = len(self.moves) + int(count)
                 for state in range(len(self.moves), after):

@@ -11,9 +11,38 @@ from riskloom.llm import hamming, licenses, main_text, mixing, personal_data, qu
 from riskloom.llm.queries import vocabulary
 
 
+MIT_RIGHTS = (", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
+              "the Software, and to permit persons to whom the Software is furnished to do so")
+MIT_KEEP = (", subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all copies or "
+            "substantial portions of the Software.\n\n")
+MIT_AS_IS = ("THE SOFTWARE IS PROVIDED 'AS IS', WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
+             "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE "
+             "FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
+             "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.")
+MIT_REST = MIT_RIGHTS + MIT_KEEP + MIT_AS_IS
+
+
+def test_licenses_with_the_same_opening_are_told_apart():
+    opening = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+               "files (the 'Software'), to deal in the Software without restriction")
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    isc_as_is = ("THE SOFTWARE IS PROVIDED 'AS IS' AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED "
+                 "WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR "
+                 "CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, "
+                 "NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.")
+    kept = ", provided that the above copyright notice and this permission notice appear in all copies. "
+    texts = {opening + MIT_REST: "mit", opening + MIT_RIGHTS + ". " + MIT_AS_IS: "mit-0",
+             opening + MIT_RIGHTS + MIT_KEEP + "The Software shall be used for Good, not Evil. " + MIT_AS_IS: "json",
+             isc + kept + isc_as_is: "isc", isc + ". " + isc_as_is: "0bsd",
+             opening: "", isc: "", opening + MIT_REST.replace("sublicense", "never sublicense"): "",
+             opening + MIT_REST.replace("NONINFRINGEMENT", "NON-INFRINGEMENT"): "mit", opening + MIT_REST.replace("NONINFRINGEMENT", "PEACE"): ""}
+    scanner = licenses.LicenseScanner(licenses.PHRASES, licenses.TEMPLATES)
+    assert [scanner.scan(text)[5] for text in texts] == list(texts.values())
+
+
 def test_license_labels(spark):
     mit = ("Copyright (c) 2020 Some Body\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software "
-           "and associated documentation files (the 'Software'), to deal in the Software without restriction")
+           "and associated documentation files (the 'Software'), to deal in the Software without restriction" + MIT_REST)
     texts = ["Released under the MIT License. under the mit license", mit, mit.replace("free of charge", "for money"),
              "cc-by-nc 4.0", "Apache License, Version 2.0", None, "", "mit sich und der welt"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("labels", F.lit(1))
