@@ -47,6 +47,7 @@ LEAST_ENTROPY_SHARE = 0.45
 MOST_ENTROPY = 11.0
 MEASURES = ("chars_per_token", "byte_share", "entropy")
 LONGEST_CLASS = 12
+AT_ONCE = 500  # texts whose words are held as lists together
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 FERTILITY = "n_tokens long, chars_per_token double, byte_share double, entropy double"
@@ -111,7 +112,9 @@ def token_fertility(text: Column, model: bytes) -> Column:
     """A struct of the vocabulary's measures of a text; ``model`` is a SentencePiece file's content."""
     @F.pandas_udf(FERTILITY)
     def measures(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(_fertility([text or "" for text in texts], model),
+        found = [one for start in range(0, len(texts), AT_ONCE)
+                 for one in _fertility([text or "" for text in texts.iloc[start:start + AT_ONCE]], model)]
+        return pd.DataFrame(found,
                             columns=[part.split()[0] for part in FERTILITY.split(", ")])
     return measures.asNondeterministic()(text)  # as above
 

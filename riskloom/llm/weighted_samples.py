@@ -26,10 +26,10 @@ SAMPLES = 64
 DIGITS = 4  # hexadecimal digits of a fingerprint for each sample
 
 
-def _uniforms(word: Column, number: int) -> tuple[Column, Column]:
-    """Two numbers strictly between 0 and 1."""
-    bits = F.xxhash64(word, F.lit(number))
-    return tuple((half + F.lit(0.5)) / F.lit(float(1 << 32)) for half in (bits.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(bits, 32)))
+def _uniforms(word: Column, number: int) -> tuple[Column, Column, Column]:
+    """Three numbers strictly between 0 and 1, from 21 bits of a hash each."""
+    bits = F.xxhash64(word.bitwiseXOR(number))
+    return tuple((F.shiftrightunsigned(bits, shift).bitwiseAND(0x1FFFFF) + F.lit(0.5)) * F.lit(2.0 ** -21) for shift in (0, 21, 42))
 
 
 def _arrival(word: Column, log_weight: Column, number: int) -> Column:
@@ -41,9 +41,9 @@ def _arrival(word: Column, log_weight: Column, number: int) -> Column:
     first one's share of it, which leaves c * v * exp(-r * t): words that occur
     once have level 0 and need a single logarithm.
     """
-    (u, v), (p, q) = _uniforms(word, 2 * number), _uniforms(word, 2 * number + 1)
-    lowest, r = -F.ln(p * q) * v, -F.ln(u * v)
-    return F.when(log_weight == 0, lowest).otherwise(lowest * F.exp(-r * F.floor((log_weight - F.ln(u)) / r)))
+    (p, q, v), (u, _, _) = _uniforms(word, 2 * number), _uniforms(word, 2 * number + 1)
+    r = -F.ln(u * v)
+    return -F.ln(p * q) * v * F.when(log_weight == 0, F.lit(1.0)).otherwise(F.exp(-r * F.floor((log_weight - F.ln(u)) / r)))
 
 
 def count_words(texts: DataFrame, keys: list[str], text_column: str) -> DataFrame:
