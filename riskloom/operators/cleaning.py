@@ -158,7 +158,7 @@ def cleaning_summary(lines: DataFrame, chosen: DataFrame) -> DataFrame:
 def missing_universe_tickers(lines: DataFrame, universe: DataFrame) -> DataFrame:
     """Universe stocks without a single landed line."""
     return (universe.select(F.col("ticker").alias("Ticker"), F.col("sector").alias("Sector"))
-            .join(lines.select("Ticker"), "Ticker", "left_anti"))
+            .join(lines.select("Ticker").distinct(), "Ticker", "left_anti"))
 
 
 def latest_clean_close(clean: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ def clean_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     layout = _layout(spark, "clean")
     R.ingest_stage(tables, layout)
     R.clean_stage(spark, tables.universe, layout)
+    R.wide_stage(spark, layout)
     return files.read_table(spark, layout.path("clean_prices")).select(
         "Date", "Ticker", "Sector", "Open", "High", "Low", "Close", "AdjClose", "Volume")
 

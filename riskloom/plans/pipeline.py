@@ -1,8 +1,14 @@
 """The lazily assembled chain from landed bars to metrics.
 
 ``Pipeline`` names each stage once; every query reuses these DataFrames, so
-the plan Spark optimises is the same whichever output is asked for. Nothing
-is collected: each property is a lazy DataFrame.
+the plan Spark optimises is the same whichever output is asked for.
+
+The calendar, the benchmark, the portfolio and the guards all branch from the
+clean bars and their returns. These two panels are therefore written once, to a
+fresh folder of the session's checkpoint location, and read back: landed lines
+are cleaned once, however many branches a query has, and a lost executor does
+not clean them again. Each ``Pipeline`` writes its own, so no query answers from
+tables that have changed since it was asked.
 """
 
 from __future__ import annotations
@@ -14,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import PORTFOLIO_TICKER
 from riskloom.operators import calendar, cleaning, portfolio
+from riskloom.session import scratch_dir
 from riskloom.sources.tables import Tables, read_tables
 
 
@@ -59,14 +66,20 @@ class Pipeline:
         """
         return cleaning.of_priced_series(cleaning.keep_first(self.in_range), self.tables.universe)
 
+    @property
+    def clean_once(self) -> DataFrame:
+        """Clean bars as a lazy plan, for results that need a single pass over them."""
+        return cleaning.clean_bars(self.chosen, self.tables.universe)
+
     @cached_property
     def clean(self) -> DataFrame:
-        """Clean bars: the calendar, returns and reports all branch from here.
+        """Clean bars, written and read back."""
+        return self._written(self.clean_once, "clean-bars")
 
-        Nothing is persisted: a lazy result outlives this object, and a cache
-        behind it would answer later queries from tables that have changed.
-        """
-        return cleaning.clean_bars(self.chosen, self.tables.universe)
+    def _written(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{scratch_dir(self.spark, name)}/panel"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -74,8 +87,8 @@ class Pipeline:
 
     @cached_property
     def returns(self) -> DataFrame:
-        """Daily returns of stocks and benchmark."""
-        return calendar.daily_returns(self.clean, self.calendar)
+        """Daily returns of stocks and benchmark, written and read back."""
+        return self._written(calendar.daily_returns(self.clean, self.calendar), "returns")
 
     @cached_property
     def stock_returns(self) -> DataFrame:

@@ -23,7 +23,6 @@ from riskloom.operators import (
     rolling,
     star,
 )
-from riskloom.functions.frames import attach_one_row
 from riskloom.plans.jobs import metrics_at_mid_history
 from riskloom.plans.pipeline import Pipeline
 from riskloom.sources.tables import read_download_runs, read_raw_price_bars
@@ -35,11 +34,6 @@ def _p(spark: SparkSession, base_dir: str) -> Pipeline:
 
 # Cleaning and calendar ------------------------------------------------------
 
-def ingested_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed lines of universe stocks and the benchmark inside their run's range."""
-    return _p(spark, base_dir).lines
-
-
 def exact_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.dedup_exact(_p(spark, base_dir).lines)
 
@@ -62,7 +56,7 @@ def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_price_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _p(spark, base_dir).clean
+    return _p(spark, base_dir).clean_once
 
 
 def common_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,7 +68,7 @@ def calendar_shrinkage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_close(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.latest_clean_close(_p(spark, base_dir).clean)
+    return cleaning.latest_clean_close(_p(spark, base_dir).clean_once)
 
 
 def aligned_price_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -224,9 +218,8 @@ def correlation_with_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
 def first_ticker_rolling_variance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rolling variance report for the stock whose ticker sorts first."""
     p = _p(spark, base_dir)
-    facts = star.fact_prices(p.clean, p.returns)
-    first = attach_one_row(facts, facts.agg(F.min("Ticker").alias("first")))
-    return rolling.rolling_variance(first.filter(F.col("Ticker") == F.col("first")))
+    first = calendar.stock_returns(p.clean).agg(F.min("Ticker").alias("first")).scalar()
+    return rolling.rolling_variance(star.fact_prices(*(df.filter(F.col("Ticker") == first) for df in (p.clean, p.returns))))
 
 
 def all_rolling_variance(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def ingest_stage(tables: Tables, layout: Layout) -> None:
 
 
 def clean_stage(spark: SparkSession, universe: DataFrame, layout: Layout) -> None:
-    """Clean bars, their audit, missing tickers, and wide aligned prices and returns."""
+    """Clean bars, their audit and the universe tickers without lines."""
     lines = files.read_landed(spark, layout.landing)
     chosen = cleaning.keep_first(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -55,6 +55,10 @@ def clean_stage(spark: SparkSession, universe: DataFrame, layout: Layout) -> Non
         chosen.unpersist()
     files.write_table(cleaning.missing_universe_tickers(lines, universe),
                       layout.path("missing_universe_tickers"))
+
+
+def wide_stage(spark: SparkSession, layout: Layout) -> None:
+    """Wide tables of aligned prices and returns, a column per ticker."""
     clean = files.read_table(spark, layout.path("clean_prices"))
     aligned = calendar.aligned_bars(clean, calendar.align_calendar(clean)).select(
         "Ticker", "Date", "AdjClose").persist(StorageLevel.MEMORY_AND_DISK)
@@ -172,6 +176,7 @@ def refresh(spark: SparkSession, tables: Tables, layout: Layout) -> DataFrame:
     """Run the whole chain and return the stored sector Sharpe leaderboard."""
     ingest_stage(tables, layout)
     clean_stage(spark, tables.universe, layout)
+    wide_stage(spark, layout)
     metrics_stage(spark, tables.universe, layout)
     eda_stage(spark, layout)
     export_stage(spark, tables, layout)

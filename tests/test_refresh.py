@@ -54,6 +54,7 @@ def test_wide_tables_hold_more_tickers_than_the_pivot_limit(spark):
     try:
         R.ingest_stage(tables, layout)
         R.clean_stage(spark, tables.universe, layout)
+        R.wide_stage(spark, layout)
     finally:
         spark.conf.set("spark.sql.pivotMaxValues", limit)
     tickers = {r.Ticker for r in files.read_table(spark, layout.path("clean_prices")).select("Ticker").distinct().collect()}
