@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 
 # Ticker of the market benchmark series; it is priced and aligned like a stock
 # but never counted as one.
@@ -15,10 +15,33 @@ PORTFOLIO_SECTOR = "Portfolio"
 # Annual risk-free rate and trading periods per year.
 RISK_FREE_RATE = 0.045
 PERIODS_PER_YEAR = 252
-# Per-period risk-free rate, compounded: (1 + rf)^(1/N) - 1.
-DAILY_RISK_FREE = (1.0 + RISK_FREE_RATE) ** (1.0 / PERIODS_PER_YEAR) - 1.0
-SQRT_PERIODS = math.sqrt(PERIODS_PER_YEAR)
-# Confidence levels of historical value at risk.
+# Confidence levels of historical value at risk; expected shortfall uses the first.
 VAR_LEVELS = (0.95, 0.99)
 # Trailing calendar-day span of the rolling variance report.
 ROLLING_VARIANCE_DAYS = 28
+
+
+@dataclass(frozen=True)
+class MetricSettings:
+    """What a risk report assumes: annual risk-free rate, periods a year and value-at-risk levels."""
+
+    risk_free_rate: float = RISK_FREE_RATE
+    periods_per_year: int = PERIODS_PER_YEAR
+    var_levels: tuple[float, ...] = VAR_LEVELS
+
+    @property
+    def risk_free_per_period(self) -> float:
+        """The rate that compounds to the annual one."""
+        return (1.0 + self.risk_free_rate) ** (1.0 / self.periods_per_year) - 1.0
+
+    def tail(self, level: float) -> float:
+        """The probability of a loss beyond value at risk, free of rounding noise."""
+        return round(1.0 - level, 12)
+
+
+def tail_column(measure: str, level: float) -> str:
+    """Column name of a daily tail measure: VaR_95_Daily, VaR_97_5_Daily."""
+    return f"{measure}_{f'{100 * level:.10g}'.replace('.', '_')}_Daily"
+
+
+DEFAULT_SETTINGS = MetricSettings()

@@ -125,11 +125,11 @@ returns AS (
 def unpivot_by_ticker(wide: DataFrame, value: str, tickers: list[str] | None = None) -> DataFrame:
     """Wide (Date, one column per ticker) back to long (Date, Ticker, value).
 
-    ``tickers`` picks the columns to melt (default: every column but Date);
-    cells without a value are dropped, as the long tables never hold them.
+    ``tickers`` picks the columns to melt (default: every column but Date and
+    the benchmark's). An empty cell gives a row without a value.
     """
-    cols = tickers if tickers is not None else [c for c in wide.columns if c != "Date"]
-    # tickers such as "BRK.B" must be quoted to be read as one column name
-    quoted = [F.col("`" + c.replace("`", "``") + "`") for c in cols]
-    long = wide.unpivot("Date", quoted, "Ticker", value)
-    return long.filter(F.col(value).isNotNull()).select("Date", "Ticker", value)
+    cols = tickers if tickers is not None else [c for c in wide.columns if c not in ("Date", BENCHMARK)]
+    # columns are renamed by place, as tickers may hold dots or differ only in case
+    place = {c: f"c{i}" for i, c in enumerate(wide.columns)}
+    cells = F.array(*(F.struct(F.lit(c).alias("Ticker"), F.col(place[c]).alias(value)) for c in cols))
+    return wide.toDF(*place.values()).select(F.col(place["Date"]).alias("Date"), F.inline(cells))

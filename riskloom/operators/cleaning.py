@@ -90,6 +90,12 @@ def keep_first(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return chosen.select("Ticker", "Date", *[F.col(f"b.{c}").alias(c) for c in payload])
 
 
+def first_in_file(lines: DataFrame) -> DataFrame:
+    """One line per (Ticker, Date): the first in file order, by ``Seq``. Lines without a date are left out."""
+    chosen = lines.filter(F.col("Date").isNotNull()).groupBy("Ticker", "Date").agg(F.min_by(F.struct(*BAR_COLUMNS), "Seq").alias("b"))
+    return chosen.select("Ticker", "Date", "b.*")
+
+
 def dedup_keep_first(lines: DataFrame) -> DataFrame:
     """The chosen line per (Ticker, Date) with its run and line number."""
     return keep_first(lines).select("Ticker", "Date", *BAR_COLUMNS, "RunId", "LineNo")

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.config import DEFAULT_SETTINGS, MetricSettings, tail_column
 from riskloom.functions.metrics import (
     annualize_growth,
     annualized_volatility,
@@ -23,9 +24,16 @@ from riskloom.functions.metrics import (
     sharpe_ratio,
 )
 
-METRIC_COLUMNS = ("AnnualizedReturn", "AnnualizedVolatility", "SharpeRatio", "Beta", "Alpha",
-                  "VaR_95_Daily", "VaR_99_Daily", "CVaR_95_Daily", "MaxDrawdown",
-                  "MaxDrawdownDurationDays")
+
+
+def metric_columns(settings: MetricSettings = DEFAULT_SETTINGS) -> tuple[str, ...]:
+    """The metrics' column names: ten with two value-at-risk levels."""
+    return ("AnnualizedReturn", "AnnualizedVolatility", "SharpeRatio", "Beta", "Alpha",
+            *(tail_column("VaR", level) for level in settings.var_levels),
+            tail_column("CVaR", settings.var_levels[0]), "MaxDrawdown", "MaxDrawdownDurationDays")
+
+
+METRIC_COLUMNS = metric_columns()
 
 
 def drawdown_columns(returns: DataFrame, keys: Sequence[str], r: str = "r") -> DataFrame:
@@ -48,13 +56,14 @@ def drawdown_columns(returns: DataFrame, keys: Sequence[str], r: str = "r") -> D
 
 
 def series_metrics(returns: DataFrame, keys: Sequence[str], benchmark: DataFrame | None,
-                   r: str = "r") -> DataFrame:
+                   r: str = "r", settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Ten metrics per series of ``returns`` (keys..., Date, r).
 
     ``benchmark`` is (Date, m), one row per calendar date, so it is broadcast
     to the returns. Without it, Beta and Alpha are null.
     """
     keys = list(keys)
+    var_columns = [tail_column("VaR", level) for level in settings.var_levels]
     data = returns.select(*keys, "Date", F.col(r).alias("r"))
     if benchmark is not None:
         data = data.join(F.broadcast(benchmark.select("Date", "m")), "Date", "left")
@@ -65,7 +74,7 @@ def series_metrics(returns: DataFrame, keys: Sequence[str], benchmark: DataFrame
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
     staged = drawdown_columns(data, keys).withColumns({
-        "q05": F.percentile(F.col("r"), 0.05).over(whole),
+        "tail_start": F.percentile(F.col("r"), settings.tail(settings.var_levels[0])).over(whole),
         "growth_paired": F.product(F.when(paired, 1 + F.col("r"))).over(upto),
         "growth_m": F.product(F.when(paired, 1 + F.col("m"))).over(upto),
     })
@@ -75,24 +84,25 @@ def series_metrics(returns: DataFrame, keys: Sequence[str], benchmark: DataFrame
         F.max_by("Growth", "Date").alias("growth_end"),
         F.max_by("growth_paired", "Date").alias("growth_paired_end"),
         F.max_by("growth_m", "Date").alias("growth_m_end"),
-        annualized_volatility(F.col("r")).alias("AnnualizedVolatility"),
-        sharpe_ratio(F.col("r")).alias("SharpeRatio"),
+        annualized_volatility(F.col("r"), settings).alias("AnnualizedVolatility"),
+        sharpe_ratio(F.col("r"), settings).alias("SharpeRatio"),
         capm_beta(F.col("r"), F.col("m")).alias("Beta"),
-        (-F.first("q05")).alias("VaR_95_Daily"),
-        (-F.percentile(F.col("r"), 0.01)).alias("VaR_99_Daily"),
-        (-F.avg(F.when(F.col("r") <= F.col("q05"), F.col("r")))).alias("tail_mean"),
+        (-F.first("tail_start")).alias(var_columns[0]),
+        *((-F.percentile(F.col("r"), settings.tail(level))).alias(name)
+          for level, name in zip(settings.var_levels[1:], var_columns[1:])),
+        (-F.avg(F.when(F.col("r") <= F.col("tail_start"), F.col("r")))).alias("tail_mean"),
         F.coalesce(F.min("Drawdown"), F.lit(0.0)).alias("MaxDrawdown"),
         F.coalesce(F.max("spell"), F.lit(0)).cast("long").alias("MaxDrawdownDurationDays"),
     )
-    ann_paired = annualize_growth(F.col("growth_paired_end"), F.col("n_paired"))
-    ann_m = annualize_growth(F.col("growth_m_end"), F.col("n_paired"))
+    ann_paired = annualize_growth(F.col("growth_paired_end"), F.col("n_paired"), settings)
+    ann_m = annualize_growth(F.col("growth_m_end"), F.col("n_paired"), settings)
     return agg.select(
         *keys,
         F.col("n").cast("long").alias("NumReturns"),
-        annualize_growth(F.col("growth_end"), F.col("n")).alias("AnnualizedReturn"),
+        annualize_growth(F.col("growth_end"), F.col("n"), settings).alias("AnnualizedReturn"),
         "AnnualizedVolatility", "SharpeRatio", "Beta",
-        F.when(F.col("Beta").isNotNull(), capm_alpha(ann_paired, ann_m, F.col("Beta"))).alias("Alpha"),
-        "VaR_95_Daily", "VaR_99_Daily",
-        F.coalesce(F.col("tail_mean"), F.col("VaR_95_Daily")).alias("CVaR_95_Daily"),
+        F.when(F.col("Beta").isNotNull(), capm_alpha(ann_paired, ann_m, F.col("Beta"), settings)).alias("Alpha"),
+        *var_columns,
+        F.coalesce(F.col("tail_mean"), F.col(var_columns[0])).alias(tail_column("CVaR", settings.var_levels[0])),
         "MaxDrawdown", "MaxDrawdownDurationDays",
     )

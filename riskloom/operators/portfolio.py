@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.config import BENCHMARK, PORTFOLIO_SECTOR, PORTFOLIO_TICKER
+from riskloom.config import BENCHMARK, DEFAULT_SETTINGS, PORTFOLIO_SECTOR, PORTFOLIO_TICKER, MetricSettings
 from riskloom.operators.calendar import benchmark_returns, stock_returns
-from riskloom.operators.metrics import METRIC_COLUMNS, series_metrics
+from riskloom.operators.metrics import metric_columns, series_metrics
 
 
 def portfolio_returns(returns: DataFrame) -> DataFrame:
@@ -47,6 +47,12 @@ def portfolio_daily_change(growth: DataFrame) -> DataFrame:
     )
 
 
+def series_arrays(series: DataFrame) -> DataFrame:
+    """(Ticker, r) with one row per series: its returns in date order, as many as the calendar has dates at most."""
+    dated = F.sort_array(F.collect_list(F.struct("Date", "r")))
+    return series.groupBy("Ticker").agg(dated.alias("dated")).select("Ticker", F.col("dated.r").alias("r"))
+
+
 def require_rows(df: DataFrame, witness: DataFrame, message: str) -> DataFrame:
     """``df`` that fails at execution time when ``witness`` has no rows.
 
@@ -71,18 +77,22 @@ def sector_of(universe: DataFrame) -> DataFrame:
     return universe.select(F.col("ticker").alias("Ticker"), F.col("sector").alias("Sector")).unionByName(port)
 
 
-def risk_metrics(returns: DataFrame, universe: DataFrame) -> DataFrame:
+def stock_and_portfolio_returns(returns: DataFrame) -> DataFrame:
+    """(Ticker, Date, r) of every stock and of the equal-weight portfolio."""
+    stocks = stock_returns(returns).select("Ticker", "Date", F.col("DailyReturn").alias("r"))
+    return stocks.unionByName(portfolio_returns(returns).select(
+        F.lit(PORTFOLIO_TICKER).alias("Ticker"), "Date", F.col("PortfolioReturn").alias("r")))
+
+
+def risk_metrics(returns: DataFrame, universe: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Ten metrics for every stock with returns and for the equal-weight portfolio.
 
     Stock and portfolio series go through one ``series_metrics`` pass; the
     result fails at run time when the benchmark has no returns.
     """
-    stocks = stock_returns(returns).select("Ticker", "Date", F.col("DailyReturn").alias("r"))
-    port = portfolio_returns(returns).select(
-        F.lit(PORTFOLIO_TICKER).alias("Ticker"), "Date", F.col("PortfolioReturn").alias("r"))
     bench = benchmark_returns(returns)
-    metrics = series_metrics(stocks.unionByName(port), ["Ticker"], bench)
-    out = metrics.join(sector_of(universe), "Ticker").select("Ticker", "Sector", *METRIC_COLUMNS)
+    metrics = series_metrics(stock_and_portfolio_returns(returns), ["Ticker"], bench, settings=settings)
+    out = metrics.join(sector_of(universe), "Ticker").select("Ticker", "Sector", *metric_columns(settings))
     return require_rows(out, bench, f"benchmark {BENCHMARK} has no returns")
 
 

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import audits
+from riskloom.config import DEFAULT_SETTINGS, PORTFOLIO_TICKER, MetricSettings
+from riskloom.operators import audits, calendar, cleaning, history, portfolio
+from riskloom.operators.metrics import METRIC_COLUMNS, series_metrics
+from riskloom.operators.weights import minimum_variance_weights
 from riskloom.plans import refresh as R
 from riskloom.plans.incremental import CuratedTable, merge_runs, read_published, resume_refresh
 from riskloom.plans.pipeline import Pipeline
@@ -133,3 +136,56 @@ def metrics_at_mid_history(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.unix_timestamp(F.min("loaded_at")) + F.unix_timestamp(F.max("loaded_at"))) / 2
     ).alias("k")).scalar()
     return metrics_as_of(spark, base_dir, mid)
+
+
+def metrics_for_range(spark: SparkSession, base_dir: str, start: str, end: str, settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Metrics from only the bars dated from ``start`` to before ``end``, under the given settings.
+
+    The range applies before cleaning and alignment: a stock without a clean
+    bar in it constrains no date.
+    """
+    t = read_tables(spark, base_dir)
+    dated = t.price_bars.filter((F.col("trade_date") >= F.lit(start).cast("date")) & (F.col("trade_date") < F.lit(end).cast("date")))
+    return Pipeline(Tables(dated, t.download_runs, t.universe, t.company_names), settings).metrics
+
+
+def recent_risk_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metrics from 2021 to mid-July 2026 with the standard rate, periods and levels."""
+    return metrics_for_range(spark, base_dir, "2021-01-01", "2026-07-18", MetricSettings(0.045, 252, (0.95, 0.99)))
+
+
+def bar_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every version of every bar with the time it was valid; return the history as written."""
+    path = f"{scratch_dir(spark, 'bar-history')}/history"
+    files.write_table(history.bar_version_history(Pipeline.from_dir(spark, base_dir).lines), path)
+    return files.read_table(spark, path)
+
+
+def minimum_variance_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The least variable long-only weights; writes them, and the portfolio's metrics beside the equal-weight one's."""
+    p, layout = Pipeline.from_dir(spark, base_dir), _layout(spark, "minimum-variance")
+    sectors = p.tables.universe.select(F.col("ticker").alias("Ticker"), F.col("sector").alias("Sector"))
+    files.write_table(minimum_variance_weights(p.stock_returns).join(sectors, "Ticker").select("Ticker", "Sector", "Weight"),
+                      layout.path("weights"))
+    weights = files.read_table(spark, layout.path("weights"))
+    weighted = p.stock_returns.join(weights, "Ticker").groupBy("Date").agg(F.sum(F.col("Weight") * F.col("DailyReturn")).alias("r"))
+    series = weighted.withColumn("Ticker", F.lit("MINIMUM_VARIANCE_PORTFOLIO")).unionByName(p.portfolio_returns.select(
+        "Date", F.col("PortfolioReturn").alias("r"), F.lit(PORTFOLIO_TICKER).alias("Ticker")))
+    files.write_table(series_metrics(series, ["Ticker"], p.benchmark).select("Ticker", *METRIC_COLUMNS), layout.path("metrics"))
+    return weights
+
+
+def metrics_from_ticker_files(spark: SparkSession, path: str, tickers: DataFrame, universe: DataFrame) -> DataFrame:
+    """The risk metrics from a folder of per-ticker CSV files; also writes the cleaning summary.
+
+    ``tickers`` (column Ticker) are the files that must be there.
+    """
+    layout = _layout(spark, "from-files")
+    lines = files.scan_ticker_files(spark, path, tickers)
+    files.write_table(cleaning.first_in_file(lines), layout.path("chosen"))
+    chosen = files.read_table(spark, layout.path("chosen"))
+    files.write_table(cleaning.cleaning_summary(lines, chosen), layout.path("cleaning_summary"))
+    files.write_table(cleaning.clean_bars(chosen, universe), layout.path("clean_prices"))
+    clean = files.read_table(spark, layout.path("clean_prices"))
+    files.write_table(calendar.daily_returns(clean, calendar.align_calendar(clean)), layout.path("daily_returns"))
+    return portfolio.risk_metrics(files.read_table(spark, layout.path("daily_returns")), universe)

@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import PORTFOLIO_TICKER
+from riskloom.config import DEFAULT_SETTINGS, PORTFOLIO_TICKER, MetricSettings
 from riskloom.operators import calendar, cleaning, portfolio
 from riskloom.session import scratch_dir
 from riskloom.sources.tables import Tables, read_tables
@@ -27,8 +27,9 @@ from riskloom.sources.tables import Tables, read_tables
 class Pipeline:
     """Stages of the analysis over one set of input tables."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, settings: MetricSettings = DEFAULT_SETTINGS):
         self.tables = tables
+        self.settings = settings
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str) -> Pipeline:
@@ -66,6 +67,11 @@ class Pipeline:
         """
         return cleaning.of_priced_series(cleaning.keep_first(self.in_range), self.tables.universe)
 
+    @cached_property
+    def marked(self) -> DataFrame:
+        """(Ticker, Date, Clean) of every chosen bar, written and read back."""
+        return self._written(self.chosen.select("Ticker", "Date", cleaning.good_price(F.col("AdjClose")).alias("Clean")), "marked-bars")
+
     @property
     def clean_once(self) -> DataFrame:
         """Clean bars as a lazy plan, for results that need a single pass over them."""
@@ -102,13 +108,18 @@ class Pipeline:
     def portfolio_returns(self) -> DataFrame:
         return portfolio.portfolio_returns(self.returns)
 
+    @cached_property
+    def return_arrays(self) -> DataFrame:
+        """Returns in date order, one row per stock and one for the portfolio."""
+        return portfolio.series_arrays(portfolio.stock_and_portfolio_returns(self.returns))
+
     @cached_property
     def growth(self) -> DataFrame:
         return portfolio.portfolio_vs_benchmark(self.returns)
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return portfolio.risk_metrics(self.returns, self.tables.universe)
+        return portfolio.risk_metrics(self.returns, self.tables.universe, self.settings)
 
     @cached_property
     def stock_metrics(self) -> DataFrame:

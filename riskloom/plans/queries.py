@@ -13,11 +13,14 @@ from riskloom.config import PORTFOLIO_TICKER
 from riskloom.operators import (
     approx,
     audits,
+    backtests,
     breakdowns,
     calendar,
     cleaning,
+    contributions,
     correlation,
     drawdown,
+    history,
     portfolio,
     reports,
     rolling,
@@ -260,6 +263,37 @@ def yearly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return breakdowns.calendar_year_metrics(_p(spark, base_dir).returns)
 
 
+# Backtests and contributions ---------------------------------------------------
+
+def rebalancing_strategies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Equal weights restored daily, monthly or never."""
+    return backtests.rebalancing_backtest(_p(spark, base_dir).stock_returns)
+
+
+def value_at_risk_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return backtests.var_backtest(_p(spark, base_dir).return_arrays)
+
+
+def ten_day_losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return backtests.simulate_horizon_losses(_p(spark, base_dir).return_arrays, horizon=10)
+
+
+def risk_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _p(spark, base_dir)
+    return contributions.portfolio_risk_contributions(p.stock_returns, p.tables.universe)
+
+
+def return_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _p(spark, base_dir)
+    return contributions.portfolio_return_contributions(p.stock_returns, p.tables.universe)
+
+
+def missing_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date ranges to download again, per universe stock."""
+    p = _p(spark, base_dir)
+    return history.redownload_plan(p.marked, p.tables.universe)
+
+
 # Approximate aggregates -------------------------------------------------------
 
 def approx_tail_risk(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -76,6 +76,59 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LANDED_COLUMNS)
 
 
+# Vendor files: one CSV per ticker, lines in the order in which they count.
+VENDOR_COLUMNS = {"Date": "Date", "Open": "Open", "High": "High", "Low": "Low", "Close": "Close",
+                  "AdjClose": "Adj Close", "Volume": "Volume", "Ticker": "Ticker"}
+VENDOR_SCHEMA = T.StructType([
+    T.StructField(VENDOR_COLUMNS[f.name], f.dataType) for name in VENDOR_COLUMNS for f in LANDED_SCHEMA.fields if f.name == name])
+VENDOR_OPTIONS = {**CSV_OPTIONS, "nullValue": ""}
+
+
+def _file_of(ticker: F.Column) -> F.Column:
+    return F.concat(F.translate(ticker, "^", ""), F.lit(".csv"))
+
+
+def write_ticker_files(lines: DataFrame, path: str) -> None:
+    """One CSV file with a header per ticker, named by the ticker without '^', newest delivery first.
+
+    A ticker's lines are written by one task, as a single file needs. Spark
+    names files itself, so each is renamed afterwards: one metadata operation a
+    ticker.
+    """
+    spark = lines.sparkSession
+    named = lines.select(*(F.col(own).alias(name) for own, name in VENDOR_COLUMNS.items()), "LoadedAt", "RunId", "LineNo",
+                         _file_of(F.col("Ticker")).alias(FILE_TICKER))
+    ordered = named.repartition(FILE_TICKER).sortWithinPartitions(
+        FILE_TICKER, F.desc("LoadedAt"), F.desc("RunId"), "LineNo").drop("LoadedAt", "RunId", "LineNo")
+    parts = f"{path.rstrip('/')}/_parts"  # hidden from readers
+    ordered.write.partitionBy(FILE_TICKER).options(**VENDOR_OPTIONS).csv(parts)
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    system = hadoop(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    for part in system.globStatus(hadoop(f"{parts}/{FILE_TICKER}=*/part-*")):
+        file_name = part.getPath().getParent().getName().split("=", 1)[1]
+        system.rename(part.getPath(), hadoop(f"{path.rstrip('/')}/{file_name}"))
+
+
+def scan_ticker_files(spark: SparkSession, path: str, tickers: DataFrame) -> DataFrame:
+    """Lines of the files of ``tickers`` (column Ticker) with ``Seq``, their order within a file.
+
+    A missing file is an error that names its ticker. A line's place is that of
+    its block in the file and its number among the lines Spark reads from that
+    block, so it holds however files are split and in whatever order they are read.
+    """
+    landed = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path).select(
+        F.col("_metadata.file_name").alias("file"))
+    missing = tickers.select("Ticker", _file_of(F.col("Ticker")).alias("file")).join(landed, "file", "left_anti")
+    first = missing.agg(F.min("Ticker")).first()[0]
+    if first is not None:
+        raise FileNotFoundError(f"no price file for {first}")
+    lines = (spark.read.schema(VENDOR_SCHEMA).options(**VENDOR_OPTIONS).option("mode", "FAILFAST")
+             .option("pathGlobFilter", "*.csv").csv(path))
+    placed = lines.select(*(F.col(f"`{name}`").alias(own) for own, name in VENDOR_COLUMNS.items()), F.struct(
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")).alias("Seq"))
+    return placed.join(tickers.select("Ticker"), "Ticker", "left_semi")
+
+
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 

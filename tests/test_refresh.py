@@ -110,7 +110,15 @@ def test_unpivot_inverts_pivot(spark):
     p = Pipeline.from_dir(spark, data_dir("odd"))
     wide = calendar.pivot_by_ticker(p.returns, "DailyReturn")
     long = calendar.unpivot_by_ticker(wide, "DailyReturn")
-    assert sorted(_rows(long.select("Ticker", "Date", "DailyReturn"))) == sorted(_rows(p.returns))
+    assert sorted(_rows(long.select("Ticker", "Date", "DailyReturn"))) == sorted(_rows(p.stock_returns))
+
+
+def test_unpivot_keeps_empty_cells_and_odd_names(spark):
+    from riskloom.operators import calendar
+
+    wide = spark.createDataFrame([(1, 0.5, 1.5, None, 9.0), (2, None, 2.5, 3.5, 9.0)], "Date int, `a.b` double, ab double, AB double, `^BMK1` double")
+    assert sorted(_rows(calendar.unpivot_by_ticker(wide, "r")), key=str) == sorted(
+        [(1, "a.b", 0.5), (1, "ab", 1.5), (1, "AB", None), (2, "a.b", None), (2, "ab", 2.5), (2, "AB", 3.5)], key=str)
 
 
 def test_wide_correlation_matrix_is_symmetric(spark):
@@ -120,3 +128,50 @@ def test_wide_correlation_matrix_is_symmetric(spark):
     m = correlation_matrix(fact_correlation(p.stock_returns)).toPandas().set_index("TickerA")
     assert list(m.index) == list(m.columns)
     assert ((m - m.T).abs().max().max()) < 1e-12
+
+
+def test_metrics_from_ticker_files_however_they_are_split(spark):
+    from riskloom.plans.jobs import metrics_from_ticker_files
+
+    p = Pipeline.from_dir(spark, data_dir("sf0.001"))
+    folder = tempfile.mkdtemp(prefix="vendor-") + "/csv"
+    files.write_ticker_files(p.lines, folder)
+    tickers = p.lines.select("Ticker").distinct()
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")  # several tasks read each file
+    try:
+        got = _rows(metrics_from_ticker_files(spark, folder, tickers, p.tables.universe))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert_rows_match(got, _rows(p.metrics), rel=1e-9, sort_cols=[0])
+    more = tickers.unionByName(spark.createDataFrame([("NO.SUCH",)], "Ticker string"))
+    with pytest.raises(FileNotFoundError, match="NO.SUCH"):
+        metrics_from_ticker_files(spark, folder, more, p.tables.universe)
+
+
+def test_metrics_for_a_range(spark):
+    from riskloom.plans.jobs import metrics_for_range
+
+    folder = data_dir("sf0.001")
+    whole = Pipeline.from_dir(spark, folder).metrics
+    assert_rows_match(_rows(metrics_for_range(spark, folder, "1900-01-01", "2100-01-01")), _rows(whole), sort_cols=[0])
+    part = metrics_for_range(spark, folder, "2026-03-01", "2026-06-01")
+    assert 0 < part.count() <= whole.count()
+    with pytest.raises(Exception, match="has no returns"):
+        metrics_for_range(spark, folder, "1900-01-01", "1900-02-01").collect()
+
+
+def test_a_query_answers_from_the_tables_as_they_are_now(spark):
+    import shutil
+
+    from riskloom.plans import queries as Q
+
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in ("price_bars", "download_runs", "universe", "company_names"):
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", f"{folder}/{name}.parquet")
+    before = Q.sharpe_leaderboard(spark, folder).count()
+    stocks = spark.read.parquet(f"{data_dir('sf0.001')}/universe.parquet").toPandas()
+    kept = stocks[stocks.ticker != Q.sharpe_leaderboard(spark, folder).first().Ticker]
+    kept.to_parquet(f"{folder}/universe.parquet")
+    spark.catalog.refreshByPath(folder)
+    assert Q.sharpe_leaderboard(spark, folder).count() == before - 1
