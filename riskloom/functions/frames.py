@@ -98,3 +98,30 @@ def ordered_row_number(df: DataFrame, order: list[Column], name: str,
     local = F.col(_ROW_ID) - F.shiftleft(F.col(_PART), _PART_SHIFT)
     return marked.join(F.broadcast(offsets), _PART).select(
         *df.columns, (F.col(_OFFSET) + local + 1).cast("long").alias(name))
+
+
+def number_in_group(df: DataFrame, group: str, order: list[Column], name: str, rows_bound: int | None = None,
+                    single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Append ``name``: the 1-based position of each row in its group; ``order`` must be unique within a group.
+
+    Groups that fit in one task are numbered by a window. With more rows, all
+    rows are numbered over ranges that cut through groups, and each group's
+    first number is subtracted.
+    """
+    if (df.count() if rows_bound is None else rows_bound) <= single_task_rows:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("long"))
+    numbered = ordered_row_number(df, [F.col(group), *order], name, single_task_rows=0)
+    starts = numbered.groupBy(group).agg((F.min(name) - 1).alias(_OFFSET))
+    return lookup_join(numbered, starts, group, salt_of=[name]).withColumn(name, F.col(name) - F.col(_OFFSET)).select(*df.columns, name)
+
+
+def rank_in_group(df: DataFrame, group: str, value: str, tie_break: str, name: str, rows_bound: int | None = None,
+                  single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Append ``name``: the rank of ``value`` in its group, greatest first and nulls last; equal values share a rank."""
+    order = F.col(value).desc_nulls_last()
+    if (df.count() if rows_bound is None else rows_bound) <= single_task_rows:
+        return df.withColumn(name, F.rank().over(Window.partitionBy(group).orderBy(order)).cast("long"))
+    numbered = number_in_group(df, group, [order, F.col(tie_break)], _ROW_ID, single_task_rows=0).withColumn(
+        _PART, F.coalesce(F.col(value).cast("string"), F.lit("")))  # joins by value must match nulls
+    firsts = numbered.groupBy(group, _PART).agg(F.min(_ROW_ID).alias(name))
+    return lookup_join(numbered, firsts, [group, _PART], salt_of=[tie_break]).select(*df.columns, name)

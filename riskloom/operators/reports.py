@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import PORTFOLIO_TICKER
-from riskloom.functions.frames import attach_one_row, ordered_row_number
+from riskloom.functions.frames import SINGLE_TASK_ROWS, attach_one_row, number_in_group, ordered_row_number, rank_in_group
 
 
 def _stocks(metrics: DataFrame) -> DataFrame:
@@ -24,14 +24,17 @@ def _in_sectors(df: DataFrame, sectors: Iterable[str] | None) -> DataFrame:
     return df if sectors is None else df.filter(F.col("Sector").isin(list(sectors)))
 
 
-def sector_sharpe_rank(metrics: DataFrame) -> DataFrame:
-    """Rank within sector by unrounded Sharpe, descending; ties share a rank, nulls last."""
-    w = Window.partitionBy("Sector").orderBy(F.col("SharpeRatio").desc_nulls_last())
-    return _stocks(metrics).select(
+def sector_sharpe_rank(metrics: DataFrame, rows_bound: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Rank within sector by unrounded Sharpe, descending; ties share a rank, nulls last.
+
+    With more rows than one task should rank, ranges of a sector are ranked apart.
+    """
+    stocks = _stocks(metrics).select("Ticker", "Sector", "AnnualizedReturn", "SharpeRatio")
+    return rank_in_group(stocks, "Sector", "SharpeRatio", "Ticker", "SectorSharpeRank", rows_bound, single_task_rows).select(
         "Ticker", "Sector",
         F.round("AnnualizedReturn", 4).alias("AnnualizedReturn"),
         F.round("SharpeRatio", 4).alias("SharpeRatio"),
-        F.rank().over(w).cast("long").alias("SectorSharpeRank"),
+        "SectorSharpeRank",
     )
 
 
@@ -103,27 +106,33 @@ def sector_summary(metrics: DataFrame) -> DataFrame:
     )
 
 
-def sector_volatility_distribution(metrics: DataFrame) -> DataFrame:
-    """Box-plot figures of stock volatility per sector, sectors ordered by median."""
+def sector_volatility_distribution(metrics: DataFrame, rows_bound: int | None = None,
+                                   single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Box-plot figures of stock volatility per sector, sectors ordered by median.
+
+    Quartiles are read off at their positions in the sector's order, so every
+    step but the numbering combines before the shuffle.
+    """
     vol = _stocks(metrics).filter(F.col("AnnualizedVolatility").isNotNull()).select(
-        "Sector", F.col("AnnualizedVolatility").alias("v"))
-    whole = Window.partitionBy("Sector")
-    staged = vol.withColumns({
-        "Q1": F.percentile("v", 0.25).over(whole),
-        "Median": F.percentile("v", 0.5).over(whole),
-        "Q3": F.percentile("v", 0.75).over(whole),
-    })
-    lo = F.col("Q1") - 1.5 * (F.col("Q3") - F.col("Q1"))
-    hi = F.col("Q3") + 1.5 * (F.col("Q3") - F.col("Q1"))
-    box = staged.groupBy("Sector").agg(
+        "Sector", "Ticker", F.col("AnnualizedVolatility").alias("v"))
+    placed = number_in_group(vol, "Sector", [F.col("v"), F.col("Ticker")], "place", rows_bound, single_task_rows)
+    # one row per sector
+    counts = F.broadcast(vol.groupBy("Sector").agg(F.count(F.lit(1)).alias("n")))
+
+    def quartile(share: float) -> F.Column:
+        at = (F.col("n") - 1) * share
+        low, high = (F.max(F.when(F.col("place") == edge + 1, F.col("v"))) for edge in (F.floor(at), F.ceil(at)))
+        return low + F.max(at - F.floor(at)) * (high - low)
+
+    boxes = F.broadcast(placed.join(counts, "Sector").groupBy("Sector").agg(
+        *(quartile(share).alias(name) for name, share in (("Q1", 0.25), ("Median", 0.5), ("Q3", 0.75)))))
+    v, spread = F.col("v"), 1.5 * (F.col("Q3") - F.col("Q1"))
+    lo, hi = F.col("Q1") - spread, F.col("Q3") + spread
+    counted = vol.join(boxes, "Sector").groupBy("Sector").agg(
         F.count(F.lit(1)).cast("long").alias("NumStocks"),
         F.first("Q1").alias("Q1"), F.first("Median").alias("Median"), F.first("Q3").alias("Q3"),
-        F.min(F.when(F.col("v") >= lo, F.col("v"))).alias("LowerWhisker"),
-        F.max(F.when(F.col("v") <= hi, F.col("v"))).alias("UpperWhisker"),
-    )
-    counted = box.join(
-        staged.filter((F.col("v") < lo) | (F.col("v") > hi)).groupBy("Sector").agg(
-            F.count(F.lit(1)).alias("out")), "Sector", "left")
+        F.min(F.when(v >= lo, v)).alias("LowerWhisker"), F.max(F.when(v <= hi, v)).alias("UpperWhisker"),
+        F.count_if((v < lo) | (v > hi)).alias("out"))
     order = Window.orderBy("Median", "Sector")
     return counted.select(
         "Sector", "NumStocks", "Q1", "Median", "Q3", "LowerWhisker", "UpperWhisker",

@@ -113,7 +113,8 @@ def portfolio_metric_row(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reports on the metrics table ---------------------------------------------
 
 def sharpe_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.sector_sharpe_rank(_p(spark, base_dir).metrics)
+    p = _p(spark, base_dir)
+    return reports.sector_sharpe_rank(p.metrics, p.metric_rows_bound)
 
 
 def risk_budget(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,7 +140,8 @@ def sector_metric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def volatility_boxplot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.sector_volatility_distribution(_p(spark, base_dir).metrics)
+    p = _p(spark, base_dir)
+    return reports.sector_volatility_distribution(p.metrics, p.metric_rows_bound)
 
 
 def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,11 +195,13 @@ def pair_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return correlation.most_correlated_pairs(pair_correlations(spark, base_dir))
+    p = _p(spark, base_dir)
+    return correlation.extreme_pairs(p.stock_returns, most=True, n_series=p.universe_size)
 
 
 def bottom_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return correlation.least_correlated_pairs(pair_correlations(spark, base_dir))
+    p = _p(spark, base_dir)
+    return correlation.extreme_pairs(p.stock_returns, most=False, n_series=p.universe_size)
 
 
 def mean_pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -182,3 +182,18 @@ def test_settings_reach_the_metrics(spark):
     assert other.SharpeRatio == pytest.approx((r.mean() - (1.02 ** (1 / 12) - 1)) / r.std(ddof=1) * 12 ** 0.5)
     assert other.AnnualizedVolatility == pytest.approx(r.std(ddof=1) * 12 ** 0.5)
     assert (other.Beta, other.MaxDrawdown) == (usual.Beta, usual.MaxDrawdown) and other.Alpha != usual.Alpha
+
+
+def test_ranks_and_quartiles_of_sectors_beyond_one_task(spark):
+    from riskloom.operators.reports import sector_sharpe_rank, sector_volatility_distribution
+
+    draw = np.random.default_rng(6)
+    rows = [(f"T{i:03d}", draw.choice(["Large", "Large", "Small"]), 0.1, float(draw.integers(1, 40)) if i % 9 else None, float(draw.integers(0, 25)) if i % 7 else None)
+            for i in range(300)]
+    metrics = spark.createDataFrame(rows, "Ticker string, Sector string, AnnualizedReturn double, AnnualizedVolatility double, SharpeRatio double")
+    for report in (sector_sharpe_rank, sector_volatility_distribution):
+        assert sorted(report(metrics, single_task_rows=10).collect()) == sorted(report(metrics).collect())
+    for sector in ("Large", "Small"):
+        own = [v for _, s, _, v, _ in rows if s == sector and v is not None]
+        box = next(r for r in sector_volatility_distribution(metrics).collect() if r.Sector == sector)
+        assert (box.Q1, box.Median, box.Q3) == pytest.approx(tuple(np.quantile(own, (0.25, 0.5, 0.75))))
