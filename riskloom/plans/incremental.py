@@ -3,27 +3,32 @@
 The curated table holds one row per (Ticker, Date): the newest delivery
 (latest load, then largest run, then earliest line), bad prices included.
 It is Parquet partitioned by the bar's year and a ticker hash bucket; a
-merge rewrites only the (year, bucket) partitions its lines touch (dynamic
-partition overwrite), so a daily run rewrites part of the current year, not
-the history. Merging is idempotent and order-independent because "newest
-wins" is a total order.
-
-A merged-runs log records each merge after its write has committed. A job
-restarted after a stop re-merges at most the batch it was in, which changes
-nothing, and skips every logged run.
+merge rewrites only the (year, bucket) partitions its lines touch, so a daily
+run rewrites part of the current year, not the history. Merging is idempotent
+and order-independent because "newest wins" is a total order.
+
+Nothing is ever written over. A merge writes its partitions to a folder of its
+own, then a new state: the list of folders that hold the current partitions,
+and of the merges behind them. Readers follow the latest state whose write has
+committed. A job stopped at any point leaves the last state as it was; restarted,
+it merges the runs again that this state does not know. Partitions that no
+state in use refers to can be deleted at any time.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.operators import calendar, cleaning, portfolio
 from riskloom.functions.frames import lookup_join
+from riskloom.operators import calendar, cleaning, portfolio
 from riskloom.operators.cleaning import in_range_lines
 from riskloom.session import ensure_checkpoint_dir
+from riskloom.sources.files import finished_writes
 from riskloom.sources.tables import Tables
 
 CURATED_COLUMNS = ("Ticker", "Date", "Open", "High", "Low", "Close", "AdjClose", "Volume",
@@ -31,6 +36,16 @@ CURATED_COLUMNS = ("Ticker", "Date", "Open", "High", "Low", "Close", "AdjClose",
 DEFAULT_BUCKETS = 16
 LOG_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()),
                            T.StructField("batch", T.StringType())])
+STORED_SCHEMA = T.StructType([
+    T.StructField("Ticker", T.StringType()), T.StructField("Date", T.DateType()),
+    *[T.StructField(c, T.DoubleType()) for c in ("Open", "High", "Low", "Close", "AdjClose")],
+    T.StructField("Volume", T.LongType()), T.StructField("RunId", T.LongType()), T.StructField("LoadedAt", T.TimestampType()),
+    T.StructField("LineNo", T.LongType()), T.StructField("year", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
+
+
+def numbered_folder(number: int) -> str:
+    """A new folder name that sorts by its number."""
+    return f"{number:09d}-{os.urandom(4).hex()}"
 
 
 class CuratedTable:
@@ -42,56 +57,44 @@ class CuratedTable:
         self.root = root.rstrip("/")
         self.buckets = buckets
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.root}/data"
+    def _state(self) -> tuple[int, list[Row]]:
+        """The latest state's number and rows: (merge, year, bucket) for each partition, (merge, null, null) for each merge.
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/merged_runs"
+        At most one row per partition and per merge, a few thousand after years of daily merges.
+        """
+        states = finished_writes(self.spark, f"{self.root}/states")
+        return (int(states[-1].split("-")[0]), self.spark.read.parquet(f"{self.root}/states/{states[-1]}").collect()) if states else (0, [])
 
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).limit(0).collect()
-            return True
-        except Exception as exc:  # a missing folder reads as "no table yet"
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return False
-            raise
+    def _partitions(self, rows: list[Row]) -> DataFrame:
+        """Stored rows of some of a state's partitions, with their line number and partition columns."""
+        paths = [f"{self.root}/data/merge={row.merge}/year={row.year}/bucket={row.bucket}" for row in rows if row.year is not None]
+        if not paths:
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        return self.spark.read.option("basePath", f"{self.root}/data").schema(STORED_SCHEMA).parquet(*paths)
 
     def merged_runs(self) -> DataFrame:
-        if self._exists(self.log_path):
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        return self.spark.createDataFrame([], LOG_SCHEMA)
+        merges = [(row.merge,) for row in self._state()[1] if row.year is None]
+        if not merges:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        known = F.broadcast(self.spark.createDataFrame(merges, "merge string"))
+        return self.spark.read.parquet(f"{self.root}/merged_runs").join(known, "merge", "left_semi").select(*LOG_SCHEMA.names)
 
     def read_internal(self) -> DataFrame:
         """Stored rows with their line number and partition columns."""
-        return self.spark.read.parquet(self.data_path)
+        return self._partitions(self._state()[1])
 
     def read(self) -> DataFrame:
-        if not self._exists(self.data_path):
-            schema = T.StructType([
-                T.StructField("Ticker", T.StringType()), T.StructField("Date", T.DateType()),
-                *[T.StructField(c, T.DoubleType()) for c in ("Open", "High", "Low", "Close", "AdjClose")],
-                T.StructField("Volume", T.LongType()), T.StructField("RunId", T.LongType()),
-                T.StructField("LoadedAt", T.TimestampType())])
-            return self.spark.createDataFrame([], schema)
         return self.read_internal().select(*CURATED_COLUMNS)
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("Ticker"), F.lit(self.buckets)).cast("int")
 
-    def _partitioned(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({"year": F.year("Date"), "bucket": self._bucket()})
-
     def read_tickers(self, tickers: DataFrame) -> DataFrame:
         """Stored rows of the given tickers, reading only their hash buckets."""
-        if not self._exists(self.data_path):
-            return self.read()
         keys = tickers.select("Ticker").distinct()
         # at most ``buckets`` values
-        buckets = sorted({r["bucket"] for r in keys.select(self._bucket().alias("bucket")).distinct().collect()})
-        rows = self.read_internal().filter(F.col("bucket").isin(buckets)).select(*CURATED_COLUMNS)
+        buckets = {r["bucket"] for r in keys.select(self._bucket().alias("bucket")).distinct().collect()}
+        rows = self._partitions([row for row in self._state()[1] if row.bucket in buckets]).select(*CURATED_COLUMNS)
         return lookup_join(rows, keys, "Ticker", "left_semi")
 
     def merge(self, lines: DataFrame, runs: DataFrame, batch: str) -> None:
@@ -99,61 +102,51 @@ class CuratedTable:
 
         ``runs`` has one column, RunId; runs without in-range lines are logged too.
         """
-        incoming = self._partitioned(cleaning.keep_first(lines).select(*CURATED_COLUMNS, "LineNo"))
+        number, state = self._state()
+        merge = numbered_folder(number + 1)
+        columns = (*CURATED_COLUMNS, "LineNo")
+        incoming = cleaning.keep_first(lines).select(*columns, F.year("Date").alias("year"), self._bucket().alias("bucket"))
         incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._write_merged(incoming)
+            # at most years x buckets rows
+            touched = {(r["year"], r["bucket"]) for r in incoming.select("year", "bucket").distinct().collect()}
+            current = self._partitions([row for row in state if (row.year, row.bucket) in touched])
+            merged = cleaning.keep_first(current.select(*columns).unionByName(incoming.select(*columns)))
+            (merged.select(*columns, F.year("Date").alias("year"), self._bucket().alias("bucket"))
+             .write.partitionBy("year", "bucket").parquet(f"{self.root}/data/merge={merge}"))
         finally:
             incoming.unpersist()
-        logged = runs.select(F.col("RunId").alias("run_id")).withColumn("batch", F.lit(batch))
-        logged.write.mode("append").parquet(self.log_path)
-
-    def _write_merged(self, incoming: DataFrame) -> None:
-        if self._exists(self.data_path):
-            # The touched (year, bucket) set has at most years x buckets rows:
-            # bring it to the driver to filter on partition columns, which
-            # Spark prunes at planning time, then keep exactly those pairs.
-            touched = incoming.select("year", "bucket").distinct()
-            keys = touched.collect()
-            years = sorted({r["year"] for r in keys})
-            buckets = sorted({r["bucket"] for r in keys})
-            current = (self.read_internal()
-                       .filter(F.col("year").isin(years) & F.col("bucket").isin(buckets))
-                       .join(F.broadcast(touched), ["year", "bucket"], "left_semi"))
-            both = current.select(*CURATED_COLUMNS, "LineNo").unionByName(
-                incoming.select(*CURATED_COLUMNS, "LineNo"))
-            merged = self._partitioned(cleaning.keep_first(both).select(*CURATED_COLUMNS, "LineNo"))
-        else:
-            merged = incoming
-        # The merge reads buckets it is about to replace: materialise it in the
-        # checkpoint folder first so the overwrite never reads its own output.
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "bucket").parquet(self.data_path))
+        runs.select(F.col("RunId").alias("run_id"), F.lit(batch).alias("batch"), F.lit(merge).alias("merge")).write.mode(
+            "append").parquet(f"{self.root}/merged_runs")
+        kept = [tuple(row) for row in state if (row.year, row.bucket) not in touched]
+        self._commit(merge, [*kept, (merge, None, None), *((merge, *key) for key in sorted(touched))])
+
+    def _commit(self, merge: str, state: list[tuple]) -> None:
+        """Make a merge visible by writing the new state."""
+        self.spark.createDataFrame(state, "merge string, year int, bucket int").coalesce(1).write.parquet(f"{self.root}/states/{merge}")
 
 
 def run_batches(price_bars: DataFrame) -> DataFrame:
-    """Runs grouped into merge batches by the month their lines landed, in load order."""
-    return price_bars.groupBy("run_id").agg(F.min("loaded_at").alias("first_load")).withColumn(
-        "batch", F.date_format("first_load", "yyyy-MM"))
+    """Runs grouped into merge batches by the month their lines landed, with their first and last load."""
+    loads = price_bars.groupBy("run_id").agg(F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load"))
+    return loads.withColumn("batch", F.date_format("first_load", "yyyy-MM"))
 
 
-def merge_runs(curated: CuratedTable, tables: Tables, max_batches: int | None = None) -> int:
-    """Merge not-yet-logged runs batch by batch, oldest first; returns batches merged.
+def merge_runs(curated: CuratedTable, tables: Tables, max_batches: int | None = None) -> bool:
+    """Merge not-yet-logged runs batch by batch, oldest first; returns whether none is left.
 
-    Only batch labels reach the driver (one per month of history).
+    Only batch labels and their load times reach the driver (one per month of
+    history). Each batch reads the lines landed between its first and last load.
     """
-    batches = run_batches(tables.price_bars)
-    pending = batches.join(curated.merged_runs().select("run_id"), "run_id", "left_anti")
-    labels = [r["batch"] for r in pending.select("batch").distinct().orderBy("batch").collect()]
-    if max_batches is not None:
-        labels = labels[:max_batches]
-    lines = in_range_lines(tables.price_bars, tables.download_runs)
-    for label in labels:
-        runs = pending.filter(F.col("batch") == label).select(F.col("run_id").alias("RunId"))
-        curated.merge(lookup_join(lines, runs, "RunId", "left_semi", salt_of=["FileName", "LineNo"]),
-                      runs, label)
-    return len(labels)
+    merged = curated.merged_runs().select("run_id").distinct()
+    pending = run_batches(tables.price_bars).join(merged, "run_id", "left_anti").checkpoint()
+    months = pending.groupBy("batch").agg(F.min("first_load").alias("first"), F.max("last_load").alias("last")).orderBy("batch").collect()
+    for month in months[:max_batches]:
+        runs = pending.filter(F.col("batch") == month.batch).select(F.col("run_id").alias("RunId"))
+        landed = tables.price_bars.filter(F.col("loaded_at").between(month.first, month.last))
+        lines = in_range_lines(landed, tables.download_runs)
+        curated.merge(lookup_join(lines, runs, "RunId", "left_semi", salt_of=["FileName", "LineNo"]), runs, month.batch)
+    return max_batches is None or len(months) <= max_batches
 
 
 def metrics_from_curated(curated_rows: DataFrame, universe: DataFrame) -> DataFrame:
@@ -168,26 +161,21 @@ def resume_refresh(spark: SparkSession, tables: Tables, state_root: str,
                    max_batches: int | None = None) -> bool:
     """Merge pending runs (at most ``max_batches`` batches), then publish metrics.
 
-    Returns True when every run is merged and the metrics are published. The
-    metrics are written to a folder named by the last merged batch and made
-    visible by appending that name to the publish log after the write
-    commits, so readers never see a half-written result.
+    Returns True when every run is merged and the metrics are published. Each
+    publication is a new folder, which readers find once its write has
+    committed; earlier ones stay as they are.
     """
     curated = CuratedTable(spark, f"{state_root.rstrip('/')}/curated")
-    merge_runs(curated, tables, max_batches)
-    pending = run_batches(tables.price_bars).join(curated.merged_runs().select("run_id"), "run_id", "left_anti")
-    if not pending.isEmpty():
+    if not merge_runs(curated, tables, max_batches):
         return False
-    last = curated.merged_runs().agg(F.max("batch").alias("b")).first()["b"] or "empty"
-    target = f"{state_root.rstrip('/')}/published/{last}"
-    metrics_from_curated(curated.read(), tables.universe).write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(last, target)], "batch string, path string").write.mode("append").parquet(
-        f"{state_root.rstrip('/')}/published_log")
+    published = f"{state_root.rstrip('/')}/published"
+    earlier = finished_writes(spark, published)
+    number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
+    metrics_from_curated(curated.read(), tables.universe).write.parquet(f"{published}/{numbered_folder(number)}")
     return True
 
 
 def read_published(spark: SparkSession, state_root: str) -> DataFrame:
-    """The latest metrics made visible by ``resume_refresh``."""
-    log = spark.read.parquet(f"{state_root.rstrip('/')}/published_log")
-    latest = log.orderBy(F.col("batch").desc()).first()["path"]
-    return spark.read.parquet(latest)
+    """The latest metrics published by ``resume_refresh``."""
+    published = f"{state_root.rstrip('/')}/published"
+    return spark.read.parquet(f"{published}/{finished_writes(spark, published)[-1]}")

@@ -133,6 +133,13 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def finished_writes(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` whose write has committed, sorted. None if there is no such folder yet."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    found = hadoop(path).getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(hadoop(f"{path.rstrip('/')}/*/_SUCCESS"))
+    return sorted(marker.getPath().getParent().getName() for marker in found or [])
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

@@ -59,14 +59,18 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def record_file_stats(batch: DataFrame, state: StreamState, batch_id: int) -> None:
-    """Per-file line statistics of one micro-batch (identical for a replayed file)."""
+    """Per-file line sets of one micro-batch.
+
+    Sets of line numbers add up to the same lines however a file is split over
+    micro-batches or replayed. A set is bounded by the length of one file.
+    """
     per_file = batch.groupBy("run_id", "file_name", "ticker", "loaded_at").agg(
-        F.count_distinct("line_no").alias("lines"),
+        F.collect_set("line_no").alias("lines"),
         F.min("trade_date").alias("start_date"),
         F.max("trade_date").alias("end_date"))
     _write_batch_partition(per_file, state.path("file_stats"), batch_id)
     per_date = batch.groupBy("run_id", "file_name", "loaded_at", "trade_date").agg(
-        F.count_distinct("line_no").alias("lines"))
+        F.collect_set("line_no").alias("lines"))
     _write_batch_partition(per_date, state.path("date_lines"), batch_id)
 
 

@@ -19,16 +19,21 @@ from riskloom.streaming.landing import StreamState, read_batches
 FILE_STATS_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("file_name", T.StringType()),
     T.StructField("ticker", T.StringType()), T.StructField("loaded_at", T.TimestampType()),
-    T.StructField("lines", T.LongType()), T.StructField("start_date", T.DateType()),
+    T.StructField("lines", T.ArrayType(T.LongType())), T.StructField("start_date", T.DateType()),
     T.StructField("end_date", T.DateType())])
 DATE_LINES_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("file_name", T.StringType()),
     T.StructField("loaded_at", T.TimestampType()), T.StructField("trade_date", T.DateType()),
-    T.StructField("lines", T.LongType())])
+    T.StructField("lines", T.ArrayType(T.LongType()))])
 LANDED_COUNTS_SCHEMA = T.StructType([
     T.StructField("Ticker", T.StringType()), T.StructField("rows", T.LongType())])
 
 
+def _all_lines() -> F.Column:
+    """How many lines the line sets of a group hold together."""
+    return F.size(F.array_distinct(F.flatten(F.collect_list("lines")))).cast("long")
+
+
 def curated_bars(spark: SparkSession, state: StreamState) -> DataFrame:
     return CuratedTable(spark, state.path("curated")).read()
 
@@ -39,9 +44,9 @@ def _universe_curated(spark: SparkSession, state: StreamState, universe: DataFra
 
 
 def ingest_summary(spark: SparkSession, state: StreamState, download_runs: DataFrame) -> DataFrame:
-    """Per run and requested ticker; a replayed file's identical statistics count once."""
-    stats = read_batches(spark, state.path("file_stats"), FILE_STATS_SCHEMA).dropDuplicates(
-        ["run_id", "file_name", "ticker"])
+    """Per run and requested ticker; lines that land again count once."""
+    stats = read_batches(spark, state.path("file_stats"), FILE_STATS_SCHEMA).groupBy("run_id", "file_name", "ticker").agg(
+        _all_lines().alias("lines"), F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
     per = stats.groupBy(F.col("run_id").alias("RunId"), F.col("ticker").alias("Ticker")).agg(
         F.sum("lines").alias("n"), F.min("start_date").alias("StartDate"), F.max("end_date").alias("EndDate"))
     requested = download_runs.select(F.col("run_id").alias("RunId"),
@@ -78,8 +83,8 @@ def late_bars(spark: SparkSession, state: StreamState, lag_days: int = 5) -> Dat
     of the history) and over earlier landings of the same day (a window per
     day). Lines are counted by (file, date) groups.
     """
-    hist = read_batches(spark, state.path("date_lines"), DATE_LINES_SCHEMA).dropDuplicates(
-        ["run_id", "file_name", "loaded_at", "trade_date"])
+    hist = read_batches(spark, state.path("date_lines"), DATE_LINES_SCHEMA).groupBy(
+        "run_id", "file_name", "loaded_at", "trade_date").agg(_all_lines().alias("lines"))
     per_load = hist.groupBy("loaded_at").agg(F.max("trade_date").alias("max_date")).withColumn(
         "day", F.to_date("loaded_at"))
     per_day = per_load.groupBy("day").agg(F.max("max_date").alias("day_max"))

@@ -57,8 +57,29 @@ def test_resume_after_stop_equals_full_rebuild(spark):
     assert_rows_match(_rows(got, want.columns), _rows(want, want.columns), rel=1e-9, sort_cols=[0])
 
 
+def test_stop_between_writing_and_publishing(spark, monkeypatch):
+    tables = read_tables(spark, data_dir(FOLDER))
+    state = tempfile.mkdtemp(prefix="stopped-")
+    assert resume_refresh(spark, tables, state, max_batches=1) is False
+    before = CuratedTable(spark, f"{state}/curated").read().count()
+    with monkeypatch.context() as stopped:
+        stopped.setattr(CuratedTable, "_commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            resume_refresh(spark, tables, state)
+    assert CuratedTable(spark, f"{state}/curated").read().count() == before
+    assert resume_refresh(spark, tables, state)
+    want = _rows(Pipeline(tables).metrics, ["Ticker", "SharpeRatio", "Beta"])
+    first = read_published(spark, state)
+    assert_rows_match(_rows(first, ["Ticker", "SharpeRatio", "Beta"]), want, sort_cols=[0])
+    # a second publication leaves the folder that readers of the first one use
+    assert resume_refresh(spark, tables, state)
+    assert read_published(spark, state).inputFiles() != first.inputFiles()
+    assert_rows_match(_rows(first, ["Ticker", "SharpeRatio", "Beta"]), want, sort_cols=[0])
+
+
 def _land(spark, folder, landing, keep):
-    bars = read_raw_price_bars(spark, folder).filter(keep)
+    # in several files per load, so that micro-batches cut through landed files
+    bars = read_raw_price_bars(spark, folder).filter(keep).repartition(3)
     (bars.withColumn("landed", F.date_format("loaded_at", "yyyyMMddHHmmss"))
      .write.mode("append").partitionBy("landed").parquet(landing))
 
@@ -74,9 +95,9 @@ def streamed(spark):
     # second delivery holds later loads: arrival order is not load order in general,
     # so land the later half first to exercise out-of-order arrival
     _land(spark, folder, landing, F.unix_timestamp("loaded_at") > mid)
-    run_landing_stream(spark, landing, state, tables.download_runs, tables.universe, files_per_trigger=50)
+    run_landing_stream(spark, landing, state, tables.download_runs, tables.universe, files_per_trigger=170)
     _land(spark, folder, landing, F.unix_timestamp("loaded_at") <= mid)
-    run_landing_stream(spark, landing, state, tables.download_runs, tables.universe, files_per_trigger=50)
+    run_landing_stream(spark, landing, state, tables.download_runs, tables.universe, files_per_trigger=170)
     return tables, state
 
 
@@ -147,11 +168,11 @@ def test_incremental_returns_publishing_matches_batch(spark):
     mid = tables.price_bars.agg(F.percentile_approx(F.unix_timestamp("loaded_at"), 0.3)).first()[0]
     _land(spark, folder, landing, F.unix_timestamp("loaded_at") <= mid)
     run_landing_stream(spark, landing, state, tables.download_runs, tables.universe, keep_stats=False,
-                       files_per_trigger=120, after_batch=publish)
+                       files_per_trigger=360, after_batch=publish)
     # later loads arrive in a second delivery, processed after a restart
     _land(spark, folder, landing, F.unix_timestamp("loaded_at") > mid)
     run_landing_stream(spark, landing, state, tables.download_runs, tables.universe, keep_stats=False,
-                       files_per_trigger=120, after_batch=publish)
+                       files_per_trigger=360, after_batch=publish)
     p = Pipeline(tables)
     got = views.published_returns(spark, state)
     assert_rows_match(_rows(got, p.returns.columns), _rows(p.returns, p.returns.columns), sort_cols=[0, 1])
