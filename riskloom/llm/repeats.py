@@ -33,7 +33,9 @@ LENGTH = 50
 CORE = 12  # bytes whose smallest hash names a string's bucket
 BUCKET_BYTES = 24_000_000  # text whose strings one task sorts
 PARTS = 16  # of a bucket, sorted one after the other
+PARTS_AT_ONCE = 4  # unpacked together
 BATCH_BYTES = 6_000_000
+SLICE_BYTES = 1_000_000  # of a batch, cut into pieces one after the other
 LAST = np.iinfo(np.int64).max
 # Documents whose removals are broadcast, some hundred bytes each; beyond, the texts are joined by a shuffle.
 BROADCAST_DOCS = 200_000
@@ -99,8 +101,11 @@ def repeated_strings(docs: DataFrame, buckets: int) -> DataFrame:
         import zstandard
 
         packer = zstandard.ZstdCompressor(level=3)
-        raw, starts, counts, cores, contents = pieces_of(texts)
         begins = np.cumsum([0, *map(len, texts)])
+        cuts = np.flatnonzero(np.diff(begins[1:] // SLICE_BYTES, prepend=0, append=-1))
+        found = [(begins[a] + starts, *rest) for a, b in zip([0, *cuts], cuts) for _, starts, *rest in [pieces_of(texts[a:b])]]
+        starts, counts, cores, contents = map(np.concatenate, zip(*found))
+        raw = np.frombuffer(b"".join(texts), np.uint8)
         doc = np.searchsorted(begins, starts, side="right") - 1
         _, first, same = np.unique(contents, return_index=True, return_inverse=True)  # the first has the smallest id
         again = known["doc_id"][doc] > known["doc_id"][doc[first[same]]]
@@ -124,11 +129,11 @@ def repeated_strings(docs: DataFrame, buckets: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)],
                                           ["bucket", "n", "pieces", "docs", "text"])
 
-    def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def unpack(rows: pa.Table, first_part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         import zstandard
 
         unpacker, pieces, docs, texts, before = zstandard.ZstdDecompressor(), [], [], [], 0
-        for row in rows.to_pylist():
+        for row in (row for batch in rows.to_batches(64) for row in batch.to_pylist()):
             columns, at = unpacker.decompress(row["pieces"]), 0
             part = np.zeros(row["n"], _PIECE)
             for name in _PIECE.names:
@@ -136,10 +141,16 @@ def repeated_strings(docs: DataFrame, buckets: int) -> DataFrame:
                 part[name] = np.frombuffer(columns[at:at + size], _PIECE[name])
                 at += size
             part["doc"] += before
+            text = unpacker.decompress(row["text"])
+            if text:
+                sizes = part["length"].astype(np.int64) + LENGTH - 1
+                wanted = np.flatnonzero(part["part"] // PARTS_AT_ONCE == first_part // PARTS_AT_ONCE)
+                text = np.frombuffer(text, np.uint8)[_ranges((np.cumsum(sizes) - sizes)[wanted], sizes[wanted])].tobytes()
+                part = part[wanted]
             docs.append(np.frombuffer(row["docs"], _DOC))
             before += len(docs[-1])
             pieces.append(part)
-            texts.append(unpacker.decompress(row["text"]))
+            texts.append(text)
         return np.concatenate(pieces), np.concatenate(docs), np.frombuffer(b"".join(texts), np.uint8)
 
     def runs_by_row(docs: np.ndarray, doc: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Table:
@@ -151,13 +162,16 @@ def repeated_strings(docs: DataFrame, buckets: int) -> DataFrame:
                          "runs": pa.array([part.tobytes() for part in np.split(runs, first[1:])] if len(found) else [], pa.binary())})
 
     def sort(key: tuple, rows: pa.Table) -> pa.Table:
-        pieces, docs, raw = unpack(rows)
         if key[0].as_py() < 0:  # settled within a batch
+            pieces, docs, _ = unpack(rows, 0)
             return runs_by_row(docs, pieces["doc"], pieces["start"], pieces["length"])
+        return pa.concat_tables(sort_parts(*unpack(rows, first), range(first, first + PARTS_AT_ONCE)) for first in range(0, PARTS, PARTS_AT_ONCE))
+
+    def sort_parts(pieces: np.ndarray, docs: np.ndarray, raw: np.ndarray, parts: range) -> pa.Table:
         sizes = pieces["length"].astype(np.int64) + LENGTH - 1
         offsets = np.cumsum(sizes) - sizes
         removed = []
-        for part in range(PARTS):
+        for part in parts:
             chosen = np.flatnonzero(pieces["part"] == part)
             if not len(chosen):
                 continue

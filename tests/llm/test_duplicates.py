@@ -68,6 +68,7 @@ def test_blocks_and_crowds_lose_no_link(spark, rows, monkeypatch):
 
 @pytest.mark.parametrize("bucket_bytes, batch_bytes", [(repeats.BUCKET_BYTES, repeats.BATCH_BYTES), (20_000, 9_000)])
 def test_repeated_passages_equal_brute_force(spark, rows, monkeypatch, bucket_bytes, batch_bytes):
+    monkeypatch.setattr(repeats, "SLICE_BYTES", batch_bytes // 4)
     monkeypatch.setattr(repeats, "BUCKET_BYTES", bucket_bytes)
     monkeypatch.setattr(repeats, "BATCH_BYTES", batch_bytes)
     seen, expected = set(), {}
