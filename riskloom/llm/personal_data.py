@@ -13,11 +13,12 @@ threshold is the lowest one whose precision on held-out examples reaches
 The trees are turned into one SQL expression, so that finding, scoring and
 redacting are column expressions on the documents as they are read: no text is
 shuffled. Offsets count code points; ends are exclusive. Null and empty texts
-have no spans. The forms make examples enough for a corpus of any size.
+have no spans. Long texts take time in proportion to their length and matches. The forms make examples enough for a corpus of any size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -67,6 +68,7 @@ CARD_FORMS = ("####.####.####.####", "####/####/####/####", "####  ####  ####  #
 CUE_WORDS = ("call ", "please phone ", "Tel.: ", "Telefon: ", "fax ", "my number is ", "mobile: ", "contact: ", "reach me at ", "appelez le ", "llama al ")
 OTHER_WORDS = ("order ", "invoice no. ", "item ", "ISBN ", "ticket #", "id: ", "serial ", "total ", "dated ", "Rechnung Nr. ", "pedido ")
 PLAIN_WORDS = ("", "it was ", "and then, ", "the town ", "(", "nous avons ", "wir haben ", "de la casa ")
+BLOCK = 256  # pieces or spans of a text that are gathered at a time; even
 FILLED = 40  # examples of each form and group of words
 
 # Documents whose strict matches the trees may learn from, on average; a fixed share of all ids, chosen by hash.
@@ -74,6 +76,21 @@ TRAINING_DOCS = 40_000
 PRECISION = 0.98
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items. Folds copy what they gather, so they work on a block at a time."""
+    return F.transform(F.sequence(F.lit(0), ((F.size(items) - 1) / BLOCK).cast("int")), lambda b: F.slice(items, b * BLOCK + 1, BLOCK))
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """What ``join`` makes of all values before each one, from 0."""
+    return F.aggregate(values, F.array(F.lit(0)), lambda made, value: F.concat(made, F.array(join(F.element_at(made, -1), value))))
+
+
 def _found(text: Column, pattern: str) -> Column:
     """All matches, left to right: array of (start, end, value, before, after)."""
     # marks around every match cut the text into pieces: between, match, between, ...
@@ -88,8 +105,19 @@ def _found(text: Column, pattern: str) -> Column:
                         F.right(piece, F.lit(CONTEXT)).alias("before"), kept.alias("spans"))
 
     none = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,value:string,before:string,after:string>>")
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("is_match"), F.lit("").alias("before"), none.alias("spans"))
-    return F.aggregate(pieces, start, step, lambda state: state["spans"])
+
+    def locate(pieces: Column, blocks: Column, starts: Column) -> Column:
+        def of_block(block: Column, b: Column) -> Column:  # an even number of pieces before it, so it starts between matches
+            before = F.right(F.coalesce(F.get(pieces, b * BLOCK - 1), F.lit("")), F.lit(CONTEXT))
+            start = F.struct(F.get(starts, b).alias("at"), F.lit(False).alias("is_match"), before.alias("before"), none.alias("spans"))
+            return F.aggregate(block, start, step, lambda state: state["spans"])
+        return F.flatten(F.transform(blocks, of_block))
+
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda n, piece: n + F.length(piece))
+
+    return _let(pieces, lambda pieces: _let(_blocks(pieces), lambda blocks: _let(
+        _running(F.transform(blocks, length), Column.__add__), lambda starts: locate(pieces, blocks, starts))))
 
 
 def _digits(value: Column) -> Column:
@@ -131,7 +159,7 @@ def strict_spans(text: Column) -> Column:
             _found(text, STRICT[kind]), lambda m: _valid(kind, m["value"]))))
 
     each = map(of_kind, KINDS)
-    return F.array_sort(F.flatten(F.array_compact(F.array(*each))))
+    return F.sort_array(F.flatten(F.array_compact(F.array(*each))))
 
 
 def loose_candidates(text: Column) -> Column:
@@ -264,7 +292,13 @@ def personal_spans(text: Column, strict: Column, judge: tuple[GBTClassificationM
         return strict
     model, threshold = judge
     names = list(features(F.col("c")))
-    beside = F.filter(loose_candidates(text), lambda c: ~_overlaps(strict, c["found"]["start"], c["found"]["end"]))
+
+    def not_in(blocks: Column) -> Column:  # a candidate is compared with the spans of the blocks that it meets only
+        return F.filter(loose_candidates(text), lambda c: ~F.exists(blocks, lambda block: _overlaps(
+            F.array(block), c["found"]["start"], c["found"]["end"]) & _overlaps(block["spans"], c["found"]["start"], c["found"]["end"])))
+
+    beside = _let(F.transform(_blocks(strict), lambda spans: F.struct(
+        F.get(spans, 0)["start"].alias("start"), F.array_max(F.transform(spans, lambda s: s["end"])).alias("end"), spans.alias("spans"))), not_in)
     measured = F.transform(beside, lambda c: F.struct(
         c.alias("c"), F.struct(*(v.alias(k) for k, v in features(c).items())).alias("f")))
     accepted = F.filter(measured, lambda m: trees_as_column(model, [m["f"][name] for name in names]) >= threshold)
@@ -273,7 +307,7 @@ def personal_spans(text: Column, strict: Column, judge: tuple[GBTClassificationM
         F.when((m["f"]["checksum"] == 1) & (m["f"]["digits"] >= 13) & (m["f"]["zero_first"] == 0), KINDS.index("card"))
         .otherwise(m["c"]["kind"]).alias("kind"),
         m["c"]["found"]["end"].alias("end")))
-    return F.array_sort(F.concat(strict, added))
+    return F.sort_array(F.concat(strict, added))
 
 
 def listed(spans: Column) -> Column:
@@ -306,17 +340,28 @@ def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     text = F.col(text_column)
     strict, spans = "__strict_spans", "__all_spans"
 
-    def replace(body: Column, all_spans: Column) -> Column:
-        def step(state: Column, span: Column) -> Column:
-            # a span that starts inside the one before only extends it
-            apart = span["start"] >= state["at"]
-            between = F.substring(body, state["at"] + 1, span["start"] - state["at"])
-            return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                            F.when(apart, F.concat(state["out"], between, names[span["kind"]])).otherwise(state["out"]).alias("out"))
-        return F.aggregate(all_spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                           lambda state: F.concat(state["out"], F.substring(body, state["at"] + 1, F.length(body))))
+    def replace(body: Column, blocks: Column, starts: Column) -> Column:
+        """The text with each block of spans replaced in the stretch from the last span before it to its own last end."""
+        def of_block(block: Column, b: Column) -> Column:
+            first = F.get(starts, b)
+            stretch = F.substring(body, first + 1, F.get(starts, b + 1) - first)
+
+            def fold(stretch: Column) -> Column:
+                def step(state: Column, span: Column) -> Column:
+                    # a span that starts inside the one before only extends it
+                    apart = span["start"] >= state["at"]
+                    between = F.substring(stretch, state["at"] - first + 1, span["start"] - state["at"])
+                    return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                                    F.when(apart, F.concat(state["out"], between, names[span["kind"]])).otherwise(state["out"]).alias("out"))
+                return F.aggregate(block, F.struct(first.alias("at"), F.lit("").alias("out")), step, lambda state: state["out"])
+            return _let(stretch, fold)
+        return F.concat(F.array_join(F.transform(blocks, of_block), ""), F.substring(body, F.element_at(starts, -1) + 1, F.length(body)))
+
+    def replace_all(body: Column, blocks: Column) -> Column:
+        ends = F.transform(blocks, lambda block: F.array_max(F.transform(block, lambda span: span["end"])))
+        return _let(_running(ends, F.greatest), lambda starts: replace(body, blocks, starts))
 
     found = docs.withColumn(strict, strict_spans(text))
     found = found.withColumn(spans, personal_spans(text, F.col(strict), judge))
-    clean = F.when(F.size(spans) > 0, replace(text, F.col(spans))).otherwise(text)
+    clean = F.when(F.size(spans) > 0, _let(_blocks(F.col(spans)), lambda blocks: replace_all(text, blocks))).otherwise(text)
     return found.select(*(clean.alias(c) if c == text_column else F.col(c) for c in docs.columns))

@@ -83,6 +83,26 @@ def test_strict_spans_and_redaction(spark):
     assert clean[3] == "🙂 call [PHONE] or +49" and clean[5] is None and clean[6] == ""
 
 
+def test_long_logs_are_read_whole(spark):
+    # made-up log lines; 20,000 matches in one text, and the same text in short documents
+    lines = [f"{i} GET /page from 10.{i % 256}.7.{i % 200} by käthe{i}@mail.example.org, +49 30 {1000000 + i} ok\n" for i in range(7000)]
+    docs = spark.createDataFrame([(-1, "".join(lines)), *enumerate(lines)], "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
+    whole = found.pop(-1)
+    for kind in personal_data.KINDS:
+        assert whole[f"n_{kind}"] == sum(r[f"n_{kind}"] for r in found.values())
+    assert whole.n_ip == whole.n_email == 7000
+    at, expected = 0, []
+    for i, line in enumerate(lines):
+        for span in found[i].base.split(","):
+            kind, start, end = span.split(":")
+            expected.append(f"{kind}:{at + int(start)}:{at + int(end)}")
+        at += len(line)
+    assert whole.base == ",".join(expected)
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert clean[-1] == "".join(clean[i] for i in range(len(lines)))
+
+
 def test_boosted_trees_find_what_strict_patterns_miss(spark):
     """Held-out accuracy: numbers without the country's sign, after training on ones with it."""
     rows = []
