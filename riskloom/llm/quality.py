@@ -47,6 +47,7 @@ LEAST_ENTROPY_SHARE = 0.45
 MOST_ENTROPY = 11.0
 MEASURES = ("chars_per_token", "byte_share", "entropy")
 LONGEST_CLASS = 12
+REMEMBERED_WORDS = 250_000  # fewer than other operators keep, as workers hold them while later jobs run
 AT_ONCE = 500  # texts whose words are held as lists together
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -87,7 +88,7 @@ def _fertility(texts: list[str], model: bytes) -> list[tuple[int, float | None,
         return [np.array(ids, "<u4").tobytes() for ids in pieces.encode(new, num_threads=1)]
 
     found = []
-    for ids in encode_words([text.split() for text in texts], words, encode):
+    for ids in encode_words([text.split() for text in texts], words, encode, REMEMBERED_WORDS):
         tokens = np.frombuffer(ids, "<u4")
         if not len(tokens):
             found.append((0, None, None, None))

@@ -29,15 +29,16 @@ def worker_memory(name: str) -> dict:
     return store.kept
 
 
-def encode_words(texts: list[list[str]], memory: dict, encode: Callable[[list[str]], Iterable[bytes]]) -> list[bytes]:
+def encode_words(texts: list[list[str]], memory: dict, encode: Callable[[list[str]], Iterable[bytes]],
+                 most: int = REMEMBERED_WORDS) -> list[bytes]:
     """The joined ids of each text, given as its list of words.
 
     ``encode`` turns the distinct new words of all texts into their ids'
-    bytes; ``memory`` keeps them for later texts.
+    bytes; ``memory`` keeps up to ``most`` of them for later texts.
     """
     words_met = set().union(*texts)
     fresh = list(words_met.difference(memory))
-    if len(memory) + len(fresh) > REMEMBERED_WORDS:
+    if len(memory) + len(fresh) > most:
         in_use = {word: memory[word] for word in words_met if word in memory}
         memory.clear()
         memory.update(in_use)
