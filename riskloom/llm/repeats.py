@@ -31,11 +31,11 @@ from riskloom.llm.jaccard import _BYTES, _mixed, _powers
 
 LENGTH = 50
 CORE = 12  # bytes whose smallest hash names a string's bucket
-BUCKET_BYTES = 24_000_000  # text whose strings one task sorts
+BUCKET_BYTES = 12_000_000  # text whose strings one task sorts
 PARTS = 16  # of a bucket, sorted one after the other
 PARTS_AT_ONCE = 4  # unpacked together
-BATCH_BYTES = 6_000_000
-SLICE_BYTES = 1_000_000  # of a batch, cut into pieces one after the other
+BATCH_BYTES = 3_000_000
+SLICE_BYTES = 500_000  # of a batch, cut into pieces one after the other
 LAST = np.iinfo(np.int64).max
 # Documents whose removals are broadcast, some hundred bytes each; beyond, the texts are joined by a shuffle.
 BROADCAST_DOCS = 200_000
@@ -165,9 +165,16 @@ def repeated_strings(docs: DataFrame, buckets: int) -> DataFrame:
         if key[0].as_py() < 0:  # settled within a batch
             pieces, docs, _ = unpack(rows, 0)
             return runs_by_row(docs, pieces["doc"], pieces["start"], pieces["length"])
-        return pa.concat_tables(sort_parts(*unpack(rows, first), range(first, first + PARTS_AT_ONCE)) for first in range(0, PARTS, PARTS_AT_ONCE))
+        removed = []
+        for first in range(0, PARTS, PARTS_AT_ONCE):
+            pieces, docs, raw = unpack(rows, first)  # the documents are the same each time
+            removed += sort_parts(pieces, docs, raw, range(first, first + PARTS_AT_ONCE))
+            del pieces, raw
+        columns = [np.concatenate(column) for column in zip(*removed, strict=True)] if removed else [np.zeros(0, np.int64)] * 3
+        return runs_by_row(docs, *columns)
 
-    def sort_parts(pieces: np.ndarray, docs: np.ndarray, raw: np.ndarray, parts: range) -> pa.Table:
+    def sort_parts(pieces: np.ndarray, docs: np.ndarray, raw: np.ndarray, parts: range) -> list[tuple[np.ndarray, ...]]:
+        """Documents, starts and lengths of the runs to remove."""
         sizes = pieces["length"].astype(np.int64) + LENGTH - 1
         offsets = np.cumsum(sizes) - sizes
         removed = []
@@ -191,8 +198,7 @@ def repeated_strings(docs: DataFrame, buckets: int) -> DataFrame:
                 doc = pieces["doc"][owner[late]]
                 new = np.flatnonzero((np.diff(start, prepend=-2) != 1) | (np.diff(doc, prepend=-1) != 0))
                 removed.append((doc[new], start[new], np.diff(np.append(new, len(late)))))
-        columns = [np.concatenate(column) for column in zip(*removed, strict=True)] if removed else [np.zeros(0, np.int64)] * 3
-        return runs_by_row(docs, *columns)
+        return removed
 
     dealt = docs.select("doc_id", "row", "text").mapInArrow(deal, "bucket int, n int, pieces binary, docs binary, text binary")
     # settled pieces need no partner, so they are spread
