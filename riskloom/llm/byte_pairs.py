@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.llm.words import encode_words, worker_memory
+from riskloom.llm.words import REMEMBERED_WORDS, encode_words, worker_memory
 
 # The public split pattern of the rank files: contractions, letters, numbers, other signs, white space.
 # Letters are tried first, which finds the same words in less time.
@@ -93,9 +93,9 @@ class BytePairCodec:
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM new_rows")
         self.db.unregister("new_rows")
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str], remembered: int = REMEMBERED_WORDS) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        return encode_words([self.split(text) for text in texts], self.words, self._encode_words)
+        return encode_words([self.split(text) for text in texts], self.words, self._encode_words, remembered)
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         for start in range(0, len(words), QUERY_WORDS):
@@ -220,18 +220,20 @@ def decode_documents(encoded: DataFrame, rank_file: bytes, id_column: str = "doc
 
 
 def round_trip_digests(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN,
-                       id_column: str = "doc_id", text_column: str = "text", with_ids: bool = False) -> DataFrame:
+                       id_column: str = "doc_id", text_column: str = "text", with_ids: bool = False,
+                       remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Encode every text, decode its ids again, and return the digests of both per document.
 
     Columns: the id, ``n_tokens``, ``ids_sha256`` (of the ids as little-endian
     unsigned 32-bit integers) and ``decoded_sha256``. The digest of the text
     itself equals the latter wherever the round trip is exact. Both directions
-    run in one pass; ``with_ids`` returns the ids as well.
+    run in one pass; ``with_ids`` returns the ids as well. A worker
+    remembers the ids of up to ``remembered`` words, which changes speed and memory only.
     """
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(rank_file, pattern)
         for batch in _few_rows(batches):
-            ids = codec.encode([text or "" for text in batch.column(1).to_pylist()])
+            ids = codec.encode([text or "" for text in batch.column(1).to_pylist()], remembered)
             decoded = codec.decode(ids)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()),
