@@ -14,6 +14,9 @@ from riskloom.llm import byte_pairs, jaccard, mixing, personal_data, quality
 from riskloom.llm.queries import vocabulary
 from riskloom.session import scratch_dir
 
+# Words whose ids a worker keeps while it encodes; the executors' memory is already in use by earlier stages.
+REMEMBERED_WORDS = 250_000
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or do not read like their language."""
@@ -37,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts, with digests that show that the ids decode to them."""
-    return byte_pairs.round_trip_digests(docs, vocabulary("byte_bpe_multi_50k.tiktoken"), with_ids=True)
+    return byte_pairs.round_trip_digests(docs, vocabulary("byte_bpe_multi_50k.tiktoken"), with_ids=True, remembered=REMEMBERED_WORDS)
 
 
 STAGES = [
