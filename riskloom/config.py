@@ -12,6 +12,8 @@ BENCHMARK_SECTOR = "Benchmark"
 # Ticker and sector of the equal-weight portfolio row in the metrics table.
 PORTFOLIO_TICKER = "EQUAL_WEIGHT_PORTFOLIO"
 PORTFOLIO_SECTOR = "Portfolio"
+# Ticker of the portfolio weighted by market value.
+MARKET_VALUE_TICKER = "MARKET_CAP_PORTFOLIO"
 # Annual risk-free rate and trading periods per year.
 RISK_FREE_RATE = 0.045
 PERIODS_PER_YEAR = 252

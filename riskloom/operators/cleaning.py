@@ -59,6 +59,11 @@ def of_priced_series(df: DataFrame, universe: DataFrame) -> DataFrame:
     return lookup_join(df, tickers, "Ticker", "left_semi")
 
 
+def of_other_series(df: DataFrame, universe: DataFrame) -> DataFrame:
+    """Rows whose Ticker is neither a universe stock nor the benchmark."""
+    return lookup_join(df, series_lookup(universe).select("Ticker"), "Ticker", "left_anti")
+
+
 def landed_lines(price_bars: DataFrame, download_runs: DataFrame, universe: DataFrame) -> DataFrame:
     """Lines of universe stocks and the benchmark dated inside their run's range.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.config import BENCHMARK, DEFAULT_SETTINGS, PORTFOLIO_SECTOR, PORTFOLIO_TICKER, MetricSettings
+from riskloom.config import BENCHMARK, DEFAULT_SETTINGS, MARKET_VALUE_TICKER, PORTFOLIO_SECTOR, PORTFOLIO_TICKER, MetricSettings
 from riskloom.operators.calendar import benchmark_returns, stock_returns
 from riskloom.operators.metrics import metric_columns, series_metrics
 
@@ -87,13 +87,44 @@ def stock_and_portfolio_returns(returns: DataFrame) -> DataFrame:
 def risk_metrics(returns: DataFrame, universe: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Ten metrics for every stock with returns and for the equal-weight portfolio.
 
-    Stock and portfolio series go through one ``series_metrics`` pass; the
-    result fails at run time when the benchmark has no returns.
+    The result fails at run time when the benchmark has no returns.
     """
-    bench = benchmark_returns(returns)
-    metrics = series_metrics(stock_and_portfolio_returns(returns), ["Ticker"], bench, settings=settings)
-    out = metrics.join(sector_of(universe), "Ticker").select("Ticker", "Sector", *metric_columns(settings))
-    return require_rows(out, bench, f"benchmark {BENCHMARK} has no returns")
+    return require_benchmark(metrics_if_any(returns, universe, settings), returns)
+
+
+def metrics_if_any(returns: DataFrame, universe: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """``risk_metrics``, but empty without returns. Stocks and portfolio go through one ``series_metrics`` pass."""
+    metrics = series_metrics(stock_and_portfolio_returns(returns), ["Ticker"], benchmark_returns(returns), settings=settings)
+    return metrics.join(sector_of(universe), "Ticker").select("Ticker", "Sector", *metric_columns(settings))
+
+
+def require_benchmark(df: DataFrame, returns: DataFrame) -> DataFrame:
+    """``df`` that fails at run time when the benchmark has no returns."""
+    return require_rows(df, benchmark_returns(returns), f"benchmark {BENCHMARK} has no returns")
+
+
+def market_value_returns(stock_returns: DataFrame, market_values: DataFrame, calendar: DataFrame) -> DataFrame:
+    """(Date, r): the mean stock return of each date, weighted by the market values of the calendar date before.
+
+    ``market_values`` (Ticker, Date, MarketValue) may hold more dates than the
+    calendar. A stock without a positive value on the date before has no weight.
+    """
+    steps = calendar.select("Date", F.lag("Date").over(Window.orderBy("Date")).alias("Before"))
+    held = market_values.filter(F.col("MarketValue") > 0).select("Ticker", F.col("Date").alias("Before"), F.col("MarketValue").alias("v"))
+    weighted = stock_returns.join(F.broadcast(steps), "Date").join(held, ["Ticker", "Before"])
+    return weighted.groupBy("Date").agg((F.sum(F.col("v") * F.col("DailyReturn")) / F.sum("v")).alias("r"))
+
+
+def market_value_portfolio(returns: DataFrame, market_values: DataFrame, calendar: DataFrame,
+                           settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The ten metrics of the portfolio weighted by market value, beside those of the equal-weight one.
+
+    Fails at run time when the benchmark has no returns.
+    """
+    series = market_value_returns(stock_returns(returns), market_values, calendar).withColumn("Ticker", F.lit(MARKET_VALUE_TICKER)).unionByName(
+        portfolio_returns(returns).select("Date", F.col("PortfolioReturn").alias("r"), F.lit(PORTFOLIO_TICKER).alias("Ticker")))
+    metrics = series_metrics(series, ["Ticker"], benchmark_returns(returns), settings=settings)
+    return require_benchmark(metrics.select("Ticker", *metric_columns(settings)), returns)
 
 
 # Reference statement of the portfolio series and the ten metrics in plain

@@ -7,10 +7,14 @@ written files.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_SETTINGS, PORTFOLIO_TICKER, MetricSettings
+from riskloom.functions.frames import attach_one_row
 from riskloom.operators import audits, calendar, cleaning, history, portfolio
 from riskloom.operators.metrics import METRIC_COLUMNS, series_metrics
 from riskloom.operators.weights import minimum_variance_weights
@@ -120,22 +124,53 @@ def resume_interrupted_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_published(spark, state)
 
 
+def landed_by(tables: Tables, cutoff) -> Pipeline:
+    """The analysis of only the lines landed at or before ``cutoff`` (timestamp or Column)."""
+    k = cutoff if isinstance(cutoff, F.Column) else F.lit(cutoff).cast("timestamp")
+    return Pipeline(replace(tables, price_bars=tables.price_bars.filter(F.col("loaded_at") <= k)))
+
+
 def metrics_as_of(spark: SparkSession, base_dir: str, cutoff) -> DataFrame:
     """Metrics from only the lines landed at or before ``cutoff`` (timestamp or Column)."""
-    t = read_tables(spark, base_dir)
-    k = cutoff if isinstance(cutoff, F.Column) else F.lit(cutoff).cast("timestamp")
-    landed_by = Tables(t.price_bars.filter(F.col("loaded_at") <= k), t.download_runs, t.universe,
-                       t.company_names)
-    return Pipeline(landed_by).metrics
+    return landed_by(read_tables(spark, base_dir), cutoff).metrics
 
 
-def metrics_at_mid_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Metrics as they stood halfway between the first and the last landing."""
-    bars = read_tables(spark, base_dir).price_bars
-    mid = bars.agg(F.timestamp_seconds(
+def mid_history(bars: DataFrame) -> F.Column:
+    """The moment halfway between the first and the last landing."""
+    return bars.agg(F.timestamp_seconds(
         (F.unix_timestamp(F.min("loaded_at")) + F.unix_timestamp(F.max("loaded_at"))) / 2
     ).alias("k")).scalar()
-    return metrics_as_of(spark, base_dir, mid)
+
+
+def metrics_at_mid_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metrics as they stood halfway between the first and the last landing."""
+    return metrics_as_of(spark, base_dir, mid_history(read_tables(spark, base_dir).price_bars))
+
+
+def metric_changes(tables: Tables, earlier, later) -> DataFrame:
+    """Why the metrics moved between two load times: restated and late prices, or new trading days.
+
+    One row per series and metric. From OldValue to CorrectedValue only the
+    lines loaded since have changed, for dates up to the last one the earlier
+    report could see; from CorrectedValue to NewValue the later dates are added.
+    """
+    old, new = landed_by(tables, earlier), landed_by(tables, later)
+    # one row: the last date that the earlier report could see
+    last_seen = old.lines.agg(F.max("Date").alias("last_seen"))
+    seen = attach_one_row(new.tables.price_bars, last_seen).filter(F.col("trade_date") <= F.col("last_seen")).drop("last_seen")
+    corrected = Pipeline(replace(tables, price_bars=seen))
+    reports = {"OldValue": old, "CorrectedValue": corrected, "NewValue": new}
+    cells = F.array(*(F.struct(F.lit(name).alias("Metric"), F.col(name).cast("double").alias("value")) for name in METRIC_COLUMNS))
+    values = [portfolio.metrics_if_any(report.returns, tables.universe).select("Ticker", F.lit(column).alias("report"), F.inline(cells))
+              for column, report in reports.items()]
+    return reduce(DataFrame.unionByName, values).groupBy("Ticker", "Metric").agg(
+        *(F.max(F.when(F.col("report") == column, F.col("value"))).alias(column) for column in reports))
+
+
+def metric_changes_since_mid_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why the metrics moved between the middle of the landing history and its end."""
+    tables = read_tables(spark, base_dir)
+    return metric_changes(tables, mid_history(tables.price_bars), tables.price_bars.agg(F.max("loaded_at")).scalar())
 
 
 def metrics_for_range(spark: SparkSession, base_dir: str, start: str, end: str, settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:

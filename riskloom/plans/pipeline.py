@@ -82,6 +82,12 @@ class Pipeline:
         """Clean bars, written and read back."""
         return self._written(self.clean_once, "clean-bars")
 
+    @cached_property
+    def outside_universe(self) -> DataFrame:
+        """Clean bars of landed tickers that are not analysed, written and read back."""
+        others = cleaning.keep_first(cleaning.of_other_series(self.in_range, self.tables.universe))
+        return self._written(cleaning.filter_bad_prices(others), "other-bars")
+
     def _written(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{scratch_dir(self.spark, name)}/panel"
         df.write.parquet(path)

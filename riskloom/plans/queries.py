@@ -20,11 +20,14 @@ from riskloom.operators import (
     contributions,
     correlation,
     drawdown,
+    factors,
     history,
     portfolio,
     reports,
     rolling,
+    screening,
     star,
+    stress,
 )
 from riskloom.plans.jobs import metrics_at_mid_history
 from riskloom.plans.pipeline import Pipeline
@@ -292,6 +295,24 @@ def return_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
     return contributions.portfolio_return_contributions(p.stock_returns, p.tables.universe)
 
 
+def stress_losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each series lost in the benchmark's five deepest falls."""
+    return stress.benchmark_stress_losses(_p(spark, base_dir).returns)
+
+
+def risk_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stock's risk by market, sector and the stock alone."""
+    p = _p(spark, base_dir)
+    return factors.market_sector_specific_risk(p.returns, p.tables.universe)
+
+
+def candidate_screening(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The portfolio with and without each landed ticker outside the universe."""
+    p = _p(spark, base_dir)
+    stock_bars = calendar.stock_returns(calendar.aligned_bars(p.clean, p.calendar))
+    return screening.screen_candidates(p.outside_universe, stock_bars, p.calendar)
+
+
 def missing_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Date ranges to download again, per universe stock."""
     p = _p(spark, base_dir)
