@@ -240,3 +240,34 @@ def test_page_text_in_containers_named_like_boiler_plate(opening, closing):
     page = main_text.Page(f"""<body><div class="menu">Home News Sport</div>{opening}<h1>Flood</h1><p>{story}</p>
         <div class="share">Share this</div>{closing}<div class="sidebar"><p>Other stories of the day</p></div><p>(c) 2020</p>""")
     assert page.main_text(None) == f"Flood\n\n{story.strip()}"
+
+
+STORY = "The river rose in the night and by the morning the lower town stood under water. " * 8
+
+
+@pytest.mark.parametrize("page, title", [
+    # a neighbouring box of links, with a title before the text
+    ("<div><h1>Flood</h1><div class='body'><p>{}</p></div><div class='more'><b>Most read</b><ul><li><a href=1>One thing</a><li><a href=2>Two things</a>"
+     "<li><a href=3>Three things</a></ul></div></div>", "Flood"),
+    # controls outside forms, also in running text
+    ("<div><select><option>A<option>B</select><p>{}<button><b>Share</b> now</button></p><label>Name</label></div>", None),
+    # the article's own header next to the page's
+    ("<header><h1>The Daily</h1></header><article><header class='entry-header'><h1>Flood</h1><span>by A. Writer</span></header><p>{}</p></article>", "Flood"),
+    ("<article><div class='post-header'><h2>Flood</h2></div><p>{}</p><div id=comments><h2>Comments</h2><p>Me too.</p></div></article>", "Flood")])
+def test_page_text_without_what_surrounds_it(page, title):
+    text = main_text.Page(f"<body><nav>Home</nav>{page.format(STORY)}<p>(c) 2020").main_text(None)
+    assert text == "\n\n".join(filter(None, [title, STORY.strip()]))
+
+
+def test_page_text_of_long_and_deep_pages():
+    """Unclosed cells end where the next begins; a path to each of the nested containers would not fit in memory."""
+    cells = "<table><tr>" + "".join(f"<td>cell {i}" for i in range(30_000)) + "</table>"
+    page = main_text.Page(cells)
+    assert len(page.main_text(None).split("\n\n")) == 30_000 and page.path(30_000) == "table/td"
+    deep = main_text.Page("<div class='some-name'></section>" * 30_000 + f"<p>{STORY}")
+    assert deep.main_text(deep.path(deep.best()[0])) == STORY.strip()
+
+
+def test_page_text_of_an_empty_table(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert main_text.extract_main_text(pages).collect() == []
