@@ -9,7 +9,8 @@ mandatory word stands in order, with nothing in between that the markup does not
 Case and punctuation are ignored, as matching guidelines for licenses ask.
 
 Null and empty texts have no words and no labels. Overlapping phrases all
-count. Repeated rows each give a row.
+count. Repeated rows each give a row. Texts are read whole; time grows with
+their length times that of a template at most.
 """
 
 from __future__ import annotations
@@ -43,6 +44,17 @@ ISC_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND <<any 12>> DISCLAIMS ALL
     CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
     NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE"""
 
+GNU_LICENSES = {"gpl": "", "lgpl": "<<either>>Lesser<<or>>Library<</either>>", "agpl": "Affero"}
+
+# What each Creative Commons license adds to attribution. All six end with the version, so none matches within another.
+NON_COMMERCIAL = "<<either>>NonCommercial<<or>>Non-Commercial<</either>>"
+SHARE_ALIKE = "<<either>>ShareAlike<<or>>Share Alike<</either>>"
+NO_DERIVATIVES = "<<either>>NoDerivatives<<or>>NoDerivs<<or>>No Derivatives<<or>>No Derivative Works<</either>>"
+CC_LICENSES = {
+    "cc-by": "", "cc-by-sa": SHARE_ALIKE, "cc-by-nd": NO_DERIVATIVES, "cc-by-nc": NON_COMMERCIAL,
+    "cc-by-nc-sa": NON_COMMERCIAL + SHARE_ALIKE, "cc-by-nc-nd": NON_COMMERCIAL + NO_DERIVATIVES}
+CC_VERSION = "<<either>>1.0<<or>>2.0<<or>>2.5<<or>>3.0<<or>>4.0<</either>>"
+
 # Wording of public licenses and license notices.
 TEMPLATES = {
     "mit": MIT_GRANT + MIT_NOTICE_KEPT + MIT_WARRANTY,
@@ -73,16 +85,19 @@ TEMPLATES = {
         PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR
         TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
         POSSIBILITY OF SUCH DAMAGE""",
-    "gpl": """under the terms of the GNU <<optional>>Lesser<</optional>> <<optional>>Affero<</optional>> General Public
-        License as published by the Free Software Foundation""",
-    "cc-by": """licensed under a Creative Commons Attribution <<optional>>Share Alike<</optional>>
-        <<optional>>ShareAlike<</optional>> <<any 2>> <<optional>>International<</optional>> License""",
-    "cc-by-nc": """licensed under a Creative Commons Attribution NonCommercial <<any 4>> License""",
+    **{label: f"""under the terms of the GNU {name} General Public License <<optional>>version <<any 2>><</optional>>
+        as published by the Free Software Foundation""" for label, name in GNU_LICENSES.items()},
+    "mpl-2": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at""",
+    **{label: f"""licensed under <<either>>a<<or>>the<</either>> Creative Commons Attribution {terms}
+        <<optional>>{CC_VERSION} <<any 3>><</optional>> License""" for label, terms in CC_LICENSES.items()},
+    **{f"{label}-notice": f"licensed under <<optional>>a<</optional>> <<optional>>the<</optional>> {label} {CC_VERSION}"
+       for label in CC_LICENSES},
     "isc": ISC_GRANT + """, provided that the above copyright notice and this permission notice appear in all copies. """ + ISC_WARRANTY,
     "0bsd": ISC_GRANT + ". " + ISC_WARRANTY,
 }
 # A notice that names a license stands for it.
-LABEL_OF = {"mit-notice": "mit"}
+LABEL_OF = {"mit-notice": "mit"} | {f"{label}-notice": label for label in CC_LICENSES}
 
 
 def words_of(text: str) -> list[str]:

@@ -52,6 +52,43 @@ def test_license_labels(spark):
     assert found[5].first_word is None and found[5].n_words == 0
 
 
+@pytest.mark.parametrize("text, label", [
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation", "gpl"),
+    ("under the terms of the GNU General Public License version 2 as published by the Free Software Foundation", "gpl"),
+    ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation", "lgpl"),
+    ("under the terms of the GNU Library General Public License as published by the Free Software Foundation", "lgpl"),
+    ("under the terms of the GNU Affero General Public License as published by the Free Software Foundation", "agpl"),
+    ("under the terms of the GNU Simple General Public License as published by the Free Software Foundation", ""),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+     "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", "mpl-2"),
+    ("licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
+    ("licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License", "cc-by-sa"),
+    ("licensed under a Creative Commons Attribution-ShareAlike License", "cc-by-sa"),
+    ("licensed under the Creative Commons Attribution-NoDerivs 2.5 License", "cc-by-nd"),
+    ("licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc"),
+    ("licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 United States License", "cc-by-nc-sa"),
+    ("licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License", "cc-by-nc-nd"),
+    ("licensed under CC BY-SA 4.0", "cc-by-sa"), ("licensed under CC BY 4.0", "cc-by"), ("licensed under CC BY-ND-XX 4.0", "")])
+def test_related_licenses_are_told_apart(text, label):
+    assert licenses.LicenseScanner(licenses.PHRASES, licenses.TEMPLATES).scan(f"This work is {text}, see below.")[5] == label
+
+
+def test_phrase_places_equal_a_plain_count(spark):
+    draw = np.random.default_rng(8)
+    parts = ["under", "the", "MIT", "license", "Apache", "version", "2", "cc", "by", "NC", "under the mit license", "CC-BY-NC", "é", "\u0001"]
+    texts = [draw.choice([" ", "-", "\n"]).join(draw.choice(parts, draw.integers(0, 60))) for _ in range(300)] + [" ".join(parts * 20_000), None]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for row in found.collect():
+        words = re.findall("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), texts[row.doc_id] or ""))
+        at = {label: [i for i in range(len(words)) if words[i:i + len(phrase.split())] == phrase.split()] for phrase, label in (
+            ("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))}
+        places = sorted(sum(at.values(), []))
+        assert (row.n_words, row.n_base, row.first_word, row.last_word) == (
+            len(words), len(places), min(places, default=None), max(places, default=None))
+        assert row.base_labels == ",".join(sorted(label for label in at if at[label]))
+    assert found.where("false").count() == 0 and licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 def luhn(digits):
     doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
