@@ -69,6 +69,7 @@ CUE_WORDS = ("call ", "please phone ", "Tel.: ", "Telefon: ", "fax ", "my number
 OTHER_WORDS = ("order ", "invoice no. ", "item ", "ISBN ", "ticket #", "id: ", "serial ", "total ", "dated ", "Rechnung Nr. ", "pedido ")
 PLAIN_WORDS = ("", "it was ", "and then, ", "the town ", "(", "nous avons ", "wir haben ", "de la casa ")
 BLOCK = 256  # pieces or spans of a text that are gathered at a time; even
+NEAR = 32  # candidates and spans that are compared with each other at a time
 FILLED = 40  # examples of each form and group of words
 
 # Documents whose strict matches the trees may learn from, on average; a fixed share of all ids, chosen by hash.
@@ -81,9 +82,9 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _blocks(items: Column) -> Column:
-    """An array cut into arrays of ``BLOCK`` items. Folds copy what they gather, so they work on a block at a time."""
-    return F.transform(F.sequence(F.lit(0), ((F.size(items) - 1) / BLOCK).cast("int")), lambda b: F.slice(items, b * BLOCK + 1, BLOCK))
+def _blocks(items: Column, size: int = BLOCK) -> Column:
+    """An array cut into arrays of ``size`` items. Folds copy what they gather, so they work on a block at a time."""
+    return F.transform(F.sequence(F.lit(0), ((F.size(items) - 1) / size).cast("int")), lambda b: F.slice(items, b * size + 1, size))
 
 
 def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
@@ -293,12 +294,20 @@ def personal_spans(text: Column, strict: Column, judge: tuple[GBTClassificationM
     model, threshold = judge
     names = list(features(F.col("c")))
 
-    def not_in(blocks: Column) -> Column:  # a candidate is compared with the spans of the blocks that it meets only
-        return F.filter(loose_candidates(text), lambda c: ~F.exists(blocks, lambda block: _overlaps(
-            F.array(block), c["found"]["start"], c["found"]["end"]) & _overlaps(block["spans"], c["found"]["start"], c["found"]["end"])))
+    def reach(items: Column, place: Callable[[Column], Column]) -> Column:
+        """Blocks of items with the stretch of text that each covers."""
+        return F.transform(_blocks(items, NEAR), lambda block: F.struct(
+            F.array_min(F.transform(block, lambda i: place(i)["start"])).alias("start"),
+            F.array_max(F.transform(block, lambda i: place(i)["end"])).alias("end"), block.alias("items")))
 
-    beside = _let(F.transform(_blocks(strict), lambda spans: F.struct(
-        F.get(spans, 0)["start"].alias("start"), F.array_max(F.transform(spans, lambda s: s["end"])).alias("end"), spans.alias("spans"))), not_in)
+    def not_in(spans: Column) -> Column:  # candidates are compared with the spans of the blocks that theirs meets only
+        def of_block(block: Column) -> Column:
+            near = F.flatten(F.transform(F.filter(spans, lambda s: (s["start"] < block["end"]) & (block["start"] < s["end"])), lambda s: s["items"]))
+            return _let(near, lambda near: F.filter(block["items"], lambda c: ~_overlaps(near, c["found"]["start"], c["found"]["end"])))
+        # evaluated once, not for each block
+        return _let(loose_candidates(text), lambda found: F.flatten(F.transform(reach(found, lambda c: c["found"]), of_block)))
+
+    beside = _let(reach(strict, lambda s: s), not_in)
     measured = F.transform(beside, lambda c: F.struct(
         c.alias("c"), F.struct(*(v.alias(k) for k, v in features(c).items())).alias("f")))
     accepted = F.filter(measured, lambda m: trees_as_column(model, [m["f"][name] for name in names]) >= threshold)
