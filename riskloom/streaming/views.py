@@ -27,6 +27,10 @@ DATE_LINES_SCHEMA = T.StructType([
     T.StructField("lines", T.ArrayType(T.LongType()))])
 LANDED_COUNTS_SCHEMA = T.StructType([
     T.StructField("Ticker", T.StringType()), T.StructField("rows", T.LongType())])
+# Named on reading: before any date is aligned, the table has no file to take a schema from.
+RETURNS_SCHEMA = T.StructType([
+    T.StructField("Ticker", T.StringType()), T.StructField("Date", T.DateType()),
+    T.StructField("DailyReturn", T.DoubleType()), T.StructField("year", T.IntegerType())])
 
 
 def _all_lines() -> F.Column:
@@ -190,7 +194,7 @@ def _publish(spark: SparkSession, state: StreamState, universe: DataFrame, serie
         (returns.withColumn("year", F.year("Date")).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("year").parquet(returns_path))
     series_now.write.mode("overwrite").parquet(series_path)
-    returns = spark.read.parquet(returns_path).drop("year")
+    returns = spark.read.schema(RETURNS_SCHEMA).parquet(returns_path).drop("year")
     portfolio.portfolio_vs_benchmark(returns).write.mode("overwrite").parquet(state.path("growth"))
 
 
@@ -241,4 +245,4 @@ def has_returns(spark: SparkSession, state: StreamState) -> bool:
 
 
 def published_returns(spark: SparkSession, state: StreamState) -> DataFrame:
-    return spark.read.parquet(state.path("returns")).select("Ticker", "Date", "DailyReturn")
+    return spark.read.schema(RETURNS_SCHEMA).parquet(state.path("returns")).select("Ticker", "Date", "DailyReturn")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import date, datetime
 
 import pandas as pd
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import audits, cleaning
 from riskloom.plans.incremental import CuratedTable, in_range_lines, resume_refresh, read_published
 from riskloom.plans.pipeline import Pipeline
-from riskloom.sources.tables import read_raw_price_bars, read_tables
+from riskloom.sources.tables import DOWNLOAD_RUNS_SCHEMA, PRICE_BARS_SCHEMA, UNIVERSE_SCHEMA, read_raw_price_bars, read_tables
 from riskloom.streaming import jobs, views
 from riskloom.streaming.landing import StreamState, run_landing_stream
 
@@ -179,3 +180,25 @@ def test_incremental_returns_publishing_matches_batch(spark):
     growth = spark.read.parquet(state.path("growth"))
     assert_rows_match(_rows(growth, p.growth.columns), _rows(p.growth, p.growth.columns), rel=1e-9,
                       sort_cols=[0])
+
+
+def _bars(spark, lines):
+    """Made-up bars: (run, ticker, line, day, price)."""
+    rows = [(run, f"{ticker.strip('^')}.csv", line, ticker, date(2024, 1, day), *[price] * 5, 1, datetime(2024, 2, run))
+            for run, ticker, line, day, price in lines]
+    return spark.createDataFrame(rows, PRICE_BARS_SCHEMA)
+
+
+def _small_tables(spark, runs):
+    requested = [(run, "daily", datetime(2024, 2, run), date(2024, 1, 1), date(2024, 2, 1), ["AAA", "^BMK1"]) for run in runs]
+    return spark.createDataFrame(requested, DOWNLOAD_RUNS_SCHEMA), spark.createDataFrame([("AAA", "Tech")], UNIVERSE_SCHEMA)
+
+
+def test_returns_when_the_first_files_have_no_common_date(spark):
+    runs, universe = _small_tables(spark, [1, 2])
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    _bars(spark, [(1, "AAA", 1, 2, 10.0), (1, "AAA", 2, 3, 11.0)]).write.mode("append").parquet(landing)
+    assert jobs.stream_daily_returns(spark, landing, state, runs, universe).count() == 0
+    _bars(spark, [(2, "^BMK1", 1, 2, 100.0), (2, "^BMK1", 2, 3, 105.0)]).write.mode("append").parquet(landing)
+    got = _rows(jobs.stream_daily_returns(spark, landing, state, runs, universe), ["Ticker", "Date", "DailyReturn"])
+    assert_rows_match(got, [("AAA", date(2024, 1, 3), 0.1), ("^BMK1", date(2024, 1, 3), 0.05)], sort_cols=[0])
