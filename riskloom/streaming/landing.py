@@ -1,8 +1,10 @@
 """Stream of landed price files and the idempotent state each micro-batch updates.
 
 Every job reads the landing folder with ``readStream`` (explicit schema,
-bounded files per trigger) and a checkpoint, so a restart resumes at the
-first unfinished micro-batch. Each micro-batch then:
+bounded bytes per trigger) and a checkpoint, so a restart resumes at the
+first unfinished micro-batch. A micro-batch costs a dozen small jobs whatever
+it holds, so it is bounded by size: thousands of small files go together.
+Each micro-batch then:
 
 * upserts its in-range lines into the curated bar table (newest delivery
   wins, so re-applying a batch changes nothing), and
@@ -26,14 +28,18 @@ from riskloom.operators import cleaning
 from riskloom.plans.incremental import CuratedTable, in_range_lines
 from riskloom.sources.tables import PRICE_BARS_SCHEMA, PRICE_COLUMNS, nan_to_null
 
-DEFAULT_FILES_PER_TRIGGER = 200
+BYTES_PER_TRIGGER = 1 << 30
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str,
-                        files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Landed price lines as a stream; NaN prices become nulls (the raw value is kept too)."""
+                        files_per_trigger: int | None = None) -> DataFrame:
+    """Landed price lines as a stream; NaN prices become nulls (the raw value is kept too).
+
+    A micro-batch takes up to ``BYTES_PER_TRIGGER`` of files, or ``files_per_trigger`` files if given.
+    """
+    limit = ("maxBytesPerTrigger", BYTES_PER_TRIGGER) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
     stream = (spark.readStream.schema(PRICE_BARS_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_trigger)
+              .option(*limit)
               .option("recursiveFileLookup", "true")
               .parquet(landing_dir))
     return stream.withColumn("adj_close_raw", F.col("adj_close")).withColumns(
@@ -91,7 +97,7 @@ def merge_into_curated(batch: DataFrame, runs: DataFrame, curated: CuratedTable,
 def run_landing_stream(spark: SparkSession, landing_dir: str, state: StreamState,
                        download_runs: DataFrame, universe: DataFrame,
                        keep_stats: bool = True, keep_curated: bool = True,
-                       files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+                       files_per_trigger: int | None = None,
                        after_batch=None) -> None:
     """Process every file currently in ``landing_dir`` and stop (available-now trigger).
 

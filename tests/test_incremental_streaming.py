@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 from datetime import date, datetime
 
@@ -202,3 +203,14 @@ def test_returns_when_the_first_files_have_no_common_date(spark):
     _bars(spark, [(2, "^BMK1", 1, 2, 100.0), (2, "^BMK1", 2, 3, 105.0)]).write.mode("append").parquet(landing)
     got = _rows(jobs.stream_daily_returns(spark, landing, state, runs, universe), ["Ticker", "Date", "DailyReturn"])
     assert_rows_match(got, [("AAA", date(2024, 1, 3), 0.1), ("^BMK1", date(2024, 1, 3), 0.05)], sort_cols=[0])
+
+
+def test_many_small_files_share_a_micro_batch(spark):
+    runs, universe = _small_tables(spark, [1])
+    landing, seen = tempfile.mkdtemp(prefix="landing-"), []
+    _bars(spark, [(1, "AAA", 1, 2, 10.0)]).write.parquet(f"{landing}/0")
+    for number in range(1, 250):
+        shutil.copytree(f"{landing}/0", f"{landing}/{number}")
+    run_landing_stream(spark, landing, StreamState(tempfile.mkdtemp(prefix="stream-")), runs, universe, keep_stats=False,
+                       keep_curated=False, after_batch=lambda batch, _: seen.append(batch.count()))
+    assert seen == [250]
