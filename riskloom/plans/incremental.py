@@ -34,6 +34,8 @@ from riskloom.sources.tables import Tables
 CURATED_COLUMNS = ("Ticker", "Date", "Open", "High", "Low", "Close", "AdjClose", "Volume",
                    "RunId", "LoadedAt")
 DEFAULT_BUCKETS = 16
+# A backlog is caught up in at most so many merges: each reads the landed lines and writes the years it touches again.
+MOST_MERGES = 6
 LOG_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()),
                            T.StructField("batch", T.StringType())])
 STORED_SCHEMA = T.StructType([
@@ -112,7 +114,8 @@ class CuratedTable:
             touched = {(r["year"], r["bucket"]) for r in incoming.select("year", "bucket").distinct().collect()}
             current = self._partitions([row for row in state if (row.year, row.bucket) in touched])
             merged = cleaning.keep_first(current.select(*columns).unionByName(incoming.select(*columns)))
-            (merged.select(*columns, F.year("Date").alias("year"), self._bucket().alias("bucket"))
+            # without the rebalance every task would write a file into every partition
+            (merged.select(*columns, F.year("Date").alias("year"), self._bucket().alias("bucket")).hint("rebalance", "year", "bucket")
              .write.partitionBy("year", "bucket").parquet(f"{self.root}/data/merge={merge}"))
         finally:
             incoming.unpersist()
@@ -135,18 +138,24 @@ def run_batches(price_bars: DataFrame) -> DataFrame:
 def merge_runs(curated: CuratedTable, tables: Tables, max_batches: int | None = None) -> bool:
     """Merge not-yet-logged runs batch by batch, oldest first; returns whether none is left.
 
-    Only batch labels and their load times reach the driver (one per month of
-    history). Each batch reads the lines landed between its first and last load.
+    A batch is a month of landing, or several in a row when more than
+    ``MOST_MERGES`` are pending. Only months and their load times reach the
+    driver. Each batch reads the lines landed between its first and last load.
     """
     merged = curated.merged_runs().select("run_id").distinct()
     pending = run_batches(tables.price_bars).join(merged, "run_id", "left_anti").checkpoint()
-    months = pending.groupBy("batch").agg(F.min("first_load").alias("first"), F.max("last_load").alias("last")).orderBy("batch").collect()
-    for month in months[:max_batches]:
-        runs = pending.filter(F.col("batch") == month.batch).select(F.col("run_id").alias("RunId"))
-        landed = tables.price_bars.filter(F.col("loaded_at").between(month.first, month.last))
+    months = pending.groupBy("batch").agg(F.min("first_load").alias("first"), F.max("last_load").alias("last")).where(
+        "batch IS NOT NULL").orderBy("batch").collect()
+    together = max(1, -(-len(months) // MOST_MERGES))
+    batches = [months[at:at + together] for at in range(0, len(months), together)]
+    for batch in batches[:max_batches]:
+        first, last = batch[0].batch, batch[-1].batch
+        runs = pending.filter(F.col("batch").between(first, last)).select(F.col("run_id").alias("RunId"))
+        landed = tables.price_bars.filter(F.col("loaded_at").between(min(m.first for m in batch), max(m.last for m in batch)))
         lines = in_range_lines(landed, tables.download_runs)
-        curated.merge(lookup_join(lines, runs, "RunId", "left_semi", salt_of=["FileName", "LineNo"]), runs, month.batch)
-    return max_batches is None or len(months) <= max_batches
+        curated.merge(lookup_join(lines, runs, "RunId", "left_semi", salt_of=["FileName", "LineNo"]), runs,
+                      first if first == last else f"{first}..{last}")
+    return max_batches is None or len(batches) <= max_batches
 
 
 def metrics_from_curated(curated_rows: DataFrame, universe: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import audits, cleaning
-from riskloom.plans.incremental import CuratedTable, in_range_lines, resume_refresh, read_published
+from riskloom.plans.incremental import MOST_MERGES, CuratedTable, in_range_lines, merge_runs, resume_refresh, read_published
 from riskloom.plans.pipeline import Pipeline
-from riskloom.sources.tables import DOWNLOAD_RUNS_SCHEMA, PRICE_BARS_SCHEMA, UNIVERSE_SCHEMA, read_raw_price_bars, read_tables
+from riskloom.sources.tables import DOWNLOAD_RUNS_SCHEMA, PRICE_BARS_SCHEMA, UNIVERSE_SCHEMA, Tables, read_raw_price_bars, read_tables
 from riskloom.streaming import jobs, views
 from riskloom.streaming.landing import StreamState, run_landing_stream
 
@@ -214,3 +214,15 @@ def test_many_small_files_share_a_micro_batch(spark):
     run_landing_stream(spark, landing, StreamState(tempfile.mkdtemp(prefix="stream-")), runs, universe, keep_stats=False,
                        keep_curated=False, after_batch=lambda batch, _: seen.append(batch.count()))
     assert seen == [250]
+
+
+def test_long_backlog_takes_few_merges(spark):
+    runs, universe = _small_tables(spark, range(1, 15))
+    bars = _bars(spark, [(run, "AAA", 1, 2 + run % 2, float(run)) for run in range(1, 15)]).withColumn(
+        "loaded_at", F.add_months(F.lit("2024-02-01"), F.col("run_id").cast("int")).cast("timestamp"))
+    curated = CuratedTable(spark, tempfile.mkdtemp(prefix="curated-"), buckets=2)
+    assert merge_runs(curated, Tables(bars, runs, universe, universe))
+    logged = curated.merged_runs().collect()
+    assert sorted(row.run_id for row in logged) == list(range(1, 15))
+    assert len({row.batch for row in logged}) <= MOST_MERGES
+    assert sorted(_rows(curated.read(), ["Date", "Close"])) == [(date(2024, 1, 2), 14.0), (date(2024, 1, 3), 13.0)]
