@@ -89,3 +89,13 @@ def test_empty_tables(spark):
     assert repeats.remove_repeats(none).count() == 0
     odd = spark.createDataFrame([(None, "one two"), (1, None), (1, None)], "doc_id long, text string")
     assert jaccard.similar_documents(odd).count() == repeats.remove_repeats(odd).count() == 3
+
+
+def test_many_documents_with_repeats_are_joined_without_copies(spark, rows, monkeypatch):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    expected = sorted(repeats.remove_repeats(docs).collect())
+    monkeypatch.setattr(repeats, "BROADCAST_DOCS", 0)
+    shuffled = repeats.remove_repeats(docs)
+    plan = shuffled._jdf.queryExecution().toString()
+    assert "Generate explode" not in plan and "ShuffledHashJoin" in plan
+    assert sorted(shuffled.collect()) == expected
