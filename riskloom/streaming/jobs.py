@@ -19,14 +19,14 @@ def stream_curated_bars(spark: SparkSession, landing_dir: str, state_dir: str,
 def stream_ingest_summary(spark: SparkSession, landing_dir: str, state_dir: str,
                           download_runs: DataFrame, universe: DataFrame) -> DataFrame:
     state = StreamState(state_dir)
-    run_landing_stream(spark, landing_dir, state, download_runs, universe, keep_curated=False)
+    run_landing_stream(spark, landing_dir, state, download_runs, universe, keep_stats=("file_stats",), keep_curated=False)
     return views.ingest_summary(spark, state, download_runs)
 
 
 def stream_cleaning_counts(spark: SparkSession, landing_dir: str, state_dir: str,
                            download_runs: DataFrame, universe: DataFrame) -> DataFrame:
     state = StreamState(state_dir)
-    run_landing_stream(spark, landing_dir, state, download_runs, universe)
+    run_landing_stream(spark, landing_dir, state, download_runs, universe, keep_stats=("landed_counts",))
     return views.cleaning_counts(spark, state, universe)
 
 

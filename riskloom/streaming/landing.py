@@ -8,8 +8,9 @@ Each micro-batch then:
 
 * upserts its in-range lines into the curated bar table (newest delivery
   wins, so re-applying a batch changes nothing), and
-* overwrites its own ``batch=<id>`` partition of small per-file statistics,
-  so a batch re-run after a failure replaces, never adds to, its counts.
+* overwrites its own ``batch=<id>`` partition of the small per-file
+  statistics that the job's view reads, so a batch re-run after a failure
+  replaces, never adds to, its counts.
 
 The published views are computed from that state, never from the stream's
 arrival order, so late, replayed and out-of-order files give the same
@@ -29,6 +30,8 @@ from riskloom.plans.incremental import CuratedTable, in_range_lines
 from riskloom.sources.tables import PRICE_BARS_SCHEMA, PRICE_COLUMNS, nan_to_null
 
 BYTES_PER_TRIGGER = 1 << 30
+# Statistics kept per micro-batch, by the name of their folder.
+STATS = ("file_stats", "date_lines", "landed_counts")
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str,
@@ -65,7 +68,7 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def record_file_stats(batch: DataFrame, state: StreamState, batch_id: int) -> None:
-    """Per-file line sets of one micro-batch.
+    """Line set and date span per file of one micro-batch.
 
     Sets of line numbers add up to the same lines however a file is split over
     micro-batches or replayed. A set is bounded by the length of one file.
@@ -75,6 +78,10 @@ def record_file_stats(batch: DataFrame, state: StreamState, batch_id: int) -> No
         F.min("trade_date").alias("start_date"),
         F.max("trade_date").alias("end_date"))
     _write_batch_partition(per_file, state.path("file_stats"), batch_id)
+
+
+def record_date_lines(batch: DataFrame, state: StreamState, batch_id: int) -> None:
+    """Line set per file and trade date of one micro-batch."""
     per_date = batch.groupBy("run_id", "file_name", "loaded_at", "trade_date").agg(
         F.collect_set("line_no").alias("lines"))
     _write_batch_partition(per_date, state.path("date_lines"), batch_id)
@@ -96,22 +103,29 @@ def merge_into_curated(batch: DataFrame, runs: DataFrame, curated: CuratedTable,
 
 def run_landing_stream(spark: SparkSession, landing_dir: str, state: StreamState,
                        download_runs: DataFrame, universe: DataFrame,
-                       keep_stats: bool = True, keep_curated: bool = True,
+                       keep_stats: tuple[str, ...] | bool = True, keep_curated: bool = True,
                        files_per_trigger: int | None = None,
                        after_batch=None) -> None:
     """Process every file currently in ``landing_dir`` and stop (available-now trigger).
 
     Run it again later, or with a continuous trigger, to pick up new files;
-    the checkpoint makes each file count exactly once. ``after_batch`` is
-    called with each (persisted) micro-batch and its id after the merge.
+    the checkpoint makes each file count exactly once. ``keep_stats`` names the
+    statistics that the caller's view reads (True: all of ``STATS``). ``after_batch``
+    is called with each micro-batch and its id after the merge.
     """
     curated = CuratedTable(spark, state.path("curated"))
+    stats = STATS if keep_stats is True else keep_stats or ()
+    read_once = len(stats) == 1 and not keep_curated and after_batch is None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        if not read_once:
+            batch = batch.persist()
         try:
-            if keep_stats:
+            if "file_stats" in stats:
                 record_file_stats(batch, state, batch_id)
+            if "date_lines" in stats:
+                record_date_lines(batch, state, batch_id)
+            if "landed_counts" in stats:
                 record_landed_counts(batch, download_runs, universe, state, batch_id)
             if keep_curated:
                 merge_into_curated(batch, download_runs, curated, batch_id)

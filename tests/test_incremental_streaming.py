@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
 from datetime import date, datetime
@@ -226,3 +227,12 @@ def test_long_backlog_takes_few_merges(spark):
     assert sorted(row.run_id for row in logged) == list(range(1, 15))
     assert len({row.batch for row in logged}) <= MOST_MERGES
     assert sorted(_rows(curated.read(), ["Date", "Close"])) == [(date(2024, 1, 2), 14.0), (date(2024, 1, 3), 13.0)]
+
+
+@pytest.mark.parametrize("job, kept", [("stream_ingest_summary", "file_stats")])
+def test_a_job_keeps_only_the_statistics_it_reads(spark, job, kept):
+    runs, universe = _small_tables(spark, [1])
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    _bars(spark, [(1, "AAA", 1, 2, 10.0)]).write.mode("append").parquet(landing)
+    assert getattr(jobs, job)(spark, landing, state, runs, universe).count() > 0
+    assert {name for name in os.listdir(state) if not name.startswith("_")} == {kept}
