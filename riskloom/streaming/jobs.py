@@ -33,7 +33,7 @@ def stream_cleaning_counts(spark: SparkSession, landing_dir: str, state_dir: str
 def stream_late_bars(spark: SparkSession, landing_dir: str, state_dir: str,
                      download_runs: DataFrame, universe: DataFrame) -> DataFrame:
     state = StreamState(state_dir)
-    run_landing_stream(spark, landing_dir, state, download_runs, universe, keep_curated=False)
+    run_landing_stream(spark, landing_dir, state, download_runs, universe, keep_stats=("date_lines",), keep_curated=False)
     return views.late_bars(spark, state)
 
 

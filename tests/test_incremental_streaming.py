@@ -229,7 +229,7 @@ def test_long_backlog_takes_few_merges(spark):
     assert sorted(_rows(curated.read(), ["Date", "Close"])) == [(date(2024, 1, 2), 14.0), (date(2024, 1, 3), 13.0)]
 
 
-@pytest.mark.parametrize("job, kept", [("stream_ingest_summary", "file_stats")])
+@pytest.mark.parametrize("job, kept", [("stream_ingest_summary", "file_stats"), ("stream_late_bars", "date_lines")])
 def test_a_job_keeps_only_the_statistics_it_reads(spark, job, kept):
     runs, universe = _small_tables(spark, [1])
     landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
