@@ -154,6 +154,9 @@ def metric_changes(tables: Tables, earlier, later) -> DataFrame:
     lines loaded since have changed, for dates up to the last one the earlier
     report could see; from CorrectedValue to NewValue the later dates are added.
     """
+    # the metrics read adjusted closes only: the other values need not be shuffled and written three times
+    unused = {c: F.lit(None).cast(tables.price_bars.schema[c].dataType) for c in ("open", "high", "low", "close", "volume")}
+    tables = replace(tables, price_bars=tables.price_bars.withColumns(unused))
     old, new = landed_by(tables, earlier), landed_by(tables, later)
     # one row: the last date that the earlier report could see
     last_seen = old.lines.agg(F.max("Date").alias("last_seen"))

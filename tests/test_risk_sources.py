@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from riskloom.operators import calendar, factors, portfolio, screening, stress
 from riskloom.operators.metrics import METRIC_COLUMNS
 from riskloom.plans import jobs, queries
 from riskloom.plans.pipeline import Pipeline
-from riskloom.sources.tables import read_tables
+from riskloom.sources.tables import PRICE_BARS_SCHEMA, Tables, read_tables
 from tests.conftest import data_dir
 from tests.test_portfolio_analysis import D0, market, stock_returns, universe_of
 
@@ -130,3 +130,17 @@ def test_metric_changes_join_the_two_reports(spark):
             key: pytest.approx(value) for key, value in want.items() if value is not None}
     same = jobs.metric_changes(tables, end, end).collect()
     assert same and all(r.OldValue == pytest.approx(r.CorrectedValue) == pytest.approx(r.NewValue) or r.OldValue is None for r in same)
+
+
+def test_metric_changes_carry_only_adjusted_closes(spark, monkeypatch):
+    bars = spark.createDataFrame([(1, "AAA.csv", 1, "AAA", D0, 1.0, 2.0, 3.0, 4.0, 5.0, 6, datetime(2024, 2, 1))], PRICE_BARS_SCHEMA)
+    seen = []
+
+    def landed_by(tables, cutoff):
+        seen.extend(tables.price_bars.collect())
+        raise InterruptedError
+
+    monkeypatch.setattr(jobs, "landed_by", landed_by)
+    with pytest.raises(InterruptedError):
+        jobs.metric_changes(Tables(bars, bars, bars, bars), None, None)
+    assert [(r.open, r.high, r.low, r.close, r.adj_close, r.volume) for r in seen] == [(None, None, None, None, 5.0, None)]
