@@ -17,7 +17,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -65,16 +66,38 @@ GROUP BY part ORDER BY part
 """
 
 
+def word_splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
+    """The function that lists the pattern's matches in a text.
+
+    Python's own expressions take half the time for the public pattern. They
+    know no Unicode properties, so these become plain character classes up to
+    U+FFFF; texts with characters beyond are split by the pattern as it stands.
+    """
+    import regex
+
+    split = regex.compile(pattern).findall
+    if pattern != SPLIT_PATTERN:
+        return split
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    letters, numbers, spaces = (
+        "".join(re.escape(run[0]) + "-" + re.escape(run[-1]) for run in regex.findall(kind + "+", characters))
+        for kind in (r"\p{L}", r"\p{N}", r"\s"))
+    plain = pattern.replace(r"[^\s\p{L}\p{N}]", f"[^{spaces}{letters}{numbers}]")
+    for kind, members in ((r"\p{L}", letters), (r"\p{N}", numbers), (r"\s", spaces), (r"\S", "^" + spaces)):
+        plain = plain.replace(kind, f"[{members}]")
+    split_plain, beyond = re.compile(plain).findall, re.compile("[\U00010000-\U0010ffff]").search
+    return lambda text: split(text) if not text.isascii() and beyond(text) else split_plain(text)
+
+
 class BytePairCodec:
     """Encodes and decodes with the ranks of one ``.tiktoken`` file's content."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         import duckdb
-        import regex
 
         self.ranks = {base64.b64decode(token): int(rank)
                       for token, rank in (line.split() for line in rank_file.splitlines() if line.strip())}
-        self.split = regex.compile(pattern).findall
+        self.split = word_splitter(pattern)
         self.first = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.words: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})

@@ -15,11 +15,12 @@ without rows makes a folder without files, which reads back as no rows.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.byte_pairs import SPLIT_PATTERN
-from riskloom.llm.words import encode_words, worker_memory
+from riskloom.llm.byte_pairs import word_splitter
+from riskloom.llm.words import REMEMBERED_LENGTH, REMEMBERED_WORDS, worker_memory
 
 # Numbers of the public zstandard seekable format.
 SKIPPABLE_MAGIC = 0x184D2A5E
@@ -40,8 +41,6 @@ FOOTER_SIZE = struct.calcsize(FOOTER)
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 # Documents of a file's index; ``known`` is 0 for a null id.
 INDEX = np.dtype([("doc_id", "<i8"), ("known", "u1"), ("n_tokens", "<i8")])
-# New words that one call of the tokenizer encodes.
-LINES = 1000
 WRITE_COLUMNS = "path string, first_id long, n_docs long, n_tokens long"
 
 
@@ -54,45 +53,50 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), os.path.abspath(path)
 
 
-def _encoder(tokenizer_json: str):
-    """Texts to ids with a byte-level tokenizer of the tokenizers library, each distinct word once.
+class _WordIds(dict):
+    """Ids of words as little-endian unsigned 32-bit integers, each encoded when it is first asked for.
 
-    New words go to the library together, one on each line, because a call
-    for every word costs more than its encoding; the line ends' ids then
-    separate the words. Words with white space of their own at the end go one
-    by one, as their split depends on what follows.
+    With a plain byte-level tokenizer the words go straight to its model, in
+    the characters that stand for their bytes; others get them as texts.
     """
-    import regex
-    from tokenizers import Tokenizer
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        tokenizer, settings = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
+        tokenizer.encode_special_tokens = True  # their strings are ordinary text here
+        splits = settings.get("pre_tokenizer") or {}
+        self.plain = (settings.get("normalizer") is None and splits.get("type") == "ByteLevel" and not splits.get("add_prefix_space")
+                      and settings.get("truncation") is None and settings.get("padding") is None
+                      and all(token["special"] for token in settings.get("added_tokens", [])))
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
+        shown = sorted(ByteLevel.alphabet())  # bytes that are no visible character have one from U+0100 on, in order
+        own = {ord(c) for c in shown if ord(c) < 256}
+        self.characters = {byte: ord(c) for byte, c in zip(
+            [*sorted(own), *(byte for byte in range(256) if byte not in own)], shown, strict=True)}
+
+    def __missing__(self, word: str) -> bytes:
+        if self.plain:
+            found = [token.id for token in self.tokenize(word.encode().decode("latin-1").translate(self.characters))]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        ids = struct.pack(f"<{len(found)}I", *found)
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
+def _encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+    """A text's ids with a byte-level tokenizer of the tokenizers library, which gets each distinct word once."""
     memory = worker_memory("token files")
     key = hash(tokenizer_json)
     if key not in memory:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True  # their strings are ordinary text here
-        memory[key] = tokenizer, {}
-    tokenizer, words = memory[key]
-    split = regex.compile(SPLIT_PATTERN).findall
-
-    def ids_of(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(found.ids, "<u4") for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    line_end = ids_of(["\n"])[0][0]
-
-    def encode(new: list[str]) -> Iterator[bytes]:
-        alone = [word for word in new if word[-1].isspace()]
-        found = dict(zip(alone, (ids.tobytes() for ids in ids_of(alone)), strict=True))
-        others = [word for word in new if word not in found]
-        for start in range(0, len(others), LINES):
-            lines = others[start:start + LINES]
-            ids = ids_of(["\n".join(lines)])[0]
-            ends, content = 4 * np.flatnonzero(ids == line_end), ids.tobytes()
-            starts = [0, *(ends + 4).tolist()]
-            found.update(zip(lines, map(content.__getitem__, map(slice, starts, [*ends.tolist(), len(content)])), strict=True))
-        return map(found.__getitem__, new)
-
-    return lambda texts: encode_words([split(text) for text in texts], words, encode)
+        memory[key] = word_splitter(), _WordIds(tokenizer_json)
+    split, words = memory[key]
+    return lambda text: b"".join(map(words.__getitem__, split(text)))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, files: int | None = None,
@@ -117,9 +121,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
                 out = store.open_output_stream(path, compression=None)  # the frames are compressed already
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
-                ids_of = rows.column(0).to_pylist()
-                for doc_id, ids in zip(ids_of, to_ids([t or "" for t in rows.column(1).to_pylist()]), strict=True):
-                    frame = packer.compress(ids := ids + end)
+                for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), strict=True):
+                    frame = packer.compress(ids := to_ids(text or "") + end)
                     out.write(frame)
                     entries.append((len(frame), len(ids), xxhash.xxh64_intdigest(ids) & 0xFFFFFFFF))
                     index.append((doc_id or 0, doc_id is not None, len(ids) // 4))

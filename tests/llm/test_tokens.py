@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+import regex
 
 from riskloom.llm import byte_pairs, token_files
 from riskloom.llm.queries import vocabulary
@@ -73,3 +74,25 @@ def test_empty_table(spark, docs, tmp_path):
     files = token_files.write_token_files(none, str(tmp_path / "tokens"), vocabulary("byte_bpe_50k.json").decode(), 2)
     assert token_files.read_token_files(spark, files).count() == 0
     assert byte_pairs.round_trip_digests(none, vocabulary("byte_bpe_multi_50k.tiktoken")).count() == 0
+
+
+def test_words_are_those_of_the_split_pattern():
+    split, wanted = byte_pairs.word_splitter(), regex.compile(byte_pairs.SPLIT_PATTERN).findall
+    every = [chr(c) for c in range(0x11000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}1{c}{c} {c}.{c}\n" for c in every[at:at + 500]) for at in range(0, len(every), 500)]
+    texts += ["", " ", "it's  we'll\n\n x", "\U0001d400b \U0001d7d8 9\U0001f600!", "[a-z]--&&||~~ ^]"]
+    assert [split(text) for text in texts] == [wanted(text) for text in texts]
+    assert byte_pairs.word_splitter("[a-c]+")("abcd ca") == ["abc", "ca"]
+
+
+def test_a_tokenizer_with_a_normalizer_encodes_words_as_texts():
+    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+
+    tokenizer = Tokenizer(models.BPE({c: i for i, c in enumerate(sorted(pre_tokenizers.ByteLevel.alphabet()))}, []))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    for normalizer in (None, normalizers.Lowercase()):
+        if normalizer:
+            tokenizer.normalizer = normalizer
+        words, text = token_files._WordIds(tokenizer.to_str()), "Ab"
+        assert words.plain == (normalizer is None)
+        assert np.frombuffer(words[text], "<u4").tolist() == tokenizer.encode(text).ids
