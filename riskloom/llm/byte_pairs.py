@@ -31,9 +31,9 @@ from riskloom.llm.words import REMEMBERED_WORDS, encode_words, worker_memory
 SPLIT_PATTERN = r""" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 QUERY_WORD_BYTES = 64
 QUERY_WORDS = 20_000
-QUERY_TOKENS = 300_000
+QUERY_TOKENS = 100_000
 # Documents whose words are held at a time.
-ROWS = 1000
+ROWS = 250
 
 # Every row knows where the next token of its word starts. ``best`` orders the
 # pairs of a word by rank, then position.
