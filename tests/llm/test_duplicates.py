@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from riskloom.llm import jaccard, repeats
@@ -99,3 +100,13 @@ def test_many_documents_with_repeats_are_joined_without_copies(spark, rows, monk
     plan = shuffled._jdf.queryExecution().toString()
     assert "Generate explode" not in plan and "ShuffledHashJoin" in plan
     assert sorted(shuffled.collect()) == expected
+
+
+def test_texts_are_unpacked_in_groups_of_bounded_size():
+    texts = ["x" * 400_000, None, "é" * 300_000, ""] * 10
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(40), "row": range(40), "text": texts})
+    groups = list(repeats.text_groups(batch))
+    assert [text for part in groups for text in part.column(2).to_pylist()] == texts
+    assert max(sum(len((text or "").encode()) for text in part.column(2).to_pylist()) for part in groups) < repeats.BATCH_BYTES + 600_000
+    assert len(groups) == 4
+    assert not list(repeats.text_groups(batch.slice(0, 0)))
