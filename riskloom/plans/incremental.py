@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +28,7 @@ from riskloom.functions.frames import lookup_join
 from riskloom.operators import calendar, cleaning, portfolio
 from riskloom.operators.cleaning import in_range_lines
 from riskloom.session import ensure_checkpoint_dir
-from riskloom.sources.files import finished_writes
+from riskloom.sources.files import finished_writes, written_partitions
 from riskloom.sources.tables import Tables
 
 CURATED_COLUMNS = ("Ticker", "Date", "Open", "High", "Low", "Close", "AdjClose", "Volume",
@@ -38,6 +38,7 @@ DEFAULT_BUCKETS = 16
 MOST_MERGES = 6
 LOG_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()),
                            T.StructField("batch", T.StringType())])
+STATE_COLUMNS = {"merge": pa.string(), "year": pa.int32(), "bucket": pa.int32()}
 STORED_SCHEMA = T.StructType([
     T.StructField("Ticker", T.StringType()), T.StructField("Date", T.DateType()),
     *[T.StructField(c, T.DoubleType()) for c in ("Open", "High", "Low", "Close", "AdjClose")],
@@ -106,19 +107,18 @@ class CuratedTable:
         """
         number, state = self._state()
         merge = numbered_folder(number + 1)
+        path = f"{self.root}/data/merge={merge}"
         columns = (*CURATED_COLUMNS, "LineNo")
-        incoming = cleaning.keep_first(lines).select(*columns, F.year("Date").alias("year"), self._bucket().alias("bucket"))
-        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        incoming = lines.select(*columns, F.year("Date").alias("year"), self._bucket().alias("bucket"))
+        if any(row.year is not None for row in state):
             # at most years x buckets rows
             touched = {(r["year"], r["bucket"]) for r in incoming.select("year", "bucket").distinct().collect()}
             current = self._partitions([row for row in state if (row.year, row.bucket) in touched])
-            merged = cleaning.keep_first(current.select(*columns).unionByName(incoming.select(*columns)))
-            # without the rebalance every task would write a file into every partition
-            (merged.select(*columns, F.year("Date").alias("year"), self._bucket().alias("bucket")).hint("rebalance", "year", "bucket")
-             .write.partitionBy("year", "bucket").parquet(f"{self.root}/data/merge={merge}"))
-        finally:
-            incoming.unpersist()
+            incoming = current.select(*incoming.columns).unionByName(incoming)
+        # All lines of a bar belong to one partition, so a single shuffle and sort serve both the choice and the write.
+        chosen = cleaning.keep_first(incoming.repartition("year", "bucket"), partition=("year", "bucket"))
+        chosen.select(*columns, "year", "bucket").write.partitionBy("year", "bucket").parquet(path)
+        touched = written_partitions(self.spark, path, "year", "bucket")
         runs.select(F.col("RunId").alias("run_id"), F.lit(batch).alias("batch"), F.lit(merge).alias("merge")).write.mode(
             "append").parquet(f"{self.root}/merged_runs")
         kept = [tuple(row) for row in state if (row.year, row.bucket) not in touched]
@@ -126,7 +126,9 @@ class CuratedTable:
 
     def _commit(self, merge: str, state: list[tuple]) -> None:
         """Make a merge visible by writing the new state."""
-        self.spark.createDataFrame(state, "merge string, year int, bucket int").coalesce(1).write.parquet(f"{self.root}/states/{merge}")
+        columns = zip(*state, strict=True)  # handed over as Arrow columns, without starting Python workers
+        rows = pa.table({name: pa.array(column, kind) for (name, kind), column in zip(STATE_COLUMNS.items(), columns, strict=True)})
+        self.spark.createDataFrame(rows).coalesce(1).write.parquet(f"{self.root}/states/{merge}")
 
 
 def run_batches(price_bars: DataFrame) -> DataFrame:

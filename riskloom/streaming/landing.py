@@ -115,10 +115,12 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, state: StreamState
     """
     curated = CuratedTable(spark, state.path("curated"))
     stats = STATS if keep_stats is True else keep_stats or ()
-    read_once = len(stats) == 1 and not keep_curated and after_batch is None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not read_once:
+        if keep_curated:
+            # reads the files a few times, which costs less than keeping all columns in memory
+            merge_into_curated(batch, download_runs, curated, batch_id)
+        if len(stats) > 1 or after_batch is not None:
             batch = batch.persist()
         try:
             if "file_stats" in stats:
@@ -127,8 +129,6 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, state: StreamState
                 record_date_lines(batch, state, batch_id)
             if "landed_counts" in stats:
                 record_landed_counts(batch, download_runs, universe, state, batch_id)
-            if keep_curated:
-                merge_into_curated(batch, download_runs, curated, batch_id)
             if after_batch is not None:
                 after_batch(batch, batch_id)
         finally:

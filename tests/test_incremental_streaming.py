@@ -236,3 +236,20 @@ def test_a_job_keeps_only_the_statistics_it_reads(spark, job, kept):
     _bars(spark, [(1, "AAA", 1, 2, 10.0)]).write.mode("append").parquet(landing)
     assert getattr(jobs, job)(spark, landing, state, runs, universe).count() > 0
     assert {name for name in os.listdir(state) if not name.startswith("_")} == {kept}
+
+
+def test_a_merge_shuffles_its_lines_once(spark, monkeypatch):
+    """The partitions by year and ticker bucket also bring a bar's lines together."""
+    plans = []
+    keep = cleaning.keep_first
+    monkeypatch.setattr(cleaning, "keep_first", lambda *args, **named: plans.append(keep(*args, **named)) or plans[-1])
+    # made-up bars: each delivered twice, the later one counts
+    rows = [(run, "a.csv", 1, ticker, date(2020 + year, 1, 2), *[float(run)] * 5, run, datetime(2024, 1, run))
+            for run in (1, 2) for ticker in "AB" for year in range(3)]
+    lines = in_range_lines(spark.createDataFrame(rows, PRICE_BARS_SCHEMA), spark.createDataFrame(
+        [(run, "full", datetime(2024, 1, run), date(2000, 1, 1), date(2030, 1, 1), ["A", "B"]) for run in (1, 2)], DOWNLOAD_RUNS_SCHEMA))
+    table = CuratedTable(spark, tempfile.mkdtemp(prefix="curated-"), buckets=2)
+    for run in (2, 1):
+        table.merge(lines.where(F.col("RunId") == run), spark.createDataFrame([(run,)], "RunId long"), f"run {run}")
+    assert sorted((r.Ticker, r.Date.year, r.RunId) for r in table.read().collect()) == [(t, 2020 + y, 2) for t in "AB" for y in range(3)]
+    assert [plan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for plan in plans] == [1, 1]
