@@ -48,9 +48,12 @@ def returns_publisher(spark: SparkSession, state: StreamState, download_runs: Da
                       universe: DataFrame):
     """Micro-batch callback that brings returns and growth up to date from the touched date on."""
     def publish(batch: DataFrame, _batch_id: int) -> None:
+        if not views.has_returns(spark, state):
+            views.publish_returns(spark, state, universe)  # of all bars, whichever the micro-batch touched
+            return
         lines = touched_series(batch, download_runs, universe)
         touched = lines.agg(F.min("Date")).first()[0]
-        if touched is not None or not views.has_returns(spark, state):
+        if touched is not None:
             views.publish_returns(spark, state, universe, touched, lines.select("Ticker"))
     return publish
 

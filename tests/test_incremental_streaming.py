@@ -253,3 +253,13 @@ def test_a_merge_shuffles_its_lines_once(spark, monkeypatch):
         table.merge(lines.where(F.col("RunId") == run), spark.createDataFrame([(run,)], "RunId long"), f"run {run}")
     assert sorted((r.Ticker, r.Date.year, r.RunId) for r in table.read().collect()) == [(t, 2020 + y, 2) for t in "AB" for y in range(3)]
     assert [plan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for plan in plans] == [1, 1]
+
+
+def test_first_returns_come_from_the_curated_bars(spark):
+    """Before any returns are published, it does not matter which dates a micro-batch touched."""
+    tables = read_tables(spark, data_dir(FOLDER))
+    state = StreamState(tempfile.mkdtemp(prefix="stream-"))
+    runs = tables.download_runs.select(F.col("run_id").alias("RunId"))
+    CuratedTable(spark, state.path("curated"), buckets=2).merge(in_range_lines(tables.price_bars, tables.download_runs), runs, "all")
+    jobs.returns_publisher(spark, state, tables.download_runs, tables.universe)(None, 0)
+    assert views.published_returns(spark, state).count() == Pipeline(tables).returns.count() > 0
