@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from riskloom.functions.frames import lookup_join
 from riskloom.operators import calendar, cleaning, portfolio
 from riskloom.operators.cleaning import in_range_lines
-from riskloom.session import ensure_checkpoint_dir
+from riskloom.session import ensure_checkpoint_dir, scratch_dir
 from riskloom.sources.files import finished_writes, written_partitions
 from riskloom.sources.tables import Tables
 
@@ -161,11 +161,18 @@ def merge_runs(curated: CuratedTable, tables: Tables, max_batches: int | None =
 
 
 def metrics_from_curated(curated_rows: DataFrame, universe: DataFrame) -> DataFrame:
-    """The ten metrics from curated bars: universe and benchmark only, then clean."""
+    """The ten metrics from curated bars: universe and benchmark only, then clean.
+
+    The returns are written first: every branch of the metrics reads them
+    instead of deriving them from the bars again.
+    """
     ours = cleaning.of_priced_series(curated_rows, universe)
     clean = cleaning.clean_bars(ours, universe)
     returns = calendar.daily_returns(clean, calendar.align_calendar(clean))
-    return portfolio.risk_metrics(returns, universe)
+    spark = curated_rows.sparkSession
+    path = f"{scratch_dir(spark, 'returns')}/panel"
+    returns.write.parquet(path)
+    return portfolio.risk_metrics(spark.read.schema(returns.schema).parquet(path), universe)
 
 
 def resume_refresh(spark: SparkSession, tables: Tables, state_root: str,

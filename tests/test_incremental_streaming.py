@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import audits, cleaning
-from riskloom.plans.incremental import MOST_MERGES, CuratedTable, in_range_lines, merge_runs, resume_refresh, read_published
+from riskloom.plans.incremental import MOST_MERGES, CuratedTable, in_range_lines, merge_runs, metrics_from_curated, resume_refresh, read_published
 from riskloom.plans.pipeline import Pipeline
 from riskloom.sources.tables import DOWNLOAD_RUNS_SCHEMA, PRICE_BARS_SCHEMA, UNIVERSE_SCHEMA, Tables, read_raw_price_bars, read_tables
 from riskloom.streaming import jobs, views
@@ -263,3 +263,12 @@ def test_first_returns_come_from_the_curated_bars(spark):
     CuratedTable(spark, state.path("curated"), buckets=2).merge(in_range_lines(tables.price_bars, tables.download_runs), runs, "all")
     jobs.returns_publisher(spark, state, tables.download_runs, tables.universe)(None, 0)
     assert views.published_returns(spark, state).count() == Pipeline(tables).returns.count() > 0
+
+
+def test_metrics_read_written_returns(spark):
+    """The branches of the metrics do not derive the returns from the bars again."""
+    tables = read_tables(spark, data_dir(FOLDER))
+    found = metrics_from_curated(_batch_curated(spark, tables), tables.universe)
+    assert not [name for name in found.inputFiles() if "price_bars" in name]
+    want = Pipeline(tables).metrics
+    assert_rows_match(_rows(found, want.columns), _rows(want, want.columns), sort_cols=[0])
