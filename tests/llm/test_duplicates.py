@@ -72,6 +72,7 @@ def test_repeated_passages_equal_brute_force(spark, rows, monkeypatch, bucket_by
     monkeypatch.setattr(repeats, "SLICE_BYTES", batch_bytes // 4)
     monkeypatch.setattr(repeats, "BUCKET_BYTES", bucket_bytes)
     monkeypatch.setattr(repeats, "BATCH_BYTES", batch_bytes)
+    monkeypatch.setattr(repeats, "STRINGS_AT_ONCE", bucket_bytes // 100)
     seen, expected = set(), {}
     for i, text, _ in sorted(rows, key=lambda row: row[0]):
         raw = (text or "").encode()
@@ -110,3 +111,11 @@ def test_texts_are_unpacked_in_groups_of_bounded_size():
     assert max(sum(len((text or "").encode()) for text in part.column(2).to_pylist()) for part in groups) < repeats.BATCH_BYTES + 600_000
     assert len(groups) == 4
     assert not list(repeats.text_groups(batch.slice(0, 0)))
+
+
+def test_the_runs_of_a_text_come_in_one_row(spark):
+    # made-up texts that repeat each other's passages, so that many buckets find runs in each
+    line = " ".join(f"passage {number * number} of the made-up text" for number in range(60))
+    docs = spark.createDataFrame([(i, i, f"{i} {line} {i}") for i in range(20)], "doc_id long, row long, text string").repartition(4)
+    found = [row.row for row in repeats.repeated_strings(docs, 20).collect()]
+    assert sorted(found) == list(range(1, 20))
