@@ -46,7 +46,8 @@ SPARE = 0.45  # segments for each shingle of the largest set in a band
 FEWEST = 2  # shingles in a segment worth meeting under
 CROWD = 32  # sets that meet under one content before it counts as common
 BLOCK = 512  # sets that are compared with each other at once
-BUCKET_KEYS = 2_000_000  # index entries that one task sorts
+BUCKET_KEYS = 1_000_000  # shingles whose index entries one task sorts
+ROWS = 500  # documents that are unpacked at a time
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
@@ -165,10 +166,15 @@ def _band_keys(shingles: np.ndarray, high: int, differences: int) -> tuple[np.nd
     return np.unique(np.concatenate(keys)), high, 0 if small else max(0, slack)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, ``ROWS`` at a time."""
+    return (batch.slice(start, ROWS) for batch in batches for start in range(0, batch.num_rows, ROWS))
+
+
 def document_sets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``node`` (null without shingles)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = shingle_sets(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(node_of, sets), pa.int64())],
@@ -215,10 +221,11 @@ def meetings(docs: DataFrame, buckets: int, text_column: str = "text") -> DataFr
     def meet(rows: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64)
         units = np.frombuffer(b"".join(rows["units"].to_pylist()), _UNIT)
-        owners = np.repeat(np.arange(len(units)), units["keys"])
+        owners = np.repeat(np.arange(len(units), dtype=np.int32), units["keys"])
+        order = np.lexsort((units["node"][owners], keys))
+        keys, owners = keys[order], owners[order]
+        del order
         nodes = units["node"][owners]
-        order = np.lexsort((nodes, keys))
-        keys, nodes, owners = keys[order], nodes[order], owners[order]
         once = np.ones(len(keys), bool)
         once[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])  # copies index the same contents
         keys, nodes, owners = keys[once], nodes[once], owners[once]
@@ -261,7 +268,7 @@ def without_crowds(met: DataFrame) -> DataFrame:
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets (columns node, shingles) are similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             similar = []
             for left, right in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
@@ -336,7 +343,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     one_each = known.join(met, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("id")).select("id").distinct()
 
     def keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = shingle_sets(batch.column(0).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(map(node_of, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])

@@ -119,3 +119,10 @@ def test_the_runs_of_a_text_come_in_one_row(spark):
     docs = spark.createDataFrame([(i, i, f"{i} {line} {i}") for i in range(20)], "doc_id long, row long, text string").repartition(4)
     found = [row.row for row in repeats.repeated_strings(docs, 20).collect()]
     assert sorted(found) == list(range(1, 20))
+
+
+def test_documents_are_unpacked_a_few_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1200), "text": [str(i) for i in range(1200)]})
+    slices = list(jaccard.in_slices(iter([batch, batch.slice(0, 0), batch.slice(0, 3)])))
+    assert max(part.num_rows for part in slices) <= jaccard.ROWS
+    assert [i for part in slices for i in part.column(0).to_pylist()] == [*range(1200), 0, 1, 2]
